@@ -59,3 +59,13 @@ def sum_or_zero(c) -> Column:
 def to_cents(c) -> Column:
     """Round half up to two decimals."""
     return F.round(_col(c), 2).cast(CUMULATIVE)
+
+
+def money_times_share(money, share) -> Column:
+    """Exact product of an amount and a share (a fraction below 100), rounded half up to cents.
+
+    Narrowing the share to decimal(12,10) keeps the product at decimal(32,12), so
+    Spark computes it exactly before the single rounding step.
+    """
+    product = _col(money).cast("decimal(19,2)") * _col(share).cast("decimal(12,10)")
+    return F.round(product, 2).cast(CUMULATIVE)

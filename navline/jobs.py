@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navline.plans import intermediate, mart, reports, staging, star
+from navline.plans import assets, fx, intermediate, investors, mart, performance, quality, reports, staging, star
 from navline.sources.extracts import RawTables
 
 
@@ -127,3 +127,156 @@ def mart_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_preview_rounded(spark: SparkSession, folder: str) -> DataFrame:
     return reports.mart_preview_rounded(mart_fund_quarterly_performance(spark, folder))
+
+
+# Performance analytics ----------------------------------------------------
+
+def xirr_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return performance.xirr_by_snapshot(raw.nav, raw.cashflows)
+
+
+def j_curve_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    return performance.j_curve_milestones(j_curve(spark, folder), mart_fund_quarterly_performance(spark, folder))
+
+
+def nav_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return performance.nav_bridge(mart_fund_quarterly_performance(spark, folder))
+
+
+def portfolio_overview(spark: SparkSession, folder: str) -> DataFrame:
+    return performance.portfolio_overview(mart_fund_quarterly_performance(spark, folder))
+
+
+def vintage_cohort_curves(spark: SparkSession, folder: str) -> DataFrame:
+    return performance.vintage_cohort_curves(mart_fund_quarterly_performance(spark, folder))
+
+
+def tvpi_peer_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    return performance.tvpi_peer_quartiles(mart_fund_quarterly_performance(spark, folder))
+
+
+def approx_tvpi_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return performance.approx_tvpi_percentiles(mart_fund_quarterly_performance(spark, folder))
+
+
+def top_funds_by_tvpi(spark: SparkSession, folder: str) -> DataFrame:
+    return performance.top_funds_by_tvpi(mart_fund_quarterly_performance(spark, folder))
+
+
+def currency_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return performance.currency_exposure(mart_fund_quarterly_performance(spark, folder))
+
+
+def cashflows_by_date_role(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return performance.cashflows_by_date_role(raw.cashflows, raw.date_dim)
+
+
+def cashflow_type_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return performance.cashflow_type_pivot(_raw(spark, folder).cashflows)
+
+
+def fee_load_by_fund(spark: SparkSession, folder: str) -> DataFrame:
+    return performance.fee_load_by_fund(_raw(spark, folder).cashflows)
+
+
+def unfunded_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return performance.unfunded_reconciliation(mart_from_raw(raw), raw.commitments)
+
+
+def late_cashflow_impact(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return performance.late_cashflow_impact(raw.nav, raw.cashflows)
+
+
+# Investors -----------------------------------------------------------------
+
+def allocate_to_investors(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return investors.allocate_to_investors(raw.cashflows, raw.commitments)
+
+
+def commitment_investor_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return investors.commitment_investor_ranks(raw.commitments, raw.investors)
+
+
+def fund_investor_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return investors.fund_investor_concentration(_raw(spark, folder).commitments)
+
+
+def fundraising_progress(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return investors.fundraising_progress(raw.commitments, raw.funds)
+
+
+def investor_capital_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return investors.investor_capital_accounts(raw.investor_cashflows, raw.commitments, raw.nav)
+
+
+def investor_performance(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return investors.investor_performance(raw.investor_cashflows, raw.commitments, raw.nav)
+
+
+def investor_xirr(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return investors.investor_xirr(raw.investor_cashflows, raw.commitments, raw.nav)
+
+
+def investor_allocation_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return investors.investor_allocation_reconciliation(raw.cashflows, raw.investor_cashflows)
+
+
+def commitment_total_check(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return investors.commitment_total_check(raw.funds, raw.commitments)
+
+
+# Assets and FX -----------------------------------------------------------
+
+def asset_moic(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return assets.asset_moic(raw.asset_snapshots, raw.assets)
+
+
+def asset_realizations(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return assets.asset_realizations(raw.assets, raw.asset_snapshots)
+
+
+def asset_snapshot_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return assets.asset_snapshot_gaps(_raw(spark, folder).asset_snapshots)
+
+
+def asset_vs_fund_nav(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return assets.asset_vs_fund_nav(raw.nav, raw.asset_snapshots)
+
+
+def convert_to_chf(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return fx.convert_to_chf(raw.cashflows, raw.fx_rates)
+
+
+def fx_rate_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return fx.fx_rate_gaps(raw.fx_rates, raw.cashflows)
+
+
+# Data quality ----------------------------------------------------------------
+
+def raw_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.raw_contract_violations(_raw(spark, folder).all())
+
+
+def key_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.key_integrity(_raw(spark, folder).all())
+
+
+def nav_restatement_log(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.nav_restatement_log(_raw(spark, folder).nav)

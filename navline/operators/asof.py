@@ -28,6 +28,7 @@ def cumulative_asof(
     snapshot_order: str,
     flow_order: str,
     measures: Mapping[str, Column],
+    dtype: str | None = "decimal(38,2)",
 ) -> DataFrame:
     """Add one cumulative column per measure to ``snapshots``.
 
@@ -36,7 +37,8 @@ def cumulative_asof(
     whose ``flow_order`` is at most the snapshot's ``snapshot_order`` (NULLs add
     nothing; no flow gives 0).  Flows with a NULL series key or ordering value
     never match, and neither do snapshots with a NULL ordering value.  The
-    output keeps every snapshot row and column; sums are decimal(38,2).
+    output keeps every snapshot row and column; sums are cast to ``dtype``
+    (decimal(38,2) by default; ``None`` keeps Spark's sum type).
     """
     keys = [by] if isinstance(by, str) else list(by)
     key_ok = F.lit(True)
@@ -62,5 +64,9 @@ def cumulative_asof(
     rolled = stacked.select(*snapshots.columns, _TAG, *running).where(F.col(_TAG) == 1)
     return rolled.select(
         *snapshots.columns,
-        *[F.coalesce(F.col(name), F.lit(0)).cast("decimal(38,2)").alias(name) for name in measures],
+        *[_cast(F.coalesce(F.col(name), F.lit(0)), dtype).alias(name) for name in measures],
     )
+
+
+def _cast(c: Column, dtype: str | None) -> Column:
+    return c if dtype is None else c.cast(dtype)

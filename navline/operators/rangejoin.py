@@ -36,8 +36,10 @@ def bounded_pairs(
     many_bound: str,
     spread_by: Sequence[str],
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    many_first: bool = True,
 ) -> DataFrame:
-    """Inner join of ``few`` and ``many`` on ``by`` where ``many[many_bound] <= few[few_bound]``.
+    """Inner join of ``few`` and ``many`` on ``by`` where ``many[many_bound] <= few[few_bound]``
+    (or ``few[few_bound] <= many[many_bound]`` when ``many_first`` is false).
 
     Both sides keep all their columns; ``by`` appears once.  Column names other
     than ``by`` must not overlap.  ``spread_by`` names the ``many`` columns whose
@@ -63,7 +65,8 @@ def bounded_pairs(
     )
     cond = [F.col(f"_few.{k}") == F.col(f"_many.{k}") for k in keys] + [
         F.col(f"_few.{_BUCKET}") == F.col(f"_many.{_BUCKET}"),
-        F.col(f"_many.{many_bound}") <= F.col(f"_few.{few_bound}"),
+        (F.col(f"_many.{many_bound}") <= F.col(f"_few.{few_bound}")) if many_first
+        else (F.col(f"_few.{few_bound}") <= F.col(f"_many.{many_bound}")),
     ]
     joined = few_b.join(many_b, cond, "inner")
     few_cols = [F.col(f"_few.{c}") for c in few.columns]
