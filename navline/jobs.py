@@ -9,14 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import os
+
 from navline.plans import assets, fx, intermediate, investors, mart, performance, quality, reports, staging, star
+from navline.plans import warehouse
 from navline.sources.extracts import RawTables
+from navline.sources.landing import land_from_folder
+from navline.sources.store import TableStore, checkpoint_root, session_root, source_scope
+from navline.streaming import deliveries, incremental, quarter_flows
 
 
 def _raw(spark: SparkSession, folder: str) -> RawTables:
     return RawTables(spark, folder)
 
 
+def _store(spark: SparkSession, folder: str) -> TableStore:
+    """Stored tables of jobs fed from ``folder``, under the session's warehouse directory."""
+    return TableStore(spark, session_root(spark, source_scope(folder)))
+
+
 # Staging -----------------------------------------------------------------
 
 def stg_funds(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,3 +291,72 @@ def key_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 def nav_restatement_log(spark: SparkSession, folder: str) -> DataFrame:
     return quality.nav_restatement_log(_raw(spark, folder).nav)
+
+
+# Landing -------------------------------------------------------------------
+
+def land_funds(spark: SparkSession, folder: str) -> DataFrame:
+    return land_from_folder(spark, _store(spark, folder), folder, "funds")
+
+
+def land_investors(spark: SparkSession, folder: str) -> DataFrame:
+    return land_from_folder(spark, _store(spark, folder), folder, "investors")
+
+
+def land_commitments(spark: SparkSession, folder: str) -> DataFrame:
+    return land_from_folder(spark, _store(spark, folder), folder, "commitments")
+
+
+def land_cashflows(spark: SparkSession, folder: str) -> DataFrame:
+    return land_from_folder(spark, _store(spark, folder), folder, "cashflows")
+
+
+def land_investor_cashflows(spark: SparkSession, folder: str) -> DataFrame:
+    return land_from_folder(spark, _store(spark, folder), folder, "investor_cashflows")
+
+
+def land_nav(spark: SparkSession, folder: str) -> DataFrame:
+    return land_from_folder(spark, _store(spark, folder), folder, "nav")
+
+
+def land_assets(spark: SparkSession, folder: str) -> DataFrame:
+    return land_from_folder(spark, _store(spark, folder), folder, "assets")
+
+
+def land_asset_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return land_from_folder(spark, _store(spark, folder), folder, "asset_snapshots")
+
+
+def land_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return land_from_folder(spark, _store(spark, folder), folder, "fx_rates")
+
+
+def land_date_dim(spark: SparkSession, folder: str) -> DataFrame:
+    return land_from_folder(spark, _store(spark, folder), folder, "date_dim")
+
+
+# Stored layers ---------------------------------------------------------------
+
+def publish_star(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.publish_star(spark, _store(spark, folder), _raw(spark, folder))
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.build_warehouse(spark, _store(spark, folder), folder)
+
+
+# Incremental and streaming ------------------------------------------------
+
+def merge_cashflow_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.merge_cashflow_deliveries(spark, _store(spark, folder), _raw(spark, folder).cashflows)
+
+
+def stream_fund_quarter_flows(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder)
+    checkpoint = checkpoint_root(spark, store.root) + "/fund_quarter_flows"
+    source = os.path.join(folder, "cashflows*.parquet")
+    return quarter_flows.run_fund_quarter_flows(spark, source, store, checkpoint)
+
+
+def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.refresh_mart(spark, _store(spark, folder), _raw(spark, folder))

@@ -13,21 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navline.sources.landing import violation_checks
 from navline.sources.schemas import RAW_TABLES, TableContract
 
 
-def violation_checks(contract: TableContract) -> list[tuple[str, str, int | None, Column]]:
-    """(column, check, max_length, violates) for every landing check of a table."""
-    checks = []
-    for c in contract.columns:
-        if c.required:
-            checks.append((c.name, "not_null", None, F.col(c.name).isNull()))
-    for c in contract.columns:
-        if c.max_length is not None:
-            checks.append((c.name, "max_length", c.max_length, F.length(F.col(c.name)) > F.lit(c.max_length)))
-    return checks
-
-
 def contract_violations(df: DataFrame, contract: TableContract) -> DataFrame:
     """One row per landing check of ``contract`` with rows checked and violating rows, in one pass."""
     checks = violation_checks(contract)
