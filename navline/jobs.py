@@ -15,7 +15,7 @@ from navline.plans import assets, fx, intermediate, investors, mart, performance
 from navline.plans import warehouse
 from navline.sources.extracts import RawTables
 from navline.sources.landing import land_from_folder
-from navline.sources.store import TableStore, checkpoint_root, session_root, source_scope
+from navline.sources.store import TableStore, session_root, source_scope
 from navline.streaming import deliveries, incremental, quarter_flows
 
 
@@ -353,7 +353,7 @@ def merge_cashflow_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fund_quarter_flows(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, folder)
-    checkpoint = checkpoint_root(spark, store.root) + "/fund_quarter_flows"
+    checkpoint = store.checkpoint_location("fund_quarter_flows")
     source = os.path.join(folder, "cashflows*.parquet")
     return quarter_flows.run_fund_quarter_flows(spark, source, store, checkpoint)
 

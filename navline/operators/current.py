@@ -2,15 +2,18 @@
 
 The administrator re-delivers rows: identical copies, corrections under the same
 id with a later load time, restated valuations.  These operators reduce a
-delivery log to its current state with one hash shuffle on the id and map-side
-partial aggregation, never a driver-side loop.
+delivery log to its current state with one hash shuffle on the id.  The newest
+version is picked with a ranked window filter rather than by packing whole rows
+into an aggregate, so Catalyst still prunes unused columns down to the scan,
+and Spark inserts a per-partition group limit before the shuffle, so at most
+one row per id and map task crosses the network.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,9 +24,12 @@ def latest_version(df: DataFrame, key: str | Sequence[str], order: str) -> DataF
     copy survives does not matter.  Columns and their order are preserved.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in keys]
-    packed = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("_current"))
-    return packed.select(*keys, "_current.*").select(*df.columns)
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last())
+    return (
+        df.withColumn("_version_rank", F.row_number().over(newest_first))
+        .where(F.col("_version_rank") == 1)
+        .drop("_version_rank")
+    )
 
 
 def distinct_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:

@@ -65,7 +65,7 @@ def xirr_by_snapshot(
 def j_curve_milestones(curve: DataFrame, mart: DataFrame) -> DataFrame:
     """Trough, its date, the first later recovery to >= 0 and the first break-even valuation per fund."""
     dated = curve.where(F.col("fund_id").isNotNull() & F.col("cashflow_date").isNotNull())
-    trough = dated.groupBy("fund_id").agg(
+    trough = dated.where(F.col("cumulative_net_cashflow").isNotNull()).groupBy("fund_id").agg(
         F.min("cumulative_net_cashflow").alias("trough"),
         F.min_by("cashflow_date", F.struct("cumulative_net_cashflow", "cashflow_date")).alias("trough_date"),
     )

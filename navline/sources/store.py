@@ -79,6 +79,15 @@ class TableStore:
         found = self.versions(namespace, table)
         return found[-1] if found else None
 
+    def checkpoint_location(self, name: str) -> str:
+        """A streaming checkpoint folder that belongs to this store, under the cluster's checkpoint root.
+
+        Keyed by the store's root, so a query's checkpointed progress and state
+        always pair with the tables it wrote.
+        """
+        owner = hashlib.sha1(self.root.encode()).hexdigest()[:12]
+        return f"{checkpoint_root(self.spark, self.root)}/navline-{owner}/{name}"
+
     # writes ----------------------------------------------------------------
     def new_version(self, namespace: str, table: str, label: str | None = None) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{int(time.time() * 1e6) % 1_000_000:06d}"

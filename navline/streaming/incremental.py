@@ -81,7 +81,7 @@ def refresh_mart(
         rows = recomputed
     else:
         kept = stored.join(touched.withColumnRenamed("FundID", "fund_id"), "fund_id", "left_anti")
-        rows = kept.unionByName(recomputed)
+        rows = kept.unionByName(recomputed).select(*mart.MART_COLUMNS)
     through = summary["loaded_through"] if summary["loaded_through"] is not None else watermark
     marker = spark.createDataFrame([(through,)], _WATERMARK)
     version = store.publish_parts(namespace, table, {"rows": rows, "watermark": marker})
