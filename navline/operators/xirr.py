@@ -3,54 +3,76 @@
 For each series (a valuation snapshot, an investor's holding in a fund) the flows
 are first netted per day by a partial aggregate, which bounds a series by its
 number of distinct days, a calendar bound that does not grow with the number of
-events.  The netted days of a series are gathered into one sorted array, and the
-rate r in [lo, hi] solving sum(amount / (1 + r) ** t) = 0, with t in years of 365
-days since the series' first day, is found by a fixed number of bisection steps
-written as nested ``aggregate`` higher-order functions.  Everything runs in the
-JVM inside the aggregation stage; no Python worker is involved.
-
-The rate is NULL when the netted amounts are not of both signs, when all fall on
-one day, or when the present value has the same sign at both ends of the range.
+events.  Spark gathers the netted days of each series into one sorted array
+(the series is hash-partitioned into as many partitions as the cluster has
+cores, since solving is CPU-bound on few bytes and byte-based coalescing would
+put every series in one task).
+
+Root finding is the one step Spark's built-in expressions do slowly: higher-order
+functions are interpreted element by element.  ``mapInPandas`` instead hands
+Arrow batches of whole series to a vectorised NumPy bisection that advances
+every series in the batch at once, 50 halvings of [-0.99, 10] (width about
+1e-14), far inside the six reported decimals.
+
+The rate r solves sum(amount / (1 + r) ** t) = 0 with t in years of 365 days
+since the series' first day.  It is NULL when the netted amounts are not of both
+signs, when all fall on one day, or when the present value has the same sign at
+both ends of the range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LOWER_RATE = -0.99
 UPPER_RATE = 10.0
-ITERATIONS = 64
-
-
-def _npv(flows: str, rate: str) -> str:
-    """Present value of ``flows`` (array<struct<t,a>>) at ``rate``, as a SQL expression."""
-    return f"aggregate({flows}, 0D, (s, x) -> s + x.a * exp(-x.t * ln(1D + {rate})))"
-
-
-def xirr_of_flows(flows: Column | str, lower: float = LOWER_RATE, upper: float = UPPER_RATE,
-                  iterations: int = ITERATIONS) -> Column:
-    """Rate of an ``array<struct<t: double, a: double>>`` of netted flows, rounded to six decimals."""
-    arr = flows if isinstance(flows, str) else None
-    if arr is None:
-        raise TypeError("pass the flow array as a column name")
-    lo, hi = f"{float(lower)}D", f"{float(upper)}D"
-    step = (
-        "(acc, i) -> element_at(transform(array((acc.lo + acc.hi) / 2D), m -> "
-        f"element_at(transform(array({_npv(arr, 'm')}), fm -> "
-        "IF(signum(fm) = signum(acc.flo), named_struct('lo', m, 'hi', acc.hi, 'flo', fm), "
-        "named_struct('lo', acc.lo, 'hi', m, 'flo', acc.flo))), 1)), 1)"
-    )
-    solve = (
-        f"aggregate(sequence(1, {int(iterations)}), named_struct('lo', {lo}, 'hi', {hi}, 'flo', {_npv(arr, lo)}), "
-        f"{step}, acc -> (acc.lo + acc.hi) / 2D)"
-    )
-    has_both_signs = f"(exists({arr}, x -> x.a > 0) AND exists({arr}, x -> x.a < 0))"
-    spans_days = f"(size({arr}) > 1)"
-    brackets = f"(signum({_npv(arr, lo)}) * signum({_npv(arr, hi)}) <= 0)"
-    return F.expr(f"IF({has_both_signs} AND {spans_days} AND {brackets}, round({solve}, 6), CAST(NULL AS DOUBLE))")
+ITERATIONS = 50
+
+
+def solve_rates(t: np.ndarray, a: np.ndarray, lengths: np.ndarray,
+                lower: float = LOWER_RATE, upper: float = UPPER_RATE, iterations: int = ITERATIONS) -> np.ndarray:
+    """Bisection for many series at once; ``t`` and ``a`` are the series concatenated, NaN where unsolvable."""
+    n = len(lengths)
+    series = np.repeat(np.arange(n), lengths)
+
+    def npv(rate: np.ndarray) -> np.ndarray:
+        return np.bincount(series, weights=a * np.exp(-t * np.log1p(rate)[series]), minlength=n)
+
+    lo, hi = np.full(n, lower), np.full(n, upper)
+    f_lo, f_hi = npv(lo), npv(hi)
+    positive = np.bincount(series, weights=(a > 0).astype(float), minlength=n) > 0
+    negative = np.bincount(series, weights=(a < 0).astype(float), minlength=n) > 0
+    solvable = positive & negative & (lengths > 1) & (np.sign(f_lo) * np.sign(f_hi) <= 0)
+    for _ in range(iterations):
+        mid = (lo + hi) / 2.0
+        f_mid = npv(mid)
+        same = np.sign(f_mid) == np.sign(f_lo)
+        lo = np.where(same, mid, lo)
+        f_lo = np.where(same, f_mid, f_lo)
+        hi = np.where(same, hi, mid)
+    return np.where(solvable, np.round((lo + hi) / 2.0, 6), np.nan)
+
+
+def _solver(keys: list[str]):
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            lengths = batch["a"].map(len).to_numpy()
+            t = np.concatenate(batch["t"].to_numpy()).astype(float)
+            a = np.concatenate(batch["a"].to_numpy()).astype(float)
+            rates = solve_rates(t, a, lengths)
+            out = batch[keys].copy()
+            out["xirr"] = pd.Series(rates, index=batch.index).astype(object).where(~np.isnan(rates), None)
+            yield out
+
+    return solve
 
 
 def xirr(flows: DataFrame, group: Sequence[str], date: str, amount: str) -> DataFrame:
@@ -60,18 +82,20 @@ def xirr(flows: DataFrame, group: Sequence[str], date: str, amount: str) -> Data
     Same-day amounts are netted before solving.
     """
     keys = list(group)
+    parallelism = flows.sparkSession.sparkContext.defaultParallelism
     netted = (
         flows.where(F.col(date).isNotNull() & F.col(amount).isNotNull())
         .groupBy(*keys, F.col(date).alias("_d"))
         .agg(F.sum(F.col(amount)).alias("_a"))
+        .repartition(parallelism, *keys)
     )
     series = netted.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct(F.col("_d").alias("d"), F.col("_a").cast("double").alias("a")))).alias("_days")
     )
-    timed = series.select(
+    arrays = series.select(
         *keys,
-        F.expr(
-            "transform(_days, x -> named_struct('t', datediff(x.d, _days[0].d) / 365D, 'a', x.a))"
-        ).alias("_flows"),
+        F.expr("transform(_days, x -> datediff(x.d, _days[0].d) / 365D)").alias("t"),
+        F.expr("transform(_days, x -> x.a)").alias("a"),
     )
-    return timed.select(*keys, xirr_of_flows("_flows").alias("xirr"))
+    schema = T.StructType([arrays.schema[k] for k in keys] + [T.StructField("xirr", T.DoubleType())])
+    return arrays.mapInPandas(_solver(keys), schema)

@@ -21,8 +21,8 @@ def asset_moic(asset_snapshots: DataFrame, assets: DataFrame) -> DataFrame:
         F.col("FundID").alias("fund_id"),
         "asset_name",
         date_from_key("ValuationDateKey").alias("valuation_date"),
-        safe_ratio(F.col("CumulativeProceeds") + F.col("FairValue"), "CumulativeInvested").alias("gross_moic"),
-        safe_ratio(F.col("CumulativeProceedsCHF") + F.col("FairValueCHF"), "CumulativeInvestedCHF").alias("gross_moic_chf"),
+        safe_ratio("CumulativeProceeds + FairValue", "CumulativeInvested").alias("gross_moic"),
+        safe_ratio("CumulativeProceedsCHF + FairValueCHF", "CumulativeInvestedCHF").alias("gross_moic_chf"),
         F.col("GrossMOIC").alias("reported_moic"),
     )
 
@@ -45,7 +45,7 @@ def asset_realizations(assets: DataFrame, asset_snapshots: DataFrame) -> DataFra
         exit_.alias("exit_date"),
         F.datediff(exit_, entry).cast("int").alias("holding_days"),
         F.col("EntryCost").alias("entry_cost"),
-        safe_ratio(F.col("_last.CumulativeProceeds") + F.col("_last.FairValue"), F.col("_last.CumulativeInvested")).alias(
+        safe_ratio("_last.CumulativeProceeds + _last.FairValue", "_last.CumulativeInvested").alias(
             "realized_moic"
         ),
     )
@@ -96,6 +96,6 @@ def asset_vs_fund_nav(nav: DataFrame, asset_snapshots: DataFrame) -> DataFrame:
         F.coalesce(F.col("asset_count"), F.lit(0)).cast("bigint").alias("asset_count"),
         fv.alias("asset_fair_value"),
         (F.col("NAV") - fv).cast("decimal(38,2)").alias("gap"),
-        safe_ratio(fv, "NAV").alias("coverage"),
+        safe_ratio("CAST(coalesce(asset_fair_value, 0) AS decimal(38,2))", "NAV").alias("coverage"),
     )
 

@@ -69,9 +69,9 @@ def commitment_investor_ranks(commitments: DataFrame, investors: DataFrame) -> D
     names = distinct_by_key(investors, "InvestorID").select(
         F.col("InvestorID"), F.col("InvestorName").alias("investor_name")
     )
-    ranked = comms.select(
+    ranked = comms.withColumn("_fund_total", F.sum("CommitmentAmount").over(fund)).select(
         "CommitmentID", "FundID", "InvestorID", "CommitmentAmount", "CommitmentAmountCHF",
-        safe_ratio(F.col("CommitmentAmount"), F.sum("CommitmentAmount").over(fund)).alias("share_of_fund"),
+        safe_ratio("CommitmentAmount", "_fund_total").alias("share_of_fund"),
         F.rank().over(by_size).alias("investor_rank"),
     )
     return ranked.join(names, "InvestorID", "left").select(
@@ -102,12 +102,12 @@ def fund_investor_concentration(commitments: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("_pos") <= 3, F.col("inv_total"))).alias("_top3"),
         F.sum(F.col("inv_total") * F.col("inv_total")).alias("_squares"),
     )
-    total = F.col("total_committed")
+    total = "total_committed"
     return agg.select(
         "fund_id", "investor_count", "total_committed",
         safe_ratio("_top1", total).alias("top1_share"),
         safe_ratio("_top3", total).alias("top3_share"),
-        safe_ratio("_squares", total * total).alias("hhi"),
+        safe_ratio("_squares", "total_committed * total_committed").alias("hhi"),
     )
 
 
@@ -229,8 +229,10 @@ def investor_performance(
         paid.alias("paid_in_chf"),
         dist.alias("distributions_chf"),
         share.alias("nav_share_chf"),
-        safe_ratio(dist, paid).alias("dpi"),
-        safe_ratio(dist + share, paid).alias("tvpi"),
+    ).select(
+        "*",
+        safe_ratio("distributions_chf", "paid_in_chf").alias("dpi"),
+        safe_ratio("distributions_chf + nav_share_chf", "paid_in_chf").alias("tvpi"),
     )
 
 

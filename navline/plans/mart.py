@@ -7,9 +7,8 @@ and calendar descriptors.
 
 Physical plan: current cashflows are netted per (fund, date key) with a partial
 aggregate; the netted days and the valuations are windowed once per fund
-(``cumulative_asof``); fund descriptors are then joined on the fund key the
-window already partitions by, and the fixed-size calendar is joined last.  No
-valuation x flow pairs are formed.
+(``cumulative_asof``); fund descriptors are then joined on the fund key, and
+the fixed-size calendar is joined last.  No valuation x flow pairs are formed.
 """
 
 from __future__ import annotations
@@ -17,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navline.functions.money import safe_ratio
+from navline.functions.money import money_sql as m
+from navline.functions.money import ratio_sql as r
 from navline.operators.asof import cumulative_asof
 
 MART_COLUMNS = (
@@ -35,19 +35,50 @@ MART_COLUMNS = (
     "total_value_pct_of_fund_size_chf", "dpi", "rvpi", "tvpi", "break_even_flag", "valuation_status",
 )
 
-_MONEY38 = "decimal(38,2)"
+FUND_DESCRIPTORS = (
+    "fund_id", "fund_code", "fund_name", "vintage_year", "strategy", "sub_strategy", "geography", "sector_focus",
+    "manager", "domicile", "fund_status", "base_currency", "reporting_currency", "fund_size",
+    "fund_size_chf_final_close", "first_close_date", "final_close_date", "investment_period_years", "fund_life_years",
+)
 
+CALENDAR = (
+    "date_id AS valuation_date_key", "calendar_year", "quarter_label", "quarter_number", "year_quarter", "year_month",
+    "month_number", "month_name",
+)
 
-def _money(c) -> F.Column:
-    return c.cast(_MONEY38)
+_P, _D = "cumulative_paid_in", "cumulative_distributions"
+_PC, _DC = "cumulative_paid_in_chf", "cumulative_distributions_chf"
+_TOTAL = f"nav_amount + {_D}"
+_TOTAL_CHF = f"nav_amount_chf + {_DC}"
+
+METRICS = (
+    f"{m(f'{_D} - {_P}')} AS cumulative_net_cashflow",
+    f"{m(_TOTAL)} AS total_value",
+    f"{m(f'{_TOTAL} - {_P}')} AS value_creation",
+    f"{m(f'{_DC} - {_PC}')} AS cumulative_net_cashflow_chf",
+    f"{m(_TOTAL_CHF)} AS total_value_chf",
+    f"{m(f'{_TOTAL_CHF} - {_PC}')} AS value_creation_chf",
+    f"{r(_P, 'fund_size')} AS paid_in_pct_of_fund_size",
+    f"{r(_PC, 'fund_size_chf_final_close')} AS paid_in_pct_of_fund_size_chf",
+    f"{r('nav_amount', 'fund_size')} AS nav_pct_of_fund_size",
+    f"{r('nav_amount_chf', 'fund_size_chf_final_close')} AS nav_pct_of_fund_size_chf",
+    f"{r('unfunded_commitment', 'fund_size')} AS unfunded_pct_of_fund_size",
+    f"{r('unfunded_commitment_chf', 'fund_size_chf_final_close')} AS unfunded_pct_of_fund_size_chf",
+    f"{r(m(_TOTAL), 'fund_size')} AS total_value_pct_of_fund_size",
+    f"{r(m(_TOTAL_CHF), 'fund_size_chf_final_close')} AS total_value_pct_of_fund_size_chf",
+    f"{r(_DC, _PC)} AS dpi",
+    f"{r('nav_amount_chf', _PC)} AS rvpi",
+    f"{r(m(_TOTAL_CHF), _PC)} AS tvpi",
+    f"CASE WHEN {_PC} > 0 AND {m(_TOTAL_CHF)} >= {_PC} THEN 1 ELSE 0 END AS break_even_flag",
+)
 
 
 def mart_fund_quarterly_performance(
     fact_nav: DataFrame, fact_cashflows: DataFrame, dim_fund: DataFrame, dim_date: DataFrame
 ) -> DataFrame:
-    snaps = fact_nav.select(
-        "nav_id", "fund_id", F.col("date_id").alias("valuation_date_key"), "valuation_date", "quarter_end",
-        "quarter_sequence", "currency", "nav_amount", "unfunded_commitment", "fx_rate_to_chf", "nav_amount_chf",
+    snaps = fact_nav.selectExpr(
+        "nav_id", "fund_id", "date_id AS valuation_date_key", "valuation_date", "quarter_end", "quarter_sequence",
+        "currency", "nav_amount", "unfunded_commitment", "fx_rate_to_chf", "nav_amount_chf",
         "unfunded_commitment_chf", "valuation_status",
     )
     flows = fact_cashflows.select(
@@ -56,55 +87,27 @@ def mart_fund_quarterly_performance(
     rolled = cumulative_asof(
         snaps, flows, "fund_id", "valuation_date_key", "date_id",
         {
-            "cumulative_paid_in": F.col("paid_in_amount"),
-            "cumulative_distributions": F.col("distribution_amount"),
-            "cumulative_paid_in_chf": F.col("paid_in_amount_chf"),
-            "cumulative_distributions_chf": F.col("distribution_amount_chf"),
+            _P: F.col("paid_in_amount"),
+            _D: F.col("distribution_amount"),
+            _PC: F.col("paid_in_amount_chf"),
+            _DC: F.col("distribution_amount_chf"),
         },
     )
-    fund = dim_fund.select(
-        "fund_id", "fund_code", "fund_name", "vintage_year", "strategy", "sub_strategy", "geography", "sector_focus",
-        "manager", "domicile", "fund_status", "base_currency", "reporting_currency", "fund_size",
-        "fund_size_chf_final_close", "first_close_date", "final_close_date", "investment_period_years",
-        "fund_life_years",
-    )
-    calendar = dim_date.select(
-        F.col("date_id").alias("valuation_date_key"), "calendar_year", "quarter_label", "quarter_number",
-        "year_quarter", "year_month", "month_number", "month_name",
+    joined = rolled.join(dim_fund.select(*FUND_DESCRIPTORS), "fund_id", "left").join(
+        dim_date.selectExpr(*CALENDAR), "valuation_date_key", "left"
     )
-    joined = rolled.join(fund, "fund_id", "left").join(calendar, "valuation_date_key", "left")
-
-    p, d = F.col("cumulative_paid_in"), F.col("cumulative_distributions")
-    p_chf, d_chf = F.col("cumulative_paid_in_chf"), F.col("cumulative_distributions_chf")
-    total = _money(F.col("nav_amount") + d)
-    total_chf = _money(F.col("nav_amount_chf") + d_chf)
-    metrics = joined.select(
-        "*",
-        _money(d - p).alias("cumulative_net_cashflow"),
-        total.alias("total_value"),
-        _money(total - p).alias("value_creation"),
-        _money(d_chf - p_chf).alias("cumulative_net_cashflow_chf"),
-        total_chf.alias("total_value_chf"),
-        _money(total_chf - p_chf).alias("value_creation_chf"),
-        safe_ratio(p, "fund_size").alias("paid_in_pct_of_fund_size"),
-        safe_ratio(p_chf, "fund_size_chf_final_close").alias("paid_in_pct_of_fund_size_chf"),
-        safe_ratio("nav_amount", "fund_size").alias("nav_pct_of_fund_size"),
-        safe_ratio("nav_amount_chf", "fund_size_chf_final_close").alias("nav_pct_of_fund_size_chf"),
-        safe_ratio("unfunded_commitment", "fund_size").alias("unfunded_pct_of_fund_size"),
-        safe_ratio("unfunded_commitment_chf", "fund_size_chf_final_close").alias("unfunded_pct_of_fund_size_chf"),
-        safe_ratio(total, "fund_size").alias("total_value_pct_of_fund_size"),
-        safe_ratio(total_chf, "fund_size_chf_final_close").alias("total_value_pct_of_fund_size_chf"),
-        safe_ratio(d_chf, p_chf).alias("dpi"),
-        safe_ratio("nav_amount_chf", p_chf).alias("rvpi"),
-        safe_ratio(total_chf, p_chf).alias("tvpi"),
-        F.when((p_chf > 0) & (total_chf >= p_chf), F.lit(1)).otherwise(F.lit(0)).alias("break_even_flag"),
-    )
-    return metrics.select(*MART_COLUMNS)
-
-
-LEGACY_EXTRA = (
-    "total_value_chf", "value_creation_chf", "dpi", "rvpi", "tvpi", "break_even_flag",
-    "paid_in_pct_of_fund_size_chf", "nav_pct_of_fund_size_chf",
+    return joined.selectExpr("*", *METRICS).select(*MART_COLUMNS)
+
+
+LEGACY_METRICS = (
+    f"{m(_TOTAL_CHF)} AS total_value_chf",
+    f"CASE WHEN {_PC} <> 0 THEN {m(f'{m(_TOTAL_CHF)} - {_PC}')} END AS value_creation_chf",
+    f"{r(_DC, _PC)} AS dpi",
+    f"{r('nav_amount_chf', _PC)} AS rvpi",
+    f"{r(m(_TOTAL_CHF), _PC)} AS tvpi",
+    f"coalesce({_PC} > 0 AND {m(_TOTAL_CHF)} >= {_PC}, false) AS break_even_flag",
+    f"{r(_PC, 'fund_size_chf_final_close')} AS paid_in_pct_of_fund_size_chf",
+    f"{r('nav_amount_chf', 'fund_size_chf_final_close')} AS nav_pct_of_fund_size_chf",
 )
 
 
@@ -114,18 +117,5 @@ def mart_performance_legacy(snapshots: DataFrame) -> DataFrame:
     Differs from the mart: value creation is NULL at zero paid-in, the flag is a
     boolean, only two fund-size ratios exist and dates are compared parsed.
     """
-    p_chf, d_chf = F.col("cumulative_paid_in_chf"), F.col("cumulative_distributions_chf")
-    total_chf = _money(F.col("nav_amount_chf") + d_chf)
     base = [c for c in snapshots.columns if c != "valuation_status"]
-    return snapshots.select(
-        *base,
-        total_chf.alias("total_value_chf"),
-        F.when(p_chf != 0, _money(total_chf - p_chf)).alias("value_creation_chf"),
-        safe_ratio(d_chf, p_chf).alias("dpi"),
-        safe_ratio("nav_amount_chf", p_chf).alias("rvpi"),
-        safe_ratio(total_chf, p_chf).alias("tvpi"),
-        F.coalesce((p_chf > 0) & (total_chf >= p_chf), F.lit(False)).alias("break_even_flag"),
-        safe_ratio(p_chf, "fund_size_chf_final_close").alias("paid_in_pct_of_fund_size_chf"),
-        safe_ratio("nav_amount_chf", "fund_size_chf_final_close").alias("nav_pct_of_fund_size_chf"),
-        "valuation_status",
-    )
+    return snapshots.selectExpr(*base, *LEGACY_METRICS, "valuation_status")

@@ -150,7 +150,7 @@ def portfolio_overview(mart: DataFrame, as_of: int = REPORTING_DATE_KEY) -> Data
         "nav_chf",
         safe_ratio("distributions_chf", "paid_in_chf").alias("dpi"),
         safe_ratio("nav_chf", "paid_in_chf").alias("rvpi"),
-        safe_ratio(F.col("distributions_chf") + F.col("nav_chf"), "paid_in_chf").alias("tvpi"),
+        safe_ratio("distributions_chf + nav_chf", "paid_in_chf").alias("tvpi"),
     )
 
 
@@ -165,7 +165,7 @@ def vintage_cohort_curves(mart: DataFrame) -> DataFrame:
         "distributions_chf",
         "nav_chf",
         safe_ratio("distributions_chf", "paid_in_chf").alias("dpi"),
-        safe_ratio(F.col("distributions_chf") + F.col("nav_chf"), "paid_in_chf").alias("tvpi"),
+        safe_ratio("distributions_chf + nav_chf", "paid_in_chf").alias("tvpi"),
     )
 
 
@@ -224,9 +224,9 @@ def currency_exposure(mart: DataFrame, as_of: int = REPORTING_DATE_KEY) -> DataF
             sum_or_zero("unfunded_commitment_chf").alias("unfunded_chf"),
         )
     )
-    total = F.sum("nav_chf").over(Window.partitionBy())
-    return by_currency.select(
-        "currency", "fund_count", "nav_chf", "unfunded_chf", safe_ratio(F.col("nav_chf"), total).alias("share_of_nav")
+    with_total = by_currency.withColumn("_total", F.sum("nav_chf").over(Window.partitionBy()))
+    return with_total.select(
+        "currency", "fund_count", "nav_chf", "unfunded_chf", safe_ratio("nav_chf", "_total").alias("share_of_nav")
     )
 
 
@@ -289,7 +289,7 @@ def fee_load_by_fund(cashflows: DataFrame) -> DataFrame:
     )
     return agg.select(
         "fund_id", "fees_chf", "expenses_chf", "paid_in_chf",
-        safe_ratio(F.col("fees_chf") + F.col("expenses_chf"), "paid_in_chf").alias("fee_share"),
+        safe_ratio("fees_chf + expenses_chf", "paid_in_chf").alias("fee_share"),
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navline.sources.landing import violation_checks
@@ -20,58 +20,46 @@ from navline.sources.schemas import RAW_TABLES, TableContract
 def contract_violations(df: DataFrame, contract: TableContract) -> DataFrame:
     """One row per landing check of ``contract`` with rows checked and violating rows, in one pass."""
     checks = violation_checks(contract)
-    counts = df.agg(
-        F.count(F.lit(1)).alias("rows_checked"),
-        *[F.count(F.when(bad, F.lit(1))).alias(f"_v{i}") for i, (_, _, _, bad) in enumerate(checks)],
+    counts = df.selectExpr(
+        "count(1) AS rows_checked", *[f"count_if({bad}) AS _v{i}" for i, (_, _, _, bad) in enumerate(checks)]
     )
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(name).alias("column_name"),
-                    F.lit(check).alias("check"),
-                    F.lit(limit).cast("int").alias("max_length"),
-                    F.col(f"_v{i}").alias("violations"),
-                )
-                for i, (name, check, limit, _) in enumerate(checks)
-            ]
-        )
-    )
-    return counts.select(F.lit(contract.name).alias("table_name"), "rows_checked", rows.alias("_c")).select(
-        "table_name", "_c.column_name", "_c.check", "_c.max_length", "rows_checked", "_c.violations"
+    entries = ", ".join(
+        f"'{name}', '{check}', CAST({'NULL' if limit is None else limit} AS INT), _v{i}"
+        for i, (name, check, limit, _) in enumerate(checks)
     )
+    return counts.selectExpr(
+        f"'{contract.name}' AS table_name", "rows_checked",
+        f"stack({len(checks)}, {entries}) AS (column_name, `check`, max_length, violations)",
+    ).select("table_name", "column_name", "check", "max_length", "rows_checked", "violations")
 
 
 def raw_contract_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [contract_violations(tables[t.name], t) for t in RAW_TABLES])
 
 
-def _summary(table: str, check: str, df: DataFrame, violating: Column) -> DataFrame:
-    return df.agg(
-        F.count(F.lit(1)).alias("rows_checked"), F.count(F.when(violating, F.lit(1))).alias("violations")
-    ).select(F.lit(table).alias("table_name"), F.lit(check).alias("check"), "rows_checked", "violations")
+def _labelled(df: DataFrame, table: str, check: str, rows: str, violations: str) -> DataFrame:
+    return df.selectExpr(
+        f"'{table}' AS table_name", f"'{check}' AS `check`",
+        f"CAST({rows} AS BIGINT) AS rows_checked", f"CAST({violations} AS BIGINT) AS violations",
+    )
 
 
 def _dup_id(table: str, df: DataFrame, key: str) -> DataFrame:
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_checked"),
-        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("bigint").alias("violations"),
-    ).select(F.lit(table).alias("table_name"), F.lit("dup_id").alias("check"), "rows_checked", "violations")
+    per_key = df.groupBy(key).agg(F.expr("count(1) AS _n"))
+    return _labelled(per_key, table, "dup_id", "coalesce(sum(_n), 0)", "coalesce(sum(CASE WHEN _n > 1 THEN _n END), 0)")
 
 
 def _dup_grain(table: str, df: DataFrame, grain: list[str], key: str) -> DataFrame:
-    per_grain = df.groupBy(*grain).agg(F.count(F.lit(1)).alias("_n"), F.countDistinct(key).alias("_ids"))
-    return per_grain.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_checked"),
-        F.coalesce(F.sum(F.when(F.col("_ids") > 1, F.col("_n"))), F.lit(0)).cast("bigint").alias("violations"),
-    ).select(F.lit(table).alias("table_name"), F.lit("dup_grain").alias("check"), "rows_checked", "violations")
+    per_grain = df.groupBy(*grain).agg(F.expr("count(1) AS _n"), F.expr(f"count(DISTINCT {key}) AS _ids"))
+    return _labelled(
+        per_grain, table, "dup_grain", "coalesce(sum(_n), 0)", "coalesce(sum(CASE WHEN _ids > 1 THEN _n END), 0)"
+    )
 
 
 def _orphans(table: str, check: str, df: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    keys = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct().withColumn("_hit", F.lit(True))
-    joined = df.select(F.col(fk).alias("_fk")).join(keys, F.col("_fk") == F.col("_pk"), "left")
-    return _summary(table, check, joined, F.col("_fk").isNotNull() & F.col("_hit").isNull())
+    keys = parent.selectExpr(f"{pk} AS _pk").where("_pk IS NOT NULL").distinct().selectExpr("_pk", "true AS _hit")
+    joined = df.selectExpr(f"{fk} AS _fk").join(keys, F.col("_fk") == F.col("_pk"), "left")
+    return _labelled(joined, table, check, "count(1)", "count_if(_fk IS NOT NULL AND _hit IS NULL)")
 
 
 def key_integrity(tables: dict[str, DataFrame]) -> DataFrame:

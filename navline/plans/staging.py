@@ -9,85 +9,47 @@ Catalyst prunes them into whichever scan reads them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from navline.functions.dates import date_from_key
+from navline.functions.dates import date_from_key_sql as d
+
+STG_FUNDS = [
+    "FundID AS fund_id", "FundCode AS fund_code", "FundName AS fund_name", "VintageYear AS vintage_year",
+    "Strategy AS strategy", "SubStrategy AS sub_strategy", "Geography AS geography", "SectorFocus AS sector_focus",
+    "BaseCurrency AS base_currency", "ReportingCurrency AS reporting_currency", "FundSize AS fund_size",
+    f"{d('FundSizeFXDateKey')} AS fund_size_fx_date", "FundSizeFXRateToCHF AS fund_size_fx_rate_to_chf",
+    "FundSizeCHFAtFinalClose AS fund_size_chf_final_close", f"{d('FirstCloseDateKey')} AS first_close_date",
+    f"{d('FinalCloseDateKey')} AS final_close_date", "InvestmentPeriodYears AS investment_period_years",
+    "FundLifeYears AS fund_life_years", "MgmtFeeRateIP AS mgmt_fee_rate_ip",
+    "MgmtFeeRatePostIP AS mgmt_fee_rate_post_ip", "CarryRate AS carry_rate",
+    "PreferredReturnRate AS preferred_return_rate", "CommitmentStyle AS commitment_style", "Manager AS manager",
+    "Domicile AS domicile", "Status AS status", "ESGArticle AS esg_article",
+]
+
+STG_CASHFLOWS = [
+    "CashflowID AS cashflow_id", "CashflowRef AS cashflow_ref", "FundID AS fund_id", "FundCode AS fund_code",
+    "AssetID AS asset_id", "AssetCode AS asset_code", "DateKey AS cashflow_date_key", f"{d('DateKey')} AS cashflow_date",
+    "NoticeDateKey AS notice_date_key", f"{d('NoticeDateKey')} AS notice_date", "DueDateKey AS due_date_key",
+    f"{d('DueDateKey')} AS due_date", "Type AS cashflow_type", "CashflowCategory AS cashflow_category",
+    "Amount AS amount", "Currency AS currency", "FXRateToCHF AS fx_rate_to_chf", "AmountCHF AS amount_chf",
+    "Quarter AS quarter", "Status AS status", "BatchID AS batch_id", "LoadedAt AS loaded_at",
+]
+
+STG_NAV = [
+    "NAVID AS nav_id", "FundID AS fund_id", "FundCode AS fund_code", "ValuationDateKey AS valuation_date_key",
+    f"{d('ValuationDateKey')} AS valuation_date", "QuarterEnd AS quarter_end", "QuarterSequence AS quarter_sequence",
+    "NAV AS nav_amount", "UnfundedCommitment AS unfunded_commitment", "Currency AS currency",
+    "FXRateToCHF AS fx_rate_to_chf", "NAVCHF AS nav_amount_chf", "UnfundedCommitmentCHF AS unfunded_commitment_chf",
+    "ValuationStatus AS valuation_status", "LoadedAt AS loaded_at",
+]
 
 
 def stg_funds(funds: DataFrame) -> DataFrame:
-    return funds.select(
-        F.col("FundID").alias("fund_id"),
-        F.col("FundCode").alias("fund_code"),
-        F.col("FundName").alias("fund_name"),
-        F.col("VintageYear").alias("vintage_year"),
-        F.col("Strategy").alias("strategy"),
-        F.col("SubStrategy").alias("sub_strategy"),
-        F.col("Geography").alias("geography"),
-        F.col("SectorFocus").alias("sector_focus"),
-        F.col("BaseCurrency").alias("base_currency"),
-        F.col("ReportingCurrency").alias("reporting_currency"),
-        F.col("FundSize").alias("fund_size"),
-        date_from_key("FundSizeFXDateKey").alias("fund_size_fx_date"),
-        F.col("FundSizeFXRateToCHF").alias("fund_size_fx_rate_to_chf"),
-        F.col("FundSizeCHFAtFinalClose").alias("fund_size_chf_final_close"),
-        date_from_key("FirstCloseDateKey").alias("first_close_date"),
-        date_from_key("FinalCloseDateKey").alias("final_close_date"),
-        F.col("InvestmentPeriodYears").alias("investment_period_years"),
-        F.col("FundLifeYears").alias("fund_life_years"),
-        F.col("MgmtFeeRateIP").alias("mgmt_fee_rate_ip"),
-        F.col("MgmtFeeRatePostIP").alias("mgmt_fee_rate_post_ip"),
-        F.col("CarryRate").alias("carry_rate"),
-        F.col("PreferredReturnRate").alias("preferred_return_rate"),
-        F.col("CommitmentStyle").alias("commitment_style"),
-        F.col("Manager").alias("manager"),
-        F.col("Domicile").alias("domicile"),
-        F.col("Status").alias("status"),
-        F.col("ESGArticle").alias("esg_article"),
-    )
+    return funds.selectExpr(*STG_FUNDS)
 
 
 def stg_cashflows(cashflows: DataFrame) -> DataFrame:
-    return cashflows.select(
-        F.col("CashflowID").alias("cashflow_id"),
-        F.col("CashflowRef").alias("cashflow_ref"),
-        F.col("FundID").alias("fund_id"),
-        F.col("FundCode").alias("fund_code"),
-        F.col("AssetID").alias("asset_id"),
-        F.col("AssetCode").alias("asset_code"),
-        F.col("DateKey").alias("cashflow_date_key"),
-        date_from_key("DateKey").alias("cashflow_date"),
-        F.col("NoticeDateKey").alias("notice_date_key"),
-        date_from_key("NoticeDateKey").alias("notice_date"),
-        F.col("DueDateKey").alias("due_date_key"),
-        date_from_key("DueDateKey").alias("due_date"),
-        F.col("Type").alias("cashflow_type"),
-        F.col("CashflowCategory").alias("cashflow_category"),
-        F.col("Amount").alias("amount"),
-        F.col("Currency").alias("currency"),
-        F.col("FXRateToCHF").alias("fx_rate_to_chf"),
-        F.col("AmountCHF").alias("amount_chf"),
-        F.col("Quarter").alias("quarter"),
-        F.col("Status").alias("status"),
-        F.col("BatchID").alias("batch_id"),
-        F.col("LoadedAt").alias("loaded_at"),
-    )
+    return cashflows.selectExpr(*STG_CASHFLOWS)
 
 
 def stg_nav(nav: DataFrame) -> DataFrame:
-    return nav.select(
-        F.col("NAVID").alias("nav_id"),
-        F.col("FundID").alias("fund_id"),
-        F.col("FundCode").alias("fund_code"),
-        F.col("ValuationDateKey").alias("valuation_date_key"),
-        date_from_key("ValuationDateKey").alias("valuation_date"),
-        F.col("QuarterEnd").alias("quarter_end"),
-        F.col("QuarterSequence").alias("quarter_sequence"),
-        F.col("NAV").alias("nav_amount"),
-        F.col("UnfundedCommitment").alias("unfunded_commitment"),
-        F.col("Currency").alias("currency"),
-        F.col("FXRateToCHF").alias("fx_rate_to_chf"),
-        F.col("NAVCHF").alias("nav_amount_chf"),
-        F.col("UnfundedCommitmentCHF").alias("unfunded_commitment_chf"),
-        F.col("ValuationStatus").alias("valuation_status"),
-        F.col("LoadedAt").alias("loaded_at"),
-    )
+    return nav.selectExpr(*STG_NAV)

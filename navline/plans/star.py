@@ -9,10 +9,9 @@ them is the job of ``publish_star``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from navline.functions.dates import date_from_key
-from navline.functions.money import distribution, paid_in
+from navline.functions.dates import date_from_key_sql as d
+from navline.functions.money import distribution_sql, paid_in_sql
 from navline.operators.current import (
     current_cashflows,
     current_valuations,
@@ -20,132 +19,76 @@ from navline.operators.current import (
     distinct_commitments,
     distinct_funds,
 )
-from navline.plans.staging import stg_cashflows, stg_funds, stg_nav
+from navline.plans.staging import STG_FUNDS, stg_cashflows, stg_nav
+
+DIM_DATE = [
+    "DateKey AS date_id", f"{d('DateKey')} AS full_date", "DayNumber AS day_number", "DayName AS day_name",
+    "DayOfWeekISO AS day_of_week_iso", "WeekOfYear AS week_of_year", "Month AS month_number",
+    "MonthName AS month_name", "MonthShort AS month_short", "Quarter AS quarter_label", "QuarterNum AS quarter_number",
+    "Year AS calendar_year", "YearQuarter AS year_quarter", "YearMonth AS year_month",
+    "MonthStartFlag AS month_start_flag", "MonthEndFlag AS month_end_flag", "QuarterStartFlag AS quarter_start_flag",
+    "QuarterEndFlag AS quarter_end_flag", "YearStartFlag AS year_start_flag", "YearEndFlag AS year_end_flag",
+    "IsWeekendFlag AS is_weekend_flag",
+]
+
+DIM_INVESTOR = [
+    "InvestorID AS investor_id", "InvestorCode AS investor_code", "InvestorName AS investor_name",
+    "InvestorType AS investor_type", "InvestorChannel AS investor_channel", "Region AS region", "Country AS country",
+    "BaseCurrency AS base_currency", "CommitmentBucket AS commitment_bucket",
+    "RelationshipStartYear AS relationship_start_year", "OnboardingOffice AS onboarding_office",
+    "ESGPreference AS esg_preference", "TaxStatus AS tax_status", "InvestorStatus AS investor_status",
+]
+
+FACT_CASHFLOWS = [
+    "cashflow_id", "cashflow_ref", "fund_id", "cashflow_date_key AS date_id", "notice_date_key AS notice_date_id",
+    "due_date_key AS due_date_id", "asset_id", "asset_code", "cashflow_date", "notice_date", "due_date",
+    "cashflow_type", "cashflow_category", "amount", "currency", "fx_rate_to_chf", "amount_chf",
+    f"{paid_in_sql('amount')} AS paid_in_amount", f"{distribution_sql('amount')} AS distribution_amount",
+    f"{paid_in_sql('amount_chf')} AS paid_in_amount_chf", f"{distribution_sql('amount_chf')} AS distribution_amount_chf",
+    "amount AS signed_amount", "amount_chf AS signed_amount_chf", "quarter", "status", "batch_id", "loaded_at",
+]
+
+FACT_NAV = [
+    "nav_id", "fund_id", "valuation_date_key AS date_id", "valuation_date", "quarter_end", "quarter_sequence",
+    "nav_amount", "unfunded_commitment", "currency", "fx_rate_to_chf", "nav_amount_chf", "unfunded_commitment_chf",
+    "valuation_status", "loaded_at",
+]
+
+FACT_COMMITMENTS = [
+    "CommitmentID AS commitment_id", "CommitmentRef AS commitment_ref", "FundID AS fund_id",
+    "InvestorID AS investor_id", "CommitmentDateKey AS date_id", f"{d('CommitmentDateKey')} AS commitment_date",
+    "CommitmentAmount AS commitment_amount", "CommitmentCurrency AS commitment_currency",
+    "FXRateToCHF AS fx_rate_to_chf", "CommitmentAmountCHF AS commitment_amount_chf",
+    "CommitmentPctOfFund AS commitment_pct_of_fund", "ClosingRound AS closing_round",
+    "CommitmentStatus AS commitment_status", "SideLetterFlag AS side_letter_flag",
+    "MostFavoredNationFlag AS most_favored_nation_flag", "CoInvestmentRightsFlag AS co_investment_rights_flag",
+    "FeeTermsBucket AS fee_terms_bucket", "RecordSource AS record_source",
+]
 
 
 def dim_fund(funds: DataFrame) -> DataFrame:
-    return stg_funds(distinct_funds(funds)).withColumnRenamed("status", "fund_status")
+    columns = [c.replace("Status AS status", "Status AS fund_status") for c in STG_FUNDS]
+    return distinct_funds(funds).selectExpr(*columns)
 
 
 def dim_date(date_dim: DataFrame) -> DataFrame:
-    return date_dim.select(
-        F.col("DateKey").alias("date_id"),
-        date_from_key("DateKey").alias("full_date"),
-        F.col("DayNumber").alias("day_number"),
-        F.col("DayName").alias("day_name"),
-        F.col("DayOfWeekISO").alias("day_of_week_iso"),
-        F.col("WeekOfYear").alias("week_of_year"),
-        F.col("Month").alias("month_number"),
-        F.col("MonthName").alias("month_name"),
-        F.col("MonthShort").alias("month_short"),
-        F.col("Quarter").alias("quarter_label"),
-        F.col("QuarterNum").alias("quarter_number"),
-        F.col("Year").alias("calendar_year"),
-        F.col("YearQuarter").alias("year_quarter"),
-        F.col("YearMonth").alias("year_month"),
-        F.col("MonthStartFlag").alias("month_start_flag"),
-        F.col("MonthEndFlag").alias("month_end_flag"),
-        F.col("QuarterStartFlag").alias("quarter_start_flag"),
-        F.col("QuarterEndFlag").alias("quarter_end_flag"),
-        F.col("YearStartFlag").alias("year_start_flag"),
-        F.col("YearEndFlag").alias("year_end_flag"),
-        F.col("IsWeekendFlag").alias("is_weekend_flag"),
-    )
+    return date_dim.selectExpr(*DIM_DATE)
 
 
 def dim_investor(investors: DataFrame) -> DataFrame:
-    return distinct_by_key(investors, "InvestorID").select(
-        F.col("InvestorID").alias("investor_id"),
-        F.col("InvestorCode").alias("investor_code"),
-        F.col("InvestorName").alias("investor_name"),
-        F.col("InvestorType").alias("investor_type"),
-        F.col("InvestorChannel").alias("investor_channel"),
-        F.col("Region").alias("region"),
-        F.col("Country").alias("country"),
-        F.col("BaseCurrency").alias("base_currency"),
-        F.col("CommitmentBucket").alias("commitment_bucket"),
-        F.col("RelationshipStartYear").alias("relationship_start_year"),
-        F.col("OnboardingOffice").alias("onboarding_office"),
-        F.col("ESGPreference").alias("esg_preference"),
-        F.col("TaxStatus").alias("tax_status"),
-        F.col("InvestorStatus").alias("investor_status"),
-    )
+    return distinct_by_key(investors, "InvestorID").selectExpr(*DIM_INVESTOR)
 
 
 def fact_cashflows(cashflows: DataFrame) -> DataFrame:
-    stg = stg_cashflows(current_cashflows(cashflows))
-    return stg.select(
-        "cashflow_id",
-        "cashflow_ref",
-        "fund_id",
-        F.col("cashflow_date_key").alias("date_id"),
-        F.col("notice_date_key").alias("notice_date_id"),
-        F.col("due_date_key").alias("due_date_id"),
-        "asset_id",
-        "asset_code",
-        "cashflow_date",
-        "notice_date",
-        "due_date",
-        "cashflow_type",
-        "cashflow_category",
-        "amount",
-        "currency",
-        "fx_rate_to_chf",
-        "amount_chf",
-        paid_in("amount").alias("paid_in_amount"),
-        distribution("amount").alias("distribution_amount"),
-        paid_in("amount_chf").alias("paid_in_amount_chf"),
-        distribution("amount_chf").alias("distribution_amount_chf"),
-        F.col("amount").alias("signed_amount"),
-        F.col("amount_chf").alias("signed_amount_chf"),
-        "quarter",
-        "status",
-        "batch_id",
-        "loaded_at",
-    )
+    return stg_cashflows(current_cashflows(cashflows)).selectExpr(*FACT_CASHFLOWS)
 
 
 def fact_nav(nav: DataFrame) -> DataFrame:
-    stg = stg_nav(current_valuations(nav))
-    return stg.select(
-        "nav_id",
-        "fund_id",
-        F.col("valuation_date_key").alias("date_id"),
-        "valuation_date",
-        "quarter_end",
-        "quarter_sequence",
-        "nav_amount",
-        "unfunded_commitment",
-        "currency",
-        "fx_rate_to_chf",
-        "nav_amount_chf",
-        "unfunded_commitment_chf",
-        "valuation_status",
-        "loaded_at",
-    )
+    return stg_nav(current_valuations(nav)).selectExpr(*FACT_NAV)
 
 
 def fact_commitments(commitments: DataFrame) -> DataFrame:
-    return distinct_commitments(commitments).select(
-        F.col("CommitmentID").alias("commitment_id"),
-        F.col("CommitmentRef").alias("commitment_ref"),
-        F.col("FundID").alias("fund_id"),
-        F.col("InvestorID").alias("investor_id"),
-        F.col("CommitmentDateKey").alias("date_id"),
-        date_from_key("CommitmentDateKey").alias("commitment_date"),
-        F.col("CommitmentAmount").alias("commitment_amount"),
-        F.col("CommitmentCurrency").alias("commitment_currency"),
-        F.col("FXRateToCHF").alias("fx_rate_to_chf"),
-        F.col("CommitmentAmountCHF").alias("commitment_amount_chf"),
-        F.col("CommitmentPctOfFund").alias("commitment_pct_of_fund"),
-        F.col("ClosingRound").alias("closing_round"),
-        F.col("CommitmentStatus").alias("commitment_status"),
-        F.col("SideLetterFlag").alias("side_letter_flag"),
-        F.col("MostFavoredNationFlag").alias("most_favored_nation_flag"),
-        F.col("CoInvestmentRightsFlag").alias("co_investment_rights_flag"),
-        F.col("FeeTermsBucket").alias("fee_terms_bucket"),
-        F.col("RecordSource").alias("record_source"),
-    )
+    return distinct_commitments(commitments).selectExpr(*FACT_COMMITMENTS)
 
 
 STAR_TABLES = ("dim_fund", "dim_date", "dim_investor", "fact_cashflows", "fact_nav", "fact_commitments")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from navline.sources.extracts import extract_path, read_extract
 from navline.sources.schemas import CONTRACTS, RAW_TABLES, TableContract
@@ -26,22 +27,22 @@ QUARANTINED = "quarantined"
 FAILED_CHECKS = "failed_checks"
 
 
-def violation_checks(contract: TableContract) -> list[tuple[str, str, int | None, Column]]:
-    """(column, check, max_length, violates) for every landing check of a table."""
+def violation_checks(contract: TableContract) -> list[tuple[str, str, int | None, str]]:
+    """(column, check, max_length, violating-row SQL condition) for every landing check of a table."""
     checks = []
     for c in contract.columns:
         if c.required:
-            checks.append((c.name, "not_null", None, F.col(c.name).isNull()))
+            checks.append((c.name, "not_null", None, f"`{c.name}` IS NULL"))
     for c in contract.columns:
         if c.max_length is not None:
-            checks.append((c.name, "max_length", c.max_length, F.length(F.col(c.name)) > F.lit(c.max_length)))
+            checks.append((c.name, "max_length", c.max_length, f"length(`{c.name}`) > {c.max_length}"))
     return checks
 
 
 def failed_checks(contract: TableContract) -> Column:
     """Array of ``column:check`` labels that a row fails; empty when the row meets the contract."""
-    labels = [F.when(bad, F.lit(f"{name}:{check}")) for name, check, _, bad in violation_checks(contract)]
-    return F.filter(F.array(*labels), lambda x: x.isNotNull())
+    labels = ", ".join(f"CASE WHEN {bad} THEN '{name}:{check}' END" for name, check, _, bad in violation_checks(contract))
+    return F.expr(f"filter(array({labels}), x -> x IS NOT NULL)")
 
 
 def tag_rows(df: DataFrame, contract: TableContract) -> DataFrame:
@@ -55,7 +56,7 @@ def _read_status(store: TableStore, version: str, contract: TableContract, statu
     path = f"{version}/data/{STATUS}={status}"
     schema = contract.schema
     if with_checks:
-        schema = schema.add(FAILED_CHECKS, "array<string>")
+        schema = schema.add(FAILED_CHECKS, T.ArrayType(T.StringType()))
     if store._exists(path):
         return store.spark.read.schema(schema).parquet(path)
     return store.spark.createDataFrame([], schema)

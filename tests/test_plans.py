@@ -27,9 +27,12 @@ def test_scans_read_only_needed_columns(spark):
     assert scan and all("CashflowRef" not in line for line in scan)
 
 
-def test_fund_filter_reaches_the_scan(spark):
+def test_fund_filter_reaches_the_fund_scan(spark):
+    """The fund filter is pushed into the funds scan; on the delivery logs it applies right
+    after the current version is chosen, since a correction may move a row to another fund."""
     plan = _plan(jobs.irr_inputs_for_fund(spark, support.data_dir("sf0.001")))
-    assert "EqualTo(FundID,1)" in plan.split("PushedFilters")[1]
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "funds.parquet" in line]
+    assert scans and all("EqualTo(FundID,1)" in line for line in scans)
 
 
 def test_xirr_stays_in_the_jvm(spark):
