@@ -22,10 +22,12 @@ both ends of the range.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,10 @@ LOWER_RATE = -0.99
 UPPER_RATE = 10.0
 ITERATIONS = 50
 
+# The solver runs in Python workers; ship this module's functions by value so
+# executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def solve_rates(t: np.ndarray, a: np.ndarray, lengths: np.ndarray,
                 lower: float = LOWER_RATE, upper: float = UPPER_RATE, iterations: int = ITERATIONS) -> np.ndarray:
@@ -82,7 +88,8 @@ def xirr(flows: DataFrame, group: Sequence[str], date: str, amount: str) -> Data
     Same-day amounts are netted before solving.
     """
     keys = list(group)
-    parallelism = flows.sparkSession.sparkContext.defaultParallelism
+    session = flows.sparkSession
+    parallelism = max(session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
     netted = (
         flows.where(F.col(date).isNotNull() & F.col(amount).isNotNull())
         .groupBy(*keys, F.col(date).alias("_d"))
