@@ -81,8 +81,10 @@ def j_curve_milestones(curve: DataFrame, mart: DataFrame) -> DataFrame:
         .groupBy("fund_id")
         .agg(F.min("valuation_date").alias("first_break_even_date"))
     )
+    funds = curve.where(F.col("fund_id").isNotNull()).select("fund_id").distinct()
     return (
-        trough.join(recovery, "fund_id", "left")
+        funds.join(trough, "fund_id", "left")
+        .join(recovery, "fund_id", "left")
         .join(break_even, "fund_id", "left")
         .select(
             "fund_id", F.col("trough").cast("decimal(38,2)").alias("trough"), "trough_date", "recovery_date",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from navline.plans import intermediate, mart, staging, star
-from navline.sources.extracts import extract_path
+from navline.sources.extracts import extract_format, extract_path
 from navline.sources.landing import LandedTables, land, landed
 from navline.sources.schemas import CONTRACTS, RAW_TABLES
 from navline.sources.store import TableStore
@@ -48,11 +48,12 @@ def stored_star(store: TableStore) -> dict[str, DataFrame]:
     return {name: store.read(STAR_NAMESPACE, name) for name in star.STAR_TABLES}
 
 
-def build_warehouse(spark: SparkSession, store: TableStore, folder: str, fmt: str = "parquet") -> DataFrame:
+def build_warehouse(spark: SparkSession, store: TableStore, folder: str, fmt: str = "auto") -> DataFrame:
     """Land the ten extracts of ``folder`` and build every layer; one row per built object."""
     built: list[tuple[str, str, int]] = []
     for contract in RAW_TABLES:
-        version = land(store, spark, extract_path(folder, contract.name, fmt), contract, fmt)
+        table_fmt = extract_format(spark, folder, contract.name) if fmt == "auto" else fmt
+        version = land(store, spark, extract_path(folder, contract.name, table_fmt), contract, table_fmt)
         built.append((f"land_{contract.name}", "raw", landed(store, version, CONTRACTS[contract.name]).count()))
     raw = LandedTables(store)
 

@@ -41,13 +41,26 @@ def extract_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(folder, f"{name}.{fmt}")
 
 
+def extract_format(spark: SparkSession, folder: str, name: str) -> str:
+    """``parquet`` when ``<name>.parquet`` exists in ``folder``, else ``csv`` when ``<name>.csv`` does."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for fmt in ("parquet", "csv"):
+        path = jvm.org.apache.hadoop.fs.Path(extract_path(folder, name, fmt))
+        if path.getFileSystem(conf).exists(path):
+            return fmt
+    return "parquet"
+
+
 class RawTables:
     """The ten raw tables of one landing folder, read lazily by name.
 
-    ``raw.cashflows`` or ``raw["cashflows"]`` gives a typed DataFrame.
+    ``raw.cashflows`` or ``raw["cashflows"]`` gives a typed DataFrame.  With
+    ``fmt="auto"`` each table is read from ``<name>.parquet`` or, failing that,
+    ``<name>.csv``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "auto"):
         self.spark = spark
         self.folder = folder
         self.fmt = fmt
@@ -56,7 +69,8 @@ class RawTables:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             contract = CONTRACTS[name]
-            self._cache[name] = read_extract(self.spark, extract_path(self.folder, name, self.fmt), contract, self.fmt)
+            fmt = extract_format(self.spark, self.folder, name) if self.fmt == "auto" else self.fmt
+            self._cache[name] = read_extract(self.spark, extract_path(self.folder, name, fmt), contract, fmt)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from navline.sources.extracts import extract_path, read_extract
+from navline.sources.extracts import extract_format, extract_path, read_extract
 from navline.sources.schemas import CONTRACTS, RAW_TABLES, TableContract
 from navline.sources.store import TableStore
 
@@ -82,8 +82,11 @@ def quarantine(store: TableStore, version: str, contract: TableContract) -> Data
     return _read_status(store, version, contract, QUARANTINED, with_checks=True)
 
 
-def land_from_folder(spark: SparkSession, store: TableStore, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
+def land_from_folder(spark: SparkSession, store: TableStore, folder: str, table: str, fmt: str = "auto") -> DataFrame:
+    """Land ``<table>.parquet`` (or ``<table>.csv``) from ``folder`` and return the accepted rows."""
     contract = CONTRACTS[table]
+    if fmt == "auto":
+        fmt = extract_format(spark, folder, table)
     version = land(store, spark, extract_path(folder, table, fmt), contract, fmt)
     return landed(store, version, contract)
 

@@ -88,6 +88,7 @@ def edges(spark, tmp_path_factory):
         fx.cashflow(4, 20200115, "-8", "-8"),
         fx.cashflow(4, 20200115, "-9", "-9", cashflow_id=88, loaded=dt.datetime(2020, 1, 1)),
         fx.cashflow(4, 20200115, "-4", "-4", cashflow_id=88, loaded=dt.datetime(2020, 3, 1)),
+        fx.cashflow(5, 20200231, "-6", "-6"),
     ]
     navs = [
         fx.valuation(21, 1, 20200331, "100", "100"),
@@ -133,6 +134,13 @@ def test_parsed_dates_drop_invalid_keys(spark, edges):
     assert curve[0]["cashflow_date"] is None and curve[0]["net_cashflow_amount"] == Decimal("-50.00")
 
 
+def test_milestones_keep_funds_without_dated_flows(spark, edges):
+    rows = {r["fund_id"]: r for r in jobs.j_curve_milestones(spark, edges).collect()}
+    assert set(rows) == {1, 2, 3, 4, 5}
+    assert rows[5]["trough"] is None and rows[5]["trough_date"] is None
+    assert rows[3]["trough"] == Decimal("-3.00") and rows[3]["recovery_date"] is None
+
+
 def test_xirr_laws(spark):
     rows = [
         ("a", dt.date(2020, 1, 1), -1000.0), ("a", dt.date(2021, 12, 31), 1210.0),
