@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import os
 
 from navline.plans import assets, fx, intermediate, investors, mart, performance, quality, reports, staging, star
-from navline.plans import warehouse
+from navline.plans import calendar, warehouse
 from navline.sources.extracts import RawTables
 from navline.sources.landing import land_from_folder
 from navline.sources.store import TableStore, session_root, source_scope
@@ -360,3 +360,9 @@ def stream_fund_quarter_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.refresh_mart(spark, _store(spark, folder), _raw(spark, folder))
+
+
+# Calendar --------------------------------------------------------------------
+
+def date_dim_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar.date_dim_consistency(_raw(spark, folder).date_dim)
