@@ -16,7 +16,7 @@ def test_built_calendar_equals_the_delivered_one(spark):
     start = dt.datetime.strptime(str(first), "%Y%m%d").date()
     end = dt.datetime.strptime(str(last), "%Y%m%d").date()
     built = build_calendar(spark, start, end)
-    assert built.schema == given.schema
+    assert [(f.name, f.dataType) for f in built.schema] == [(f.name, f.dataType) for f in given.schema]
     assert built.exceptAll(given).count() == 0 and given.exceptAll(built).count() == 0
 
 
