@@ -5,14 +5,17 @@ or every (flow, eligible commitment) pair of a fund.  Spark plans these as a
 sort-merge join on the series key with the bound as a join condition, so one
 series holding a third of all events would be joined inside one task.
 
-``bounded_pairs`` counts the many-side per key (a partial aggregate, one row per
-key) and splits each key into ``ceil(count / rows_per_task)`` buckets: many-side
-rows pick a bucket by a hash of their identity, and few-side rows are repeated
-once per bucket of their key.  The equi-join then runs on (key, bucket), so no
-task receives more than about ``rows_per_task`` many-side rows of one key, and
-the result is exactly the unsalted join.  The per-key bucket table is joined
-back without hints; Spark broadcasts it only when its measured size is under
-the session's broadcast threshold and shuffles it otherwise.
+``bounded_pairs`` counts the many-side rows per key (a partial aggregate) and
+keeps only the hot keys, those with more than ``rows_per_task`` rows.  Each hot
+key is split into ``ceil(count / rows_per_task)`` buckets: its many-side rows
+pick a bucket by a hash of their identity, and its few-side rows are repeated
+once per bucket.  All other keys use bucket 0.  The equi-join then runs on
+(key, bucket), so no task receives more than about ``rows_per_task`` many-side
+rows of one key, and the result is exactly the unsalted join.
+
+The hot-key table is broadcast: at most ``N / rows_per_task`` keys can exceed
+``rows_per_task`` rows among N many-side rows, so its size is bounded by
+construction whatever the data's distribution.
 """
 
 from __future__ import annotations
@@ -28,6 +31,16 @@ _BUCKETS = "_pair_buckets"
 _BUCKET = "_pair_bucket"
 
 
+def hot_keys(many: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """Keys with more than ``rows_per_task`` rows, with the number of buckets each is split into."""
+    return (
+        many.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > F.lit(rows_per_task))
+        .select(*keys, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias(_BUCKETS))
+    )
+
+
 def bounded_pairs(
     few: DataFrame,
     many: DataFrame,
@@ -46,20 +59,21 @@ def bounded_pairs(
     hash chooses a row's bucket.  Rows with a NULL key or bound never match.
     """
     keys = [by] if isinstance(by, str) else list(by)
-    buckets = (
-        many.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select(*keys, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_task))).cast("int").alias(_BUCKETS))
-    )
+    hot = F.broadcast(hot_keys(many, keys, rows_per_task))
     many_b = (
-        many.join(buckets, keys, "inner")
-        .withColumn(_BUCKET, F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.col(_BUCKETS)).cast("int"))
+        many.join(hot, keys, "left")
+        .withColumn(
+            _BUCKET,
+            F.when(F.col(_BUCKETS).isNull(), F.lit(0))
+            .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.col(_BUCKETS)))
+            .cast("int"),
+        )
         .drop(_BUCKETS)
         .alias("_many")
     )
     few_b = (
-        few.join(buckets, keys, "inner")
-        .withColumn(_BUCKET, F.explode(F.sequence(F.lit(0), F.col(_BUCKETS) - 1)))
+        few.join(hot, keys, "left")
+        .withColumn(_BUCKET, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_BUCKETS), F.lit(1)) - 1)))
         .drop(_BUCKETS)
         .alias("_few")
     )
