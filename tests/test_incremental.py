@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import support
 from pyspark.sql import functions as F
 
-from navline.plans import reference_sql
+from navline.plans import oracle_sql
 from navline.plans.warehouse import build_warehouse, publish_star
 from navline.sources.extracts import RawTables
 from navline.sources.schemas import CASHFLOWS
@@ -28,7 +28,7 @@ def test_merge_in_any_order_and_rerun(spark, scratch):
     merge_cashflow_deliveries(spark, store, late_half)
     merge_cashflow_deliveries(spark, store, cashflows)
     result = merge_cashflow_deliveries(spark, store, cashflows)
-    support.assert_same(result, support.duck(path), reference_sql("merge_cashflow_deliveries"))
+    support.assert_same(result, support.duck(path), oracle_sql("merge_cashflow_deliveries"))
     versions = len(store.versions("current", "cashflows"))
     merge_cashflow_deliveries(spark, store, late_half)
     assert len(store.versions("current", "cashflows")) == versions
@@ -51,7 +51,7 @@ def test_stream_reads_new_deliveries_incrementally(spark, scratch):
     assert first > 0
     pq.write_table(table.take(later), os.path.join(landing, "cashflows-0002.parquet"))
     result = run_fund_quarter_flows(spark, source, store, checkpoint)
-    support.assert_same(result, support.duck(path), reference_sql("stream_fund_quarter_flows"))
+    support.assert_same(result, support.duck(path), oracle_sql("stream_fund_quarter_flows"))
     again = run_fund_quarter_flows(spark, source, store, checkpoint)
     assert support.rows_of_spark(again) == support.rows_of_spark(result)
 
@@ -77,7 +77,7 @@ def test_incremental_refresh_matches_full_build(spark, scratch):
         if r["fund_id"] not in touched and r["nav_id"] in before:
             assert r == before[r["nav_id"]]
     final = refresh_mart(spark, store, raw)
-    support.assert_same(final, support.duck(path), reference_sql("incremental_mart_refresh"))
+    support.assert_same(final, support.duck(path), oracle_sql("incremental_mart_refresh"))
 
 
 def test_publish_star_and_build_warehouse(spark, scratch):
@@ -86,7 +86,7 @@ def test_publish_star_and_build_warehouse(spark, scratch):
     counts = {r["table_name"]: r["row_count"] for r in publish_star(spark, store, RawTables(spark, path)).collect()}
     con = support.duck(path)
     for name in counts:
-        assert counts[name] == support.scalar(con, f"SELECT COUNT(*) FROM ({reference_sql(name)})")
+        assert counts[name] == support.scalar(con, f"SELECT COUNT(*) FROM ({oracle_sql(name)})")
     assert spark.table("mart.fact_nav").count() == counts["fact_nav"]
 
     built = {r["object_name"]: (r["layer"], r["row_count"]) for r in build_warehouse(spark, store, path).collect()}

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL states.
+"""Every job with oracle SQL returns exactly what the SQL states.
 
 The folder ``odd`` holds nulls, repeated rows, repeated keys, corrections and
 bad date keys; ``sf0.01`` is a larger clean-ish sample.
@@ -8,7 +8,7 @@ import pytest
 import support
 
 from navline import jobs
-from navline.plans import reference_sql, reference_sql_names
+from navline.plans import oracle_sql, oracle_sql_names
 
 HEADLINE = [
     "mart_fund_quarterly_performance", "int_fund_performance_snapshots", "irr_inputs", "j_curve",
@@ -26,13 +26,13 @@ def sf_duck():
     return support.duck(support.data_dir("sf0.01"))
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", oracle_sql_names())
 def test_odd_rows(spark, odd_duck, name):
     df = getattr(jobs, name)(spark, support.data_dir("odd"))
-    support.assert_same(df, odd_duck, reference_sql(name))
+    support.assert_same(df, odd_duck, oracle_sql(name))
 
 
 @pytest.mark.parametrize("name", HEADLINE)
 def test_sf001(spark, sf_duck, name):
     df = getattr(jobs, name)(spark, support.data_dir("sf0.01"))
-    support.assert_same(df, sf_duck, reference_sql(name))
+    support.assert_same(df, sf_duck, oracle_sql(name))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from navline import jobs
 from navline.operators.rangejoin import bounded_pairs
-from navline.plans import reference_sql
+from navline.plans import oracle_sql
 from navline.sources.landing import violation_checks
 from navline.sources.schemas import RAW_TABLES
 
@@ -50,7 +50,7 @@ def _check_rate(flows, rate):
 def test_xirr_by_snapshot_brackets_a_root(spark, folder):
     path = support.data_dir(folder)
     con = support.duck(path)
-    inputs = con.sql(reference_sql("irr_inputs")).fetchall()
+    inputs = con.sql(oracle_sql("irr_inputs")).fetchall()
     series = _series([(r[0], r[6], r[7]) for r in inputs])
     got = {r["nav_id"]: r["xirr"] for r in jobs.xirr_by_snapshot(spark, path).collect()}
     assert set(got) == {r[0] for r in inputs}
