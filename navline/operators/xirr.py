@@ -3,15 +3,16 @@
 For each series (a valuation snapshot, an investor's holding in a fund) the flows
 are first netted per day by a partial aggregate, which bounds a series by its
 number of distinct days, a calendar bound that does not grow with the number of
-events.  Spark gathers the netted days of each series into one sorted array
-(the series is hash-partitioned into as many partitions as the cluster has
-cores, since solving is CPU-bound on few bytes and byte-based coalescing would
-put every series in one task).
+events.  The netted days are hash-partitioned by series into at least as many
+partitions as the cluster has cores (solving is CPU-bound on few bytes, and
+byte-based coalescing would otherwise put every series in one task) and sorted
+by series and day within each partition, so each series arrives contiguous.
 
 Root finding is the one step Spark's built-in expressions do slowly: higher-order
-functions are interpreted element by element.  ``mapInPandas`` instead hands
-Arrow batches of whole series to a vectorised NumPy bisection that advances
-every series in the batch at once, 50 halvings of [-0.99, 10] (width about
+functions are interpreted element by element.  ``mapInPandas`` instead streams
+the sorted rows in Arrow batches; complete series (a series cut by a batch
+boundary is carried into the next batch) go to a vectorised NumPy bisection
+that advances every series at once, 50 halvings of [-0.99, 10] (width about
 1e-14), far inside the six reported decimals.
 
 The rate r solves sum(amount / (1 + r) ** t) = 0 with t in years of 365 days
@@ -65,18 +66,34 @@ def solve_rates(t: np.ndarray, a: np.ndarray, lengths: np.ndarray,
     return np.where(solvable, np.round((lo + hi) / 2.0, 6), np.nan)
 
 
+def _solve_frame(frame: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    """Rates for complete series in ``frame``, whose rows are sorted by series then day."""
+    change = (frame[keys].shift() != frame[keys]).any(axis=1).to_numpy()
+    change[0] = True
+    starts = np.flatnonzero(change)
+    lengths = np.diff(np.append(starts, len(frame)))
+    day = frame["_day"].to_numpy(dtype=float)
+    first = np.repeat(day[starts], lengths)
+    rates = solve_rates((day - first) / 365.0, frame["_a"].to_numpy(dtype=float), lengths)
+    out = frame.iloc[starts][keys].reset_index(drop=True)
+    out["xirr"] = pd.Series(rates).astype(object).where(~np.isnan(rates), None)
+    return out
+
+
 def _solver(keys: list[str]):
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
         for batch in batches:
-            if batch.empty:
+            frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
+            if frame.empty:
                 continue
-            lengths = batch["a"].map(len).to_numpy()
-            t = np.concatenate(batch["t"].to_numpy()).astype(float)
-            a = np.concatenate(batch["a"].to_numpy()).astype(float)
-            rates = solve_rates(t, a, lengths)
-            out = batch[keys].copy()
-            out["xirr"] = pd.Series(rates, index=batch.index).astype(object).where(~np.isnan(rates), None)
-            yield out
+            last = (frame[keys] == frame[keys].iloc[-1]).all(axis=1).to_numpy()
+            cut = len(frame) - int(np.argmin(last[::-1])) if not last.all() else 0
+            carry = frame.iloc[cut:].reset_index(drop=True)
+            if cut:
+                yield _solve_frame(frame.iloc[:cut].reset_index(drop=True), keys)
+        if carry is not None and not carry.empty:
+            yield _solve_frame(carry, keys)
 
     return solve
 
@@ -93,16 +110,10 @@ def xirr(flows: DataFrame, group: Sequence[str], date: str, amount: str) -> Data
     netted = (
         flows.where(F.col(date).isNotNull() & F.col(amount).isNotNull())
         .groupBy(*keys, F.col(date).alias("_d"))
-        .agg(F.sum(F.col(amount)).alias("_a"))
+        .agg(F.sum(F.col(amount)).cast("double").alias("_a"))
+        .select(*keys, F.datediff(F.col("_d"), F.lit("1970-01-01").cast("date")).alias("_day"), "_a")
         .repartition(parallelism, *keys)
+        .sortWithinPartitions(*keys, "_day")
     )
-    series = netted.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("_d").alias("d"), F.col("_a").cast("double").alias("a")))).alias("_days")
-    )
-    arrays = series.select(
-        *keys,
-        F.expr("transform(_days, x -> datediff(x.d, _days[0].d) / 365D)").alias("t"),
-        F.expr("transform(_days, x -> x.a)").alias("a"),
-    )
-    schema = T.StructType([arrays.schema[k] for k in keys] + [T.StructField("xirr", T.DoubleType())])
-    return arrays.mapInPandas(_solver(keys), schema)
+    schema = T.StructType([netted.schema[k] for k in keys] + [T.StructField("xirr", T.DoubleType())])
+    return netted.mapInPandas(_solver(keys), schema)
