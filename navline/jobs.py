@@ -255,6 +255,11 @@ def asset_moic(spark: SparkSession, folder: str) -> DataFrame:
     return assets.asset_moic(raw.asset_snapshots, raw.assets)
 
 
+def asset_gross_irr(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return assets.asset_gross_irr(raw.cashflows, raw.asset_snapshots, raw.assets)
+
+
 def asset_realizations(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     return assets.asset_realizations(raw.assets, raw.asset_snapshots)

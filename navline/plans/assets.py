@@ -1,5 +1,5 @@
-"""Portfolio-asset jobs: gross multiples, realisations, snapshot gaps and the
-reconciliation of fund NAV with the fair value of its assets."""
+"""Portfolio-asset jobs: gross multiples and rates of return, realisations, snapshot
+gaps and the reconciliation of fund NAV with the fair value of its assets."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from navline.functions.dates import date_from_key
 from navline.functions.money import safe_ratio
-from navline.operators.current import current_valuations, distinct_asset_snapshots, distinct_by_key
+from navline.operators.current import current_cashflows, current_valuations, distinct_asset_snapshots, distinct_by_key
+from navline.operators.xirr import xirr
 
 
 def asset_moic(asset_snapshots: DataFrame, assets: DataFrame) -> DataFrame:
@@ -99,3 +100,29 @@ def asset_vs_fund_nav(nav: DataFrame, asset_snapshots: DataFrame) -> DataFrame:
         safe_ratio("CAST(coalesce(asset_fair_value, 0) AS decimal(38,2))", "NAV").alias("coverage"),
     )
 
+
+
+def asset_gross_irr(cashflows: DataFrame, asset_snapshots: DataFrame, assets: DataFrame) -> DataFrame:
+    """Gross rate of return per asset: its current CHF cashflows plus its latest CHF fair value.
+
+    Flows are the current cashflows tagged with the asset (negative = invested,
+    positive = proceeds), dated by their parsed DateKey; the terminal flow is the
+    fair value of the asset's newest snapshot (greatest ValuationDateKey, then
+    AssetSnapshotID) on its valuation date.  One row per asset; NULL when the
+    flows do not bracket a root in [-0.99, 10].
+    """
+    flows = current_cashflows(cashflows).where(F.col("AssetID").isNotNull()).select(
+        "AssetID", date_from_key("DateKey").alias("day"), F.col("AmountCHF").alias("amount")
+    )
+    latest = asset_snapshots.groupBy("AssetID").agg(
+        F.max_by(F.struct("ValuationDateKey", "FairValueCHF"), F.struct("ValuationDateKey", "AssetSnapshotID")).alias("_last")
+    )
+    terminal = latest.select(
+        "AssetID", date_from_key("_last.ValuationDateKey").alias("day"), F.col("_last.FairValueCHF").alias("amount")
+    )
+    rates = xirr(flows.unionByName(terminal), ["AssetID"], "day", "amount")
+    return (
+        distinct_by_key(assets, "AssetID")
+        .join(rates, "AssetID", "left")
+        .select(F.col("AssetID").alias("asset_id"), F.col("FundID").alias("fund_id"), "xirr")
+    )

@@ -133,3 +133,21 @@ def test_bounded_pairs_split_hot_keys_exactly(spark):
     salted = bounded_pairs(few, many, "k", "bound", "at", spread_by=["id"], rows_per_task=100)
     plain = few.join(many, (few.k == many.k) & (many.at <= few.bound)).select(few.k, "bound", "id", "at")
     assert sorted(salted.collect()) == sorted(plain.collect())
+
+
+def test_asset_gross_irr_brackets_a_root(spark):
+    path = support.data_dir("odd")
+    con = support.duck(path)
+    flows = con.sql("""
+        WITH cf AS (SELECT * FROM cashflows QUALIFY row_number() OVER (PARTITION BY CashflowID ORDER BY LoadedAt DESC) = 1),
+        last AS (SELECT * FROM asset_snapshots QUALIFY row_number() OVER (PARTITION BY AssetID ORDER BY ValuationDateKey DESC, AssetSnapshotID DESC) = 1)
+        SELECT AssetID, CASE WHEN DateKey BETWEEN 10000101 AND 99991231 THEN try_strptime(CAST(DateKey AS VARCHAR), '%Y%m%d')::DATE END, AmountCHF
+        FROM cf WHERE AssetID IS NOT NULL
+        UNION ALL
+        SELECT AssetID, try_strptime(CAST(ValuationDateKey AS VARCHAR), '%Y%m%d')::DATE, FairValueCHF FROM last
+    """).fetchall()
+    series = _series(flows)
+    got = {r["asset_id"]: r["xirr"] for r in jobs.asset_gross_irr(spark, path).collect()}
+    assert len(got) == support.scalar(con, "SELECT COUNT(DISTINCT AssetID) FROM assets")
+    for asset, rate in got.items():
+        _check_rate(series.get(asset, []), rate)
