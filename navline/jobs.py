@@ -279,6 +279,10 @@ def convert_to_chf(spark: SparkSession, folder: str) -> DataFrame:
     return fx.convert_to_chf(raw.cashflows, raw.fx_rates)
 
 
+def fx_effect_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return fx.fx_effect_bridge(_raw(spark, folder).nav)
+
+
 def fx_rate_gaps(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     return fx.fx_rate_gaps(raw.fx_rates, raw.cashflows)

@@ -1,4 +1,5 @@
-"""Currency conversion at published CHF rates, and gaps in the rate table.
+"""Currency conversion at published CHF rates, gaps in the rate table, and the split
+of CHF NAV changes into native and currency effects.
 
 The rate table is bounded by its calendar and currency list (one rate per
 currency and day), so Spark broadcasts it by its measured size when joining it
@@ -7,12 +8,12 @@ to the much larger cashflows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navline.functions.dates import date_from_key, key_from_date
 from navline.functions.text import currency_code
-from navline.operators.current import current_cashflows
+from navline.operators.current import current_cashflows, current_valuations
 
 
 def convert_to_chf(cashflows: DataFrame, fx_rates: DataFrame) -> DataFrame:
@@ -64,3 +65,39 @@ def fx_rate_gaps(fx_rates: DataFrame, cashflows: DataFrame) -> DataFrame:
         .join(flows, ["currency", "_key"], "left")
         .select("currency", "missing_date", F.coalesce(F.col("affected_flows"), F.lit(0)).cast("bigint").alias("affected_flows"))
     )
+
+
+def fx_effect_bridge(nav: DataFrame) -> DataFrame:
+    """Split each valuation's change in CHF NAV into a native change and a currency effect.
+
+    Against the fund's previous current valuation (next smaller ValuationDateKey,
+    ties by NAVID; none for the first, which opens at NAV 0 and its own rate):
+    local_effect_chf = (NAV - opening NAV) x opening rate, currency_effect_chf =
+    NAV x (rate - opening rate), each rounded half up to cents.  residual_chf is
+    the reported NAVCHF change minus both effects, the rounding of the supplied
+    CHF amounts.  The window is partitioned by fund and ordered by quarter, so a
+    partition holds one fund's valuations only.
+    """
+    previous = Window.partitionBy("FundID").orderBy(F.col("ValuationDateKey").asc_nulls_first(), F.col("NAVID").asc())
+    vals = current_valuations(nav).select(
+        "NAVID", "FundID", "ValuationDateKey", "Currency", "NAV", "FXRateToCHF", "NAVCHF",
+        F.lag("NAV").over(previous).alias("_open_nav"),
+        F.lag("FXRateToCHF").over(previous).alias("_open_rate"),
+        F.lag("NAVCHF").over(previous).alias("_open_chf"),
+    )
+    bridged = vals.selectExpr(
+        "NAVID AS nav_id", "FundID AS fund_id", "ValuationDateKey AS valuation_date_key", "Currency AS currency",
+        "CAST(coalesce(_open_nav, 0) AS decimal(19,2)) AS opening_nav", "NAV AS closing_nav",
+        "coalesce(_open_rate, FXRateToCHF) AS opening_rate", "FXRateToCHF AS closing_rate",
+        "CAST(NAVCHF - coalesce(_open_chf, 0) AS decimal(38,2)) AS nav_change_chf",
+    )
+    effects = bridged.selectExpr(
+        "*",
+        "CAST(round(CAST(closing_nav - opening_nav AS decimal(20,2)) * CAST(opening_rate AS decimal(16,6)), 2)"
+        " AS decimal(38,2)) AS local_effect_chf",
+        "CAST(round(closing_nav * CAST(closing_rate - opening_rate AS decimal(16,6)), 2) AS decimal(38,2))"
+        " AS currency_effect_chf",
+    )
+    return effects.selectExpr(
+        "*", "CAST(nav_change_chf - local_effect_chf - currency_effect_chf AS decimal(38,2)) AS residual_chf"
+    )

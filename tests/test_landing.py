@@ -57,3 +57,14 @@ def test_rerun_is_identical_and_failed_run_keeps_previous(spark, scratch):
     with pytest.raises(Exception):
         land(store, spark, os.path.join(scratch, "missing.parquet"), FUNDS).count()
     assert store.current("raw", "funds") == second
+
+
+def test_landing_job_reads_a_csv_extract(spark, scratch):
+    from navline import jobs
+
+    # Investor rows made up for the test, delivered as CSV instead of Parquet.
+    _write(os.path.join(scratch, "investors.csv"), HEADER + "\n"
+           "7,I7,Alpha LP,Pension,Direct,Europe,CH,CHF,Large,2015,Zurich,Yes,Exempt,Active\n"
+           "8,I8,Beta LP,Family Office,Placement,Europe,DE,EUR,Small,2019,Zurich,No,Taxable,Active\n")
+    landed_rows = jobs.land_investors(spark, scratch).orderBy("InvestorID").collect()
+    assert [(r["InvestorID"], r["InvestorName"]) for r in landed_rows] == [(7, "Alpha LP"), (8, "Beta LP")]
