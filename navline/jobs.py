@@ -228,6 +228,11 @@ def investor_capital_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return investors.investor_capital_accounts(raw.investor_cashflows, raw.commitments, raw.nav)
 
 
+def investor_statement(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return investors.investor_statement(raw.investor_cashflows, raw.commitments, raw.nav)
+
+
 def investor_performance(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     return investors.investor_performance(raw.investor_cashflows, raw.commitments, raw.nav)

@@ -297,3 +297,57 @@ def commitment_total_check(funds: DataFrame, commitments: DataFrame) -> DataFram
         (F.col("FundSize") - committed).cast("decimal(38,2)").alias("difference"),
         F.coalesce(F.col("pct_total"), F.lit(0)).cast("decimal(38,10)").alias("pct_total"),
     )
+
+
+def investor_statement(investor_cashflows: DataFrame, commitments: DataFrame, nav: DataFrame) -> DataFrame:
+    """LP capital statement per investor, fund and valuation period (native currency).
+
+    Builds on the capital account at each valuation (commitments in force,
+    cumulative contributions and distributions by DateKey, NAV share from the
+    summed CommitmentPctOfFund) and differences it against the pair's previous
+    valuation (next smaller ValuationDateKey, ties by NAVID; the first period
+    opens at zero).  period_fees counts the paid-in part of FEE and EXPENSE
+    allocations, which is included in period_contributions.  value_change =
+    closing - opening NAV share - contributions + distributions.
+    """
+    holders = distinct_commitments(commitments).select("InvestorID", "FundID").distinct()
+    valuations = current_valuations(nav).select(
+        "FundID", F.col("NAVID").alias("nav_id"), F.col("ValuationDateKey").alias("valuation_date_key"), "NAV"
+    )
+    snaps = holders.join(valuations, "FundID", "inner")
+    allocations = distinct_allocations(investor_cashflows).select(
+        "InvestorID", "FundID", F.col("DateKey").alias("key"),
+        F.lit(None).cast("decimal(18,10)").alias("pct"),
+        paid_in_part("Amount").alias("contributions"),
+        distribution_part("Amount").alias("distributions"),
+        F.expr("CASE WHEN Type IN ('FEE', 'EXPENSE') AND Amount < 0 THEN -Amount END").alias("fees"),
+    )
+    shares = distinct_commitments(commitments).select(
+        "InvestorID", "FundID", F.col("CommitmentDateKey").alias("key"), F.col("CommitmentPctOfFund").alias("pct"),
+        F.lit(None).cast("decimal(19,2)").alias("contributions"), F.lit(None).cast("decimal(19,2)").alias("distributions"),
+        F.lit(None).cast("decimal(19,2)").alias("fees"),
+    )
+    rolled = cumulative_asof(
+        snaps, shares.unionByName(allocations), ["InvestorID", "FundID"], "valuation_date_key", "key",
+        {name: F.col(name) for name in ("pct", "contributions", "distributions", "fees")},
+        dtype=None,
+    )
+    closing = rolled.select("*", money_times_share("NAV", "pct").alias("nav_share"))
+    previous = Window.partitionBy("InvestorID", "FundID").orderBy(
+        F.col("valuation_date_key").asc_nulls_first(), F.col("nav_id").asc()
+    )
+    lagged = closing.select(
+        "*", *[F.lag(c).over(previous).alias(f"_prev_{c}") for c in ("nav_share", "contributions", "distributions", "fees")]
+    )
+    return lagged.selectExpr(
+        "InvestorID AS investor_id", "FundID AS fund_id", "nav_id", "valuation_date_key",
+        "CAST(coalesce(_prev_nav_share, 0) AS decimal(38,2)) AS opening_nav_share",
+        "CAST(contributions - coalesce(_prev_contributions, 0) AS decimal(38,2)) AS period_contributions",
+        "CAST(fees - coalesce(_prev_fees, 0) AS decimal(38,2)) AS period_fees",
+        "CAST(distributions - coalesce(_prev_distributions, 0) AS decimal(38,2)) AS period_distributions",
+        "nav_share AS closing_nav_share",
+    ).selectExpr(
+        "*",
+        "CAST(closing_nav_share - opening_nav_share - period_contributions + period_distributions AS decimal(38,2))"
+        " AS value_change",
+    )
