@@ -1,0 +1 @@
+"""Incremental processing: delivery upserts, streaming quarter totals, incremental mart refresh."""
