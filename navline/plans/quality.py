@@ -57,9 +57,14 @@ def _dup_grain(table: str, df: DataFrame, grain: list[str], key: str) -> DataFra
 
 
 def _orphans(table: str, check: str, df: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
+    """Rows whose non-null ``fk`` has no parent.  Rows are first counted per key (a partial
+    aggregate), so the join sees one row per key and a hot key cannot skew it."""
+    per_key = df.groupBy(F.col(fk).alias("_fk")).agg(F.expr("count(1) AS _n"))
     keys = parent.selectExpr(f"{pk} AS _pk").where("_pk IS NOT NULL").distinct().selectExpr("_pk", "true AS _hit")
-    joined = df.selectExpr(f"{fk} AS _fk").join(keys, F.col("_fk") == F.col("_pk"), "left")
-    return _labelled(joined, table, check, "count(1)", "count_if(_fk IS NOT NULL AND _hit IS NULL)")
+    joined = per_key.join(keys, F.col("_fk") == F.col("_pk"), "left")
+    return _labelled(
+        joined, table, check, "coalesce(sum(_n), 0)", "coalesce(sum(CASE WHEN _fk IS NOT NULL AND _hit IS NULL THEN _n END), 0)"
+    )
 
 
 def key_integrity(tables: dict[str, DataFrame]) -> DataFrame:
