@@ -142,9 +142,13 @@ def irr_inputs(
 
     The output is the set of (valuation, earlier flow) pairs, so it is built by
     ``bounded_pairs``, which splits a fund with very many flows over several tasks.
+    Fund names are joined onto the valuations before pairing, so the pairs
+    themselves are never shuffled by fund.
     """
-    snaps = stg_nav(current_valuations(nav)).select(
-        "nav_id", "fund_id", "valuation_date", "quarter_sequence", "nav_amount_chf"
+    snaps = (
+        stg_nav(current_valuations(nav))
+        .select("nav_id", "fund_id", "valuation_date", "quarter_sequence", "nav_amount_chf")
+        .join(_fund_names(funds), "fund_id", "left")
     )
     flows = stg_cashflows(current_cashflows(cashflows)).select(
         "fund_id", "cashflow_id", F.col("cashflow_date").alias("irr_event_date"),
@@ -155,13 +159,13 @@ def irr_inputs(
         spread_by=["cashflow_id"], rows_per_task=rows_per_task,
     )
     actual = pairs.select(
-        "nav_id", "fund_id", "valuation_date", "quarter_sequence", "irr_event_date", "irr_cashflow_amount_chf",
-        F.lit(ACTUAL_CASHFLOW).alias("irr_row_type"),
+        "nav_id", "fund_id", "fund_name", "vintage_year", "valuation_date", "quarter_sequence", "irr_event_date",
+        "irr_cashflow_amount_chf", F.lit(ACTUAL_CASHFLOW).alias("irr_row_type"),
     )
     terminal = snaps.select(
-        "nav_id", "fund_id", "valuation_date", "quarter_sequence",
+        "nav_id", "fund_id", "fund_name", "vintage_year", "valuation_date", "quarter_sequence",
         F.col("valuation_date").alias("irr_event_date"),
         F.col("nav_amount_chf").alias("irr_cashflow_amount_chf"),
         F.lit(TERMINAL_NAV).alias("irr_row_type"),
     )
-    return actual.unionByName(terminal).join(_fund_names(funds), "fund_id", "left").select(*IRR_INPUT_COLUMNS)
+    return actual.unionByName(terminal).select(*IRR_INPUT_COLUMNS)
