@@ -85,3 +85,15 @@ def test_pairs_split_by_any_threshold_equal_the_plain_join(spark, keys, bounds,
     for r in salted.collect():
         got[(r["k"], r["bound"], r["id"])] += 1
     assert got == expected
+
+
+@SETTINGS
+@given(keys=st.lists(st.one_of(st.none(), st.integers(0, 3)), min_size=1, max_size=60), per_task=st.integers(1, 8))
+def test_salted_lookup_equals_the_plain_left_join(spark, keys, per_task):
+    from navline.operators.rangejoin import salted_lookup
+
+    facts = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k int, id int")
+    dim = spark.createDataFrame([(k, f"name{k}") for k in (0, 1, 2)], "k int, name string")
+    got = sorted((r["id"], r["k"], r["name"]) for r in salted_lookup(facts, dim, "k", ["id"], rows_per_task=per_task).collect())
+    expected = sorted((i, k, f"name{k}" if k in (0, 1, 2) else None) for i, k in enumerate(keys))
+    assert got == expected
