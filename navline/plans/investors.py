@@ -24,7 +24,7 @@ from navline.operators.current import (
     distinct_commitments,
     distinct_funds,
 )
-from navline.operators.rangejoin import DEFAULT_ROWS_PER_TASK, bounded_pairs
+from navline.operators.rangejoin import DEFAULT_ROWS_PER_TASK, bounded_pairs, salted_lookup
 from navline.operators.xirr import xirr
 
 REPORTING_DATE_KEY = 20251231
@@ -74,7 +74,7 @@ def commitment_investor_ranks(commitments: DataFrame, investors: DataFrame) -> D
         safe_ratio("CommitmentAmount", "_fund_total").alias("share_of_fund"),
         F.rank().over(by_size).alias("investor_rank"),
     )
-    return ranked.join(names, "InvestorID", "left").select(
+    return salted_lookup(ranked, names, "InvestorID", ["CommitmentID"]).select(
         F.col("CommitmentID").alias("commitment_id"),
         F.col("FundID").alias("fund_id"),
         F.col("InvestorID").alias("investor_id"),
