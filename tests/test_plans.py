@@ -38,3 +38,10 @@ def test_fund_filter_reaches_the_fund_scan(spark):
 def test_xirr_stays_in_the_jvm(spark):
     plan = _plan(jobs.xirr_by_snapshot(spark, support.data_dir("sf0.001")))
     assert "Python" not in plan
+
+
+def test_pair_joins_run_on_key_and_bucket(spark):
+    plan = _plan(jobs.irr_inputs(spark, support.data_dir("sf0.001")))
+    range_joins = [line for line in plan.splitlines() if "Join" in line and "<=" in line]
+    assert range_joins and all("_pair_bucket" in line for line in range_joins)
+    assert "BroadcastExchange" in plan
