@@ -2,7 +2,8 @@
 
 The stored mart carries a watermark: the greatest LoadedAt of the cashflow and
 valuation deliveries it reflects.  A run finds the funds touched by deliveries
-loaded after the watermark (up to an optional cutoff), recomputes the mart for
+loaded after the watermark (up to an optional cutoff), including every fund an
+earlier version of a re-delivered id belonged to, recomputes the mart for
 those funds only, from their full current history, keeps every other fund's
 stored rows as they are, and commits rows and the new watermark together as
 one version.  A run that stops midway leaves the previous version and
@@ -62,9 +63,9 @@ def refresh_mart(
             df = df.where(F.col("LoadedAt") <= F.lit(up_to))
         return df
 
-    new_flows = window(raw.cashflows).select("FundID", "LoadedAt")
-    new_vals = window(raw.nav).select("FundID", "LoadedAt")
-    arrivals = new_flows.unionByName(new_vals)
+    new_flows = window(raw.cashflows).select("CashflowID", "FundID", "LoadedAt")
+    new_vals = window(raw.nav).select("NAVID", "FundID", "LoadedAt")
+    arrivals = new_flows.select("FundID", "LoadedAt").unionByName(new_vals.select("FundID", "LoadedAt"))
     summary = arrivals.agg(F.max("LoadedAt").alias("loaded_through"), F.count(F.lit(1)).alias("n")).first()
     if summary["n"] == 0 and stored is not None:
         return stored
@@ -75,7 +76,16 @@ def refresh_mart(
     inputs = SimpleNamespace(
         nav=visible(raw.nav), cashflows=visible(raw.cashflows), funds=raw.funds, date_dim=raw.date_dim
     )
-    touched = arrivals.where(F.col("FundID").isNotNull()).select("FundID").distinct()
+    # A re-delivered id may have moved between funds, so every fund any version of it
+    # belongs to is recomputed, not only the fund of the new delivery.
+    earlier_flows = inputs.cashflows.join(new_flows.select("CashflowID").distinct(), "CashflowID", "left_semi")
+    earlier_vals = inputs.nav.join(new_vals.select("NAVID").distinct(), "NAVID", "left_semi")
+    touched = (
+        earlier_flows.select("FundID")
+        .unionByName(earlier_vals.select("FundID"))
+        .where(F.col("FundID").isNotNull())
+        .distinct()
+    )
     recomputed = _full_mart(inputs, touched)
     if stored is None:
         rows = recomputed

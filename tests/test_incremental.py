@@ -1,6 +1,7 @@
 """Stored tables, delivery upserts, streaming totals and incremental mart refresh."""
 
 import os
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import support
@@ -99,3 +100,29 @@ def test_publish_star_and_build_warehouse(spark, scratch):
 
 def test_landed_schema_is_declared(spark):
     assert [f.name for f in CASHFLOWS.schema] == CASHFLOWS.column_names
+
+
+def test_incremental_refresh_follows_a_flow_moved_between_funds(spark, scratch):
+    import datetime as dt
+
+    import fixtures as fx
+
+    folder = fx.write_folder(spark, os.path.join(scratch, "moved"), {
+        "funds": [fx.fund(1), fx.fund(2)],
+        "cashflows": [
+            fx.cashflow(1, 20200115, "-100", "-100", cashflow_id=5, loaded=dt.datetime(2020, 2, 1)),
+            # Made-up correction for the test: the same cashflow re-delivered under another fund.
+            fx.cashflow(2, 20200115, "-100", "-100", cashflow_id=5, loaded=dt.datetime(2020, 6, 1)),
+        ],
+        "nav": [
+            fx.valuation(1, 1, 20200331, "50", "50", loaded=dt.datetime(2020, 4, 1)),
+            fx.valuation(2, 2, 20200331, "50", "50", loaded=dt.datetime(2020, 4, 1)),
+        ],
+        "date_dim": fx.calendar_rows(dt.date(2020, 1, 1), dt.date(2020, 12, 31)),
+    })
+    raw = RawTables(spark, folder)
+    store = _store(spark, scratch)
+    first = {r["nav_id"]: r["cumulative_paid_in"] for r in refresh_mart(spark, store, raw, up_to=dt.datetime(2020, 5, 1)).collect()}
+    assert first == {1: Decimal("100.00"), 2: Decimal("0.00")}
+    final = {r["nav_id"]: r["cumulative_paid_in"] for r in refresh_mart(spark, store, raw).collect()}
+    assert final == {1: Decimal("0.00"), 2: Decimal("100.00")}
