@@ -105,6 +105,13 @@ class TableStore:
         self.commit(version)
         return version
 
+    def ensure(self, namespace: str, table: str, schema: T.StructType) -> str:
+        """Create ``namespace.table`` empty with ``schema`` if it has no committed version; leave it otherwise."""
+        current = self.current(namespace, table)
+        if current is not None:
+            return current
+        return self.publish(namespace, table, self.spark.createDataFrame([], schema))
+
     def publish_parts(self, namespace: str, table: str, parts: Mapping[str, DataFrame], label: str | None = None) -> str:
         """Write several named parts into one version that commits only when all are written."""
         version = self.new_version(namespace, table, label)

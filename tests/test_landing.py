@@ -68,3 +68,12 @@ def test_landing_job_reads_a_csv_extract(spark, scratch):
            "8,I8,Beta LP,Family Office,Placement,Europe,DE,EUR,Small,2019,Zurich,No,Taxable,Active\n")
     landed_rows = jobs.land_investors(spark, scratch).orderBy("InvestorID").collect()
     assert [(r["InvestorID"], r["InvestorName"]) for r in landed_rows] == [(7, "Alpha LP"), (8, "Beta LP")]
+
+
+def test_ensure_creates_once_and_leaves_an_existing_table(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    created = store.ensure("raw", "funds", FUNDS.schema)
+    assert store.read_part(created).count() == 0
+    assert store.ensure("raw", "funds", FUNDS.schema) == created
+    landed_version = land(store, spark, os.path.join(support.data_dir("odd"), "funds.parquet"), FUNDS)
+    assert store.ensure("raw", "funds", FUNDS.schema) == landed_version
