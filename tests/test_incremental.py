@@ -126,3 +126,17 @@ def test_incremental_refresh_follows_a_flow_moved_between_funds(spark, scratch):
     assert first == {1: Decimal("100.00"), 2: Decimal("0.00")}
     final = {r["nav_id"]: r["cumulative_paid_in"] for r in refresh_mart(spark, store, raw).collect()}
     assert final == {1: Decimal("0.00"), 2: Decimal("100.00")}
+
+
+def test_stream_restarts_cleanly_when_its_checkpoint_is_gone(spark, scratch):
+    path = support.data_dir("odd")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    pq.write_table(pq.read_table(os.path.join(path, "cashflows.parquet")), os.path.join(landing, "cashflows-0001.parquet"))
+    store = _store(spark, scratch)
+    source = os.path.join(landing, "cashflows*.parquet")
+    first = run_fund_quarter_flows(spark, source, store, os.path.join(scratch, "checkpoints-a"))
+    expected = support.rows_of_spark(first)
+    # A different checkpoint folder stands for a lost checkpoint: the totals must not be folded twice.
+    second = run_fund_quarter_flows(spark, source, store, os.path.join(scratch, "checkpoints-b"))
+    assert support.rows_of_spark(second) == expected
