@@ -57,7 +57,7 @@ def _read_status(store: TableStore, version: str, contract: TableContract, statu
     schema = contract.schema
     if with_checks:
         schema = schema.add(FAILED_CHECKS, T.ArrayType(T.StringType()))
-    if store._exists(path):
+    if store.exists(path):
         return store.spark.read.schema(schema).parquet(path)
     return store.spark.createDataFrame([], schema)
 

@@ -60,7 +60,7 @@ class TableStore:
     def _fs(self, path: str):
         return self._Path(path).getFileSystem(self._conf)
 
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
         return self._fs(path).exists(self._Path(path))
 
     def versions(self, namespace: str, table: str) -> list[str]:
