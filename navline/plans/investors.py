@@ -148,6 +148,7 @@ def _commitment_flows(commitments: DataFrame) -> DataFrame:
         F.col("CommitmentAmount").alias("committed"), F.col("CommitmentPctOfFund").alias("pct"),
         F.lit(None).cast("decimal(19,2)").alias("contributions"),
         F.lit(None).cast("decimal(19,2)").alias("distributions"),
+        F.lit(None).cast("decimal(19,2)").alias("fees"),
     )
 
 
@@ -158,27 +159,37 @@ def _allocation_flows(investor_cashflows: DataFrame, amount: str) -> DataFrame:
         F.lit(None).cast("decimal(18,10)").alias("pct"),
         paid_in_part(amount).alias("contributions"),
         distribution_part(amount).alias("distributions"),
+        F.expr(f"CASE WHEN Type IN ('FEE', 'EXPENSE') AND {amount} < 0 THEN -{amount} END").alias("fees"),
     )
 
 
-def investor_capital_accounts(investor_cashflows: DataFrame, commitments: DataFrame, nav: DataFrame) -> DataFrame:
-    """Commitment, contributions, distributions, unfunded and NAV share per LP, fund and valuation (native)."""
+CAPITAL_MEASURES = ("committed", "pct", "contributions", "distributions", "fees")
+
+
+def capital_rollup(investor_cashflows: DataFrame, commitments: DataFrame, nav: DataFrame) -> DataFrame:
+    """Per LP, fund and current valuation: cumulative commitments, commitment share, contributions,
+    distributions and fees dated on or before the valuation key (native currency).
+
+    One cumulative as-of rollup keyed by (investor, fund): commitments and
+    allocations are netted per key day before the running window, so a pair's
+    partition is bounded by its active days.
+    """
     holders = distinct_commitments(commitments).select("InvestorID", "FundID").distinct()
     valuations = current_valuations(nav).select(
         "FundID", F.col("NAVID").alias("nav_id"), F.col("ValuationDateKey").alias("valuation_date_key"), "NAV"
     )
     snaps = holders.join(valuations, "FundID", "inner")
     flows = _commitment_flows(commitments).unionByName(_allocation_flows(investor_cashflows, "Amount"))
-    rolled = cumulative_asof(
+    return cumulative_asof(
         snaps, flows, ["InvestorID", "FundID"], "valuation_date_key", "key",
-        {
-            "committed": F.col("committed"),
-            "pct": F.col("pct"),
-            "contributions": F.col("contributions"),
-            "distributions": F.col("distributions"),
-        },
+        {name: F.col(name) for name in CAPITAL_MEASURES},
         dtype=None,
     )
+
+
+def investor_capital_accounts(investor_cashflows: DataFrame, commitments: DataFrame, nav: DataFrame) -> DataFrame:
+    """Commitment, contributions, distributions, unfunded and NAV share per LP, fund and valuation (native)."""
+    rolled = capital_rollup(investor_cashflows, commitments, nav)
     return rolled.select(
         F.col("InvestorID").alias("investor_id"),
         F.col("FundID").alias("fund_id"),
@@ -310,28 +321,7 @@ def investor_statement(investor_cashflows: DataFrame, commitments: DataFrame, na
     allocations, which is included in period_contributions.  value_change =
     closing - opening NAV share - contributions + distributions.
     """
-    holders = distinct_commitments(commitments).select("InvestorID", "FundID").distinct()
-    valuations = current_valuations(nav).select(
-        "FundID", F.col("NAVID").alias("nav_id"), F.col("ValuationDateKey").alias("valuation_date_key"), "NAV"
-    )
-    snaps = holders.join(valuations, "FundID", "inner")
-    allocations = distinct_allocations(investor_cashflows).select(
-        "InvestorID", "FundID", F.col("DateKey").alias("key"),
-        F.lit(None).cast("decimal(18,10)").alias("pct"),
-        paid_in_part("Amount").alias("contributions"),
-        distribution_part("Amount").alias("distributions"),
-        F.expr("CASE WHEN Type IN ('FEE', 'EXPENSE') AND Amount < 0 THEN -Amount END").alias("fees"),
-    )
-    shares = distinct_commitments(commitments).select(
-        "InvestorID", "FundID", F.col("CommitmentDateKey").alias("key"), F.col("CommitmentPctOfFund").alias("pct"),
-        F.lit(None).cast("decimal(19,2)").alias("contributions"), F.lit(None).cast("decimal(19,2)").alias("distributions"),
-        F.lit(None).cast("decimal(19,2)").alias("fees"),
-    )
-    rolled = cumulative_asof(
-        snaps, shares.unionByName(allocations), ["InvestorID", "FundID"], "valuation_date_key", "key",
-        {name: F.col(name) for name in ("pct", "contributions", "distributions", "fees")},
-        dtype=None,
-    )
+    rolled = capital_rollup(investor_cashflows, commitments, nav)
     closing = rolled.select("*", money_times_share("NAV", "pct").alias("nav_share"))
     previous = Window.partitionBy("InvestorID", "FundID").orderBy(
         F.col("valuation_date_key").asc_nulls_first(), F.col("nav_id").asc()
