@@ -93,15 +93,24 @@ def fund_investor_concentration(commitments: DataFrame) -> DataFrame:
         .groupBy("FundID", "InvestorID")
         .agg(F.sum("CommitmentAmount").alias("inv_total"))
     )
+    # The top three per fund go through a filtered row_number, which Spark
+    # limits per map task before the shuffle, so a fund with very many
+    # investors never sends all of its rows to one window task.  The other
+    # figures are plain aggregates that combine map-side.
     largest = Window.partitionBy("FundID").orderBy(F.col("inv_total").desc())
-    ranked = per_investor.withColumn("_pos", F.row_number().over(largest))
-    agg = ranked.groupBy(F.col("FundID").alias("fund_id")).agg(
-        F.countDistinct("InvestorID").alias("investor_count"),
+    top3 = (
+        per_investor.withColumn("_pos", F.row_number().over(largest))
+        .where(F.col("_pos") <= 3)
+        .groupBy("FundID")
+        .agg(F.sum("inv_total").alias("_top3"))
+    )
+    totals = per_investor.groupBy("FundID").agg(
+        F.count("InvestorID").alias("investor_count"),
         sum_or_zero("inv_total").alias("total_committed"),
         F.max("inv_total").alias("_top1"),
-        F.sum(F.when(F.col("_pos") <= 3, F.col("inv_total"))).alias("_top3"),
         F.sum(F.col("inv_total") * F.col("inv_total")).alias("_squares"),
     )
+    agg = totals.join(top3, "FundID", "left").withColumnRenamed("FundID", "fund_id")
     total = "total_committed"
     return agg.select(
         "fund_id", "investor_count", "total_committed",

@@ -1,4 +1,4 @@
-"""Physical-plan properties: no Python in the hot path, pruned scans, no pair joins in the mart."""
+"""Physical-plan properties: no Python in the hot path, pruned scans, no pair joins in the mart, group limits before shuffles."""
 
 import support
 
@@ -45,3 +45,10 @@ def test_pair_joins_run_on_key_and_bucket(spark):
     range_joins = [line for line in plan.splitlines() if "Join" in line and "<=" in line]
     assert range_joins and all("_pair_bucket" in line for line in range_joins)
     assert "BroadcastExchange" in plan
+
+
+def test_top_investors_are_limited_before_the_shuffle(spark):
+    """The top-three share ranks investors with a filtered row_number, which Spark cuts to three
+    rows per fund in each map task, so a fund with many investors never lands whole in one task."""
+    plan = _plan(jobs.fund_investor_concentration(spark, support.data_dir("sf0.001")))
+    assert "WindowGroupLimit" in plan
