@@ -13,6 +13,7 @@ from navline.plans import oracle_sql, oracle_sql_names
 HEADLINE = [
     "mart_fund_quarterly_performance", "int_fund_performance_snapshots", "irr_inputs", "j_curve",
     "allocate_to_investors", "investor_capital_accounts", "latest_scorecard", "cashflows_by_date_role",
+    "commitment_investor_ranks", "fund_investor_concentration",
 ]
 
 

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from decimal import Decimal
 
+import fixtures
 import support
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -97,3 +98,42 @@ def test_salted_lookup_equals_the_plain_left_join(spark, keys, per_task):
     got = sorted((r["id"], r["k"], r["name"]) for r in salted_lookup(facts, dim, "k", ["id"], rows_per_task=per_task).collect())
     expected = sorted((i, k, f"name{k}" if k in (0, 1, 2) else None) for i, k in enumerate(keys))
     assert got == expected
+
+
+commitments_strategy = st.lists(
+    st.tuples(st.one_of(st.none(), st.integers(1, 2)), st.one_of(st.none(), st.integers(0, 6))),
+    max_size=40,
+)
+
+
+@SETTINGS
+@given(rows=commitments_strategy)
+def test_sliced_commitment_rank_equals_brute_force(spark, rows):
+    """Ranks from range slices equal 1 + the number of larger amounts in the same fund, with
+    ties sharing a rank and NULL amounts after all others; small amounts force many ties."""
+    from navline.plans.investors import commitment_investor_ranks
+
+    comms = [
+        fixtures.commitment(i, f, i, 20200101, "0", CommitmentAmount=None if a is None else Decimal(a))
+        for i, (f, a) in enumerate(rows)
+    ]
+    investors = [dict(InvestorID=i, InvestorCode=f"I{i}", InvestorName=f"Investor {i}") for i in range(len(rows))]
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {
+            r["commitment_id"]: r["investor_rank"]
+            for r in commitment_investor_ranks(
+                fixtures.frame(spark, "commitments", comms), fixtures.frame(spark, "investors", investors)
+            ).collect()
+        }
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    expected = {}
+    for i, (f, a) in enumerate(rows):
+        same_fund = [b for g, b in rows if g == f]
+        if a is None:
+            expected[i] = 1 + sum(b is not None for b in same_fund)
+        else:
+            expected[i] = 1 + sum(b is not None and b > a for b in same_fund)
+    assert got == expected
