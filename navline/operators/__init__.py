@@ -1,2 +1,2 @@
 """Relational building blocks: current versions, as-of rollups, skew-split range joins,
-pro-rata allocation and XIRR."""
+sliced group ranks, pro-rata allocation and XIRR."""

@@ -25,6 +25,7 @@ from navline.operators.current import (
     distinct_funds,
 )
 from navline.operators.rangejoin import DEFAULT_ROWS_PER_TASK, bounded_pairs, salted_lookup
+from navline.operators.rank import sliced_rank
 from navline.operators.xirr import xirr
 
 REPORTING_DATE_KEY = 20251231
@@ -64,37 +65,15 @@ def allocate_to_investors(
 
 def commitment_investor_ranks(commitments: DataFrame, investors: DataFrame) -> DataFrame:
     comms = distinct_commitments(commitments)
-    # Range partitioning on (fund, amount descending) spreads a large fund over
-    # several slices and keeps equal amounts in one slice.  Each slice ranks
-    # its own rows; a per-(fund, slice) table, at most one row per fund and
-    # slice, adds the count of the fund's rows in earlier slices and the fund
-    # total, so no fund is ever sorted in a single task.
-    sliced = comms.repartitionByRange("FundID", F.col("CommitmentAmount").desc_nulls_last()).withColumn(
-        "_slice", F.spark_partition_id()
-    )
-    fund = Window.partitionBy("FundID")
-    earlier = fund.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy("FundID", "_slice")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("CommitmentAmount").alias("_sum"))
-        .select(
-            F.col("FundID").alias("_fund"), F.col("_slice").alias("_of_slice"),
-            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-            F.sum("_sum").over(fund).alias("_fund_total"),
-        )
-    )
-    local = Window.partitionBy("_slice", "FundID").orderBy(F.col("CommitmentAmount").desc_nulls_last())
+    # Ranked in range slices, so a fund with very many commitments is not
+    # sorted in one task.
     names = distinct_by_key(investors, "InvestorID").select(
         F.col("InvestorID"), F.col("InvestorName").alias("investor_name")
     )
-    ranked = (
-        sliced.withColumn("_local_rank", F.rank().over(local))
-        .join(offsets, F.col("FundID").eqNullSafe(F.col("_fund")) & (F.col("_slice") == F.col("_of_slice")))
-        .select(
-            "CommitmentID", "FundID", "InvestorID", "CommitmentAmount", "CommitmentAmountCHF",
-            safe_ratio("CommitmentAmount", "_fund_total").alias("share_of_fund"),
-            (F.col("_before") + F.col("_local_rank")).alias("investor_rank"),
-        )
+    ranked = sliced_rank(comms, ["FundID"], "CommitmentAmount", "investor_rank", sum_col="_fund_total").select(
+        "CommitmentID", "FundID", "InvestorID", "CommitmentAmount", "CommitmentAmountCHF",
+        safe_ratio("CommitmentAmount", "_fund_total").alias("share_of_fund"),
+        "investor_rank",
     )
     return salted_lookup(ranked, names, "InvestorID", ["CommitmentID"]).select(
         F.col("CommitmentID").alias("commitment_id"),

@@ -17,6 +17,7 @@ from navline.functions.text import currency_code
 from navline.operators.asof import cumulative_asof
 from navline.operators.current import current_cashflows, current_valuations, distinct_commitments
 from navline.operators.rangejoin import DEFAULT_ROWS_PER_TASK, bounded_pairs
+from navline.operators.rank import sliced_rank
 from navline.operators.xirr import xirr
 
 REPORTING_DATE_KEY = 20251231
@@ -173,13 +174,12 @@ def vintage_cohort_curves(mart: DataFrame) -> DataFrame:
 
 def tvpi_peer_quartiles(mart: DataFrame, as_of: int = REPORTING_DATE_KEY) -> DataFrame:
     """Rank and quartile of each fund's TVPI among funds of its vintage and strategy."""
-    peers = Window.partitionBy("vintage_year", "strategy")
-    ranked = peers.orderBy(F.col("tvpi").desc())
-    rows = mart.where((F.col("valuation_date_key") == F.lit(as_of)) & F.col("tvpi").isNotNull())
-    out = rows.select(
-        "nav_id", "fund_id", "vintage_year", "strategy", "tvpi",
-        F.rank().over(ranked).alias("peer_rank"),
-        F.count(F.lit(1)).over(peers).alias("peer_count"),
+    rows = mart.where((F.col("valuation_date_key") == F.lit(as_of)) & F.col("tvpi").isNotNull()).select(
+        "nav_id", "fund_id", "vintage_year", "strategy", "tvpi"
+    )
+    out = sliced_rank(rows, ["vintage_year", "strategy"], "tvpi", "peer_rank", count_col="peer_count").select(
+        "nav_id", "fund_id", "vintage_year", "strategy", "tvpi", F.col("peer_rank").cast("int").alias("peer_rank"),
+        "peer_count",
     )
     return out.withColumn("quartile", F.ceil(F.lit(4) * F.col("peer_rank") / F.col("peer_count")).cast("int"))
 
