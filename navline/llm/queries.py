@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from navline.llm import quality, simhash
+from navline.llm import (
+    decontaminate, languages, licences, mixing, quality, repeats, shards, simhash, tokens, toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +23,56 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Base counts and the quality verdict of every document."""
     columns = ("doc_id", *quality.BASE, "base_failed", "kept", "class_distance", "word_distance")
     return quality.assess(_table(spark, folder, "documents")).select(*columns)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with the item and the edits between them."""
+    return decontaminate.benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards of near-equal bytes."""
+    placed = shards.shard_documents(_table(spark, folder, "documents"), shards=24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 1, 2, 3 in turn."""
+    mix = mixing.mix_sources(_table(spark, folder, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and word pieces of every document by a public byte-level vocabulary."""
+    return tokens.count_tokens(_table(spark, folder, "documents"), tokens.default_vocabulary())
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice found in the documents."""
+    return licences.find_licences(_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is of low quality and that it is toxic, and the verdict on the latter."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), F.col("toxic").alias("toxicity"))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels, ["low_quality", "toxicity"]))
+    return scored.withColumn("toxic", F.col("toxicity") >= 0.5)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by models of those whose id does not fall to the held-out fifth."""
+    docs = _table(spark, folder, "documents").withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    )
+    models = languages.fit_languages(docs.where(~F.col("held_out") & F.col("doc_id").isNotNull()))
+    scored = languages.score_languages(docs, models, keep=("held_out",))
+    return scored.select("doc_id", "held_out", "lang_pred", "score", "entropy", "rejected")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of forty words or more that an earlier one already has."""
+    return repeats.remove_repeats(_table(spark, folder, "documents"))
