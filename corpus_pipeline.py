@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navline.llm import quality, simhash
+from navline.llm import decontaminate, mixing, quality, shards, simhash
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -19,9 +19,27 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return simhash.keep_one_per_group(docs, shingle=3, distance=3)
 
 
+def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without any passage of the benchmark in ``folder``."""
+    return decontaminate.remove_leaking(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents as often as the mix of sources takes them."""
+    return mixing.mixed_documents(docs)
+
+
+def sharding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The corpus with each row's shard, one of 24 of near-equal bytes, and its slot there."""
+    return shards.shard_documents(docs, shards=24)
+
+
 STAGES = [
     ("quality rules", quality_rules),
     ("near duplicates", near_duplicates),
+    ("benchmark decontamination", benchmark_decontamination),
+    ("source mixing", source_mixing),
+    ("sharding", sharding),
 ]
 
 
