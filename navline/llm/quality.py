@@ -165,5 +165,8 @@ def keep_good(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that ``assess`` keeps, with the columns of ``docs``."""
     whole = docs.select(F.struct("*").alias("_whole"), F.col(options.get("text", "text")).alias("text"),
                         F.col(options.get("lang", "lang")).alias("lang"))
-    kept = assess(whole, **{**options, "text": "text", "lang": "lang"}).where("kept")
-    return kept.select("_whole.*")
+    assessed = assess(whole, **{**options, "text": "text", "lang": "lang"})
+    # An empty array drops the row like a filter would, but a filter would be pushed below the steps that
+    # ``kept`` is made of, with each of them written out, and computed, wherever another one uses it.
+    once = F.explode(F.when(F.col("kept"), F.array(F.lit(1))).otherwise(F.array().cast("array<int>")))
+    return assessed.select("_whole", once).select("_whole.*")
