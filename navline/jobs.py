@@ -25,7 +25,7 @@ def _raw(spark: SparkSession, folder: str) -> RawTables:
 
 def _store(spark: SparkSession, folder: str) -> TableStore:
     """Stored tables of jobs fed from ``folder``, under the session's warehouse directory."""
-    return TableStore(spark, session_root(spark, source_scope(folder)))
+    return TableStore(spark, session_root(spark, source_scope(spark, folder)))
 
 
 # Staging -----------------------------------------------------------------
@@ -45,27 +45,27 @@ def stg_nav(spark: SparkSession, folder: str) -> DataFrame:
 # Star schema -------------------------------------------------------------
 
 def dim_fund(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_fund(_raw(spark, folder).funds)
+    return warehouse.store_star_table(_store(spark, folder), _raw(spark, folder), "dim_fund")
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_date(_raw(spark, folder).date_dim)
+    return warehouse.store_star_table(_store(spark, folder), _raw(spark, folder), "dim_date")
 
 
 def dim_investor(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_investor(_raw(spark, folder).investors)
+    return warehouse.store_star_table(_store(spark, folder), _raw(spark, folder), "dim_investor")
 
 
 def fact_cashflows(spark: SparkSession, folder: str) -> DataFrame:
-    return star.fact_cashflows(_raw(spark, folder).cashflows)
+    return warehouse.store_star_table(_store(spark, folder), _raw(spark, folder), "fact_cashflows")
 
 
 def fact_nav(spark: SparkSession, folder: str) -> DataFrame:
-    return star.fact_nav(_raw(spark, folder).nav)
+    return warehouse.store_star_table(_store(spark, folder), _raw(spark, folder), "fact_nav")
 
 
 def fact_commitments(spark: SparkSession, folder: str) -> DataFrame:
-    return star.fact_commitments(_raw(spark, folder).commitments)
+    return warehouse.store_star_table(_store(spark, folder), _raw(spark, folder), "fact_commitments")
 
 
 # Intermediate ------------------------------------------------------------

@@ -86,33 +86,3 @@ def bounded_pairs(
     few_cols = [F.col(f"_few.{c}") for c in few.columns]
     many_cols = [F.col(f"_many.{c}") for c in many.columns if c not in keys]
     return joined.select(*few_cols, *many_cols)
-
-
-def salted_lookup(
-    facts: DataFrame,
-    dim: DataFrame,
-    by: str | Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "left",
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-) -> DataFrame:
-    """Join ``dim`` (at most one row per key) onto ``facts`` without one task per hot key.
-
-    Fact rows of a hot key pick one of its buckets by a hash of ``spread_by``;
-    the key's dimension row is repeated once per bucket, so the equi-join on
-    (key, bucket) returns exactly the plain join.  ``how`` is ``left`` or
-    ``inner``.  The hot-key table is broadcast under the same bound as in
-    ``bounded_pairs``.
-    """
-    keys = [by] if isinstance(by, str) else list(by)
-    hot = F.broadcast(hot_keys(facts, keys, rows_per_task))
-    facts_b = facts.join(hot, keys, "left").withColumn(
-        _BUCKET,
-        F.when(F.col(_BUCKETS).isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.col(_BUCKETS)))
-        .cast("int"),
-    ).drop(_BUCKETS)
-    dim_b = dim.join(hot, keys, "left").withColumn(
-        _BUCKET, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_BUCKETS), F.lit(1)) - 1))
-    ).drop(_BUCKETS)
-    return facts_b.join(dim_b, [*keys, _BUCKET], how).drop(_BUCKET)

@@ -2,11 +2,11 @@
 
 A window ``rank() OVER (PARTITION BY keys ORDER BY value DESC)`` sends every
 row of a group to one task, so a group holding a third of all rows is sorted
-by a single core.  ``sliced_rank`` range-partitions on (keys, value
-descending) instead.  The range partitioner spreads a large group over several
-slices and keeps equal (keys, value) in one slice, so ties never straddle a
-slice.  Each slice ranks its own rows, and a (group, slice) table with at most
-groups + slices rows supplies the count of the group's rows in earlier slices.
+by a single core.  ``sliced_rank`` cuts a group's values into equal-width
+slices between their exact minimum and maximum.  The slice is a function of the
+row alone, so it is the same however often and in whatever partitions Spark
+computes it, and equal values share a slice.  Each slice ranks its own rows, and
+a table of row counts per slice supplies how many rows lie in earlier slices.
 The result equals the window rank exactly, with NULL values after all others.
 """
 
@@ -18,7 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_SLICE = "_rank_slice"
+#: Rows a slice holds when values are spread evenly.
+ROWS_PER_SLICE = 100_000
 
 
 def sliced_rank(
@@ -28,36 +29,35 @@ def sliced_rank(
     rank_col: str,
     count_col: str | None = None,
     sum_col: str | None = None,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """``df`` with ``rank_col`` = 1 + the number of rows in the same group (keys compared
     null-safely) with a larger ``value``; optionally the group's row count and sum of ``value``."""
     keys = list(keys)
-    sliced = df.repartitionByRange(*keys, F.col(value).desc_nulls_last()).withColumn(_SLICE, F.spark_partition_id())
-    group = Window.partitionBy(*keys)
-    earlier = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    renamed = {k: f"_rank_key_{i}" for i, k in enumerate(keys)}
-    extras = []
-    if count_col:
-        extras.append(F.sum("_n").over(group).alias(count_col))
-    if sum_col:
-        extras.append(F.sum("_s").over(group).alias(sum_col))
-    offsets = (
-        sliced.groupBy(*keys, _SLICE)
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
-        .select(
-            *[F.col(k).alias(renamed[k]) for k in keys],
-            F.col(_SLICE).alias("_rank_of_slice"),
-            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_rank_before"),
-            *extras,
-        )
-    )
-    local = Window.partitionBy(_SLICE, *keys).orderBy(F.col(value).desc_nulls_last())
-    same = reduce(
-        lambda acc, k: acc & F.col(k).eqNullSafe(F.col(renamed[k])),
-        keys,
-        F.col(_SLICE) == F.col("_rank_of_slice"),
+
+    def renamed(table: DataFrame, prefix: str) -> tuple[DataFrame, F.Column]:
+        out = table.withColumnsRenamed({k: f"{prefix}{i}" for i, k in enumerate(keys)})
+        return out, reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"{prefix}{i}")) for i, k in enumerate(keys)])
+
+    groups, same_group = renamed(
+        df.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_rank_rows"), F.sum(value).alias("_rank_sum"),
+            F.min(value).alias("_rank_low"), F.max(value).alias("_rank_high"),
+        ),
+        "_rank_group_",
     )
-    joined = sliced.withColumn("_rank_local", F.rank().over(local)).join(offsets, same)
-    return joined.withColumn(rank_col, F.col("_rank_before") + F.col("_rank_local")).drop(
-        _SLICE, "_rank_of_slice", "_rank_before", "_rank_local", *renamed.values()
+    slices = F.ceil(F.col("_rank_rows") / rows_per_slice)
+    below_top = (F.col("_rank_high") - F.col(value)).cast("double")
+    width = (F.col("_rank_high") - F.col("_rank_low")).cast("double")
+    place = F.least(slices - 1, F.floor(F.coalesce(F.try_divide(below_top, width), F.lit(0.0)) * slices))
+    sliced = df.join(groups, same_group).withColumn("_rank_slice", F.when(F.col(value).isNull(), slices).otherwise(place))
+    earlier = Window.partitionBy(*keys).orderBy("_rank_slice").rowsBetween(Window.unboundedPreceding, -1)
+    counts = sliced.groupBy(*keys, "_rank_slice").agg(F.count(F.lit(1)).alias("_n"))
+    offsets, same_keys = renamed(
+        counts.select(*keys, F.col("_rank_slice").alias("_rank_of"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_rank_before")),
+        "_rank_key_",
     )
+    local = F.rank().over(Window.partitionBy(*keys, "_rank_slice").orderBy(F.col(value).desc_nulls_last()))
+    ranked = sliced.withColumn("_rank_local", local).join(offsets, same_keys & (F.col("_rank_slice") == F.col("_rank_of")))
+    extra = [F.col(c).alias(name) for c, name in (("_rank_rows", count_col), ("_rank_sum", sum_col)) if name]
+    return ranked.select(*df.columns, *extra, (F.col("_rank_before") + F.col("_rank_local")).alias(rank_col))

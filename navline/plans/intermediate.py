@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from navline.functions.money import distribution_part, paid_in_part
 from navline.operators.asof import cumulative_asof
 from navline.operators.current import current_cashflows, current_valuations, distinct_funds
-from navline.operators.rangejoin import DEFAULT_ROWS_PER_TASK, bounded_pairs, salted_lookup
+from navline.operators.rangejoin import DEFAULT_ROWS_PER_TASK, bounded_pairs
 from navline.plans.staging import stg_cashflows, stg_funds, stg_nav
 
 ACTUAL_CASHFLOW = "ACTUAL_CASHFLOW"
@@ -24,13 +24,10 @@ def _fund_names(funds: DataFrame) -> DataFrame:
     return stg_funds(distinct_funds(funds)).select("fund_id", "fund_name", "vintage_year")
 
 
-def int_fund_cashflows(
-    cashflows: DataFrame, funds: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK
-) -> DataFrame:
-    """Each current cashflow with its fund's name and vintage; a fund with very many
-    cashflows is spread over several join tasks (``salted_lookup``)."""
+def int_fund_cashflows(cashflows: DataFrame, funds: DataFrame) -> DataFrame:
+    """Each current cashflow with its fund's name and vintage."""
     flows = stg_cashflows(current_cashflows(cashflows))
-    named = salted_lookup(flows, _fund_names(funds), "fund_id", ["cashflow_id"], rows_per_task=rows_per_task)
+    named = flows.join(_fund_names(funds), "fund_id", "left")
     return named.select(
         "cashflow_id",
         "fund_id",

@@ -24,7 +24,7 @@ from navline.operators.current import (
     distinct_commitments,
     distinct_funds,
 )
-from navline.operators.rangejoin import DEFAULT_ROWS_PER_TASK, bounded_pairs, salted_lookup
+from navline.operators.rangejoin import DEFAULT_ROWS_PER_TASK, bounded_pairs
 from navline.operators.rank import sliced_rank
 from navline.operators.xirr import xirr
 
@@ -65,8 +65,8 @@ def allocate_to_investors(
 
 def commitment_investor_ranks(commitments: DataFrame, investors: DataFrame) -> DataFrame:
     comms = distinct_commitments(commitments)
-    # Ranked in range slices, so a fund with very many commitments is not
-    # sorted in one task.
+    # Ranked in slices of the amounts, so a fund with very many commitments is
+    # not sorted in one task.
     names = distinct_by_key(investors, "InvestorID").select(
         F.col("InvestorID"), F.col("InvestorName").alias("investor_name")
     )
@@ -75,7 +75,7 @@ def commitment_investor_ranks(commitments: DataFrame, investors: DataFrame) -> D
         safe_ratio("CommitmentAmount", "_fund_total").alias("share_of_fund"),
         "investor_rank",
     )
-    return salted_lookup(ranked, names, "InvestorID", ["CommitmentID"]).select(
+    return ranked.join(names, "InvestorID", "left").select(
         F.col("CommitmentID").alias("commitment_id"),
         F.col("FundID").alias("fund_id"),
         F.col("InvestorID").alias("investor_id"),

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from navline.plans import intermediate, mart, staging, star
-from navline.sources.extracts import extract_format, extract_path
-from navline.sources.landing import LandedTables, land, landed
+from navline.sources.extracts import RawTables, extract_format, extract_path
+from navline.sources.landing import land, landed
 from navline.sources.schemas import CONTRACTS, RAW_TABLES
 from navline.sources.store import TableStore
 
@@ -37,6 +37,16 @@ def _store_table(store: TableStore, name: str, df: DataFrame, namespace: str = S
     return store.read_part(version).count()
 
 
+def store_star_table(store: TableStore, raw, name: str) -> DataFrame:
+    """Store one star table from ``raw`` as a new version and return the stored rows.
+
+    The version only becomes current once it is written, so a failed run keeps the previous one.
+    """
+    version = store.publish(STAR_NAMESPACE, name, star.build_star(raw)[name])
+    store.register(STAR_NAMESPACE, name)
+    return store.read_part(version)
+
+
 def publish_star(spark: SparkSession, store: TableStore, raw) -> DataFrame:
     """Store the six star tables from ``raw`` and return (table_name, row_count) per stored table."""
     tables = star.build_star(raw)
@@ -55,7 +65,9 @@ def build_warehouse(spark: SparkSession, store: TableStore, folder: str, fmt: st
         table_fmt = extract_format(spark, folder, contract.name) if fmt == "auto" else fmt
         version = land(store, spark, extract_path(folder, contract.name, table_fmt), contract, table_fmt)
         built.append((f"land_{contract.name}", "raw", landed(store, version, CONTRACTS[contract.name]).count()))
-    raw = LandedTables(store)
+    # Models read the extracts, as each does by itself: a quarantined correction still replaces the
+    # version before it.
+    raw = RawTables(spark, folder, fmt)
 
     views = {
         "stg_funds": ("staging", staging.stg_funds(raw.funds)),

@@ -15,7 +15,6 @@ tests).  ``session_root`` derives it from the session's warehouse directory.
 from __future__ import annotations
 
 import hashlib
-import os
 import time
 import uuid
 from collections.abc import Mapping
@@ -29,14 +28,23 @@ VERSION_PREFIX = "v="
 
 def session_root(spark: SparkSession, scope: str | None = None) -> str:
     """``<warehouse dir>/navline[/<scope>]``; ``scope`` keeps unrelated sources apart."""
-    base = spark.conf.get("spark.sql.warehouse.dir")
+    base = qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if base.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"spark.sql.warehouse.dir is {base}, a folder of one machine; stored tables need a shared one")
     root = base.rstrip("/") + "/navline"
     return root + "/" + scope if scope else root
 
 
-def source_scope(folder: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the scheme and host of its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(found).toString()
+
+
+def source_scope(spark: SparkSession, folder: str) -> str:
     """A short stable name for a source folder, so state of different sources never mixes."""
-    return "src-" + hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return "src-" + hashlib.sha1(qualified(spark, folder).encode()).hexdigest()[:12]
 
 
 def checkpoint_root(spark: SparkSession, fallback_root: str) -> str:

@@ -1,13 +1,13 @@
 """Incremental refresh of the quarterly performance mart.
 
-The stored mart carries a watermark: the greatest LoadedAt of the cashflow and
-valuation deliveries it reflects.  A run finds the funds touched by deliveries
-loaded after the watermark (up to an optional cutoff), including every fund an
-earlier version of a re-delivered id belonged to, recomputes the mart for
-those funds only, from their full current history, keeps every other fund's
-stored rows as they are, and commits rows and the new watermark together as
-one version.  A run that stops midway leaves the previous version and
-watermark current, so a restart redoes exactly the same work.
+With the mart's rows the store keeps what it was built from: for each feed and
+load day, the number of deliveries and a checksum over them.  A run compares
+these with the raw tables.  Days that differ hold new deliveries, also when
+those carry an old load time, and every fund that any version of their ids
+belonged to is recomputed from all versions of its cashflows and valuations.  Other funds keep their stored
+rows.  Rows and checksums are committed together as one version, so a run that
+stops midway leaves the previous version current and a restart redoes the same
+work.
 
 Fund and calendar reference data carry no load time; a change to them needs a
 full rebuild (``mart_fund_quarterly_performance``).
@@ -16,30 +16,45 @@ full rebuild (``mart_fund_quarterly_performance``).
 from __future__ import annotations
 
 from datetime import datetime
-from types import SimpleNamespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from navline.plans import mart, star
 from navline.sources.store import TableStore
 
 NAMESPACE = "mart"
 TABLE = "mart_fund_quarterly_performance_incremental"
-_WATERMARK = T.StructType([T.StructField("loaded_through", T.TimestampNTZType())])
 
 
-def _full_mart(raw, funds_filter: DataFrame | None = None) -> DataFrame:
-    nav, cashflows = raw.nav, raw.cashflows
-    if funds_filter is not None:
-        nav = nav.join(funds_filter, "FundID", "left_semi")
-        cashflows = cashflows.join(funds_filter, "FundID", "left_semi")
-    return mart.mart_fund_quarterly_performance(
-        star.fact_nav(nav), star.fact_cashflows(cashflows), star.dim_fund(raw.funds), star.dim_date(raw.date_dim)
+def _loads(df: DataFrame, feed: str) -> DataFrame:
+    """(feed, load_day, deliveries, checksum) per day of ``LoadedAt``; deliveries without one share a day."""
+    return df.groupBy(F.lit(feed).alias("feed"), _load_day(df).alias("load_day")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")).alias("checksum"),
     )
 
 
+def _load_day(df: DataFrame) -> Column:
+    return F.coalesce(F.to_date(df["LoadedAt"]), F.lit("0001-01-01").cast("date"))
+
+
+def _arrived(df: DataFrame, feed: str, changed: DataFrame, key: str) -> DataFrame:
+    """Ids delivered on the changed load days of ``feed``."""
+    days = changed.where(F.col("feed") == feed).select("load_day")
+    return df.select(key, _load_day(df).alias("load_day")).join(days, "load_day", "left_semi").select(key).distinct()
+
+
+def _history(df: DataFrame, key: str, funds: DataFrame) -> DataFrame:
+    """All versions of every id that ever belonged to one of ``funds``.
+
+    Versions of other funds stay in, so that a record that moved away, or lost
+    its fund, is not mistaken for current.
+    """
+    ids = df.join(funds, "FundID", "left_semi").select(key).distinct()
+    return df.join(ids, key, "left_semi")
+
+
 def refresh_mart(
     spark: SparkSession,
     store: TableStore,
@@ -48,51 +63,35 @@ def refresh_mart(
     namespace: str = NAMESPACE,
     table: str = TABLE,
 ) -> DataFrame:
-    """Bring the stored mart up to date with deliveries loaded after its watermark (and by ``up_to``)."""
-    version = store.current(namespace, table)
-    watermark = None
-    stored = None
-    if version is not None:
-        stored = store.read_part(version, "rows")
-        watermark = store.read_part(version, "watermark", _WATERMARK).first()["loaded_through"]
-
-    def window(df: DataFrame) -> DataFrame:
-        if watermark is not None:
-            df = df.where(F.col("LoadedAt") > F.lit(watermark))
-        if up_to is not None:
-            df = df.where(F.col("LoadedAt") <= F.lit(up_to))
-        return df
-
-    new_flows = window(raw.cashflows).select("CashflowID", "FundID", "LoadedAt")
-    new_vals = window(raw.nav).select("NAVID", "FundID", "LoadedAt")
-    arrivals = new_flows.select("FundID", "LoadedAt").unionByName(new_vals.select("FundID", "LoadedAt"))
-    summary = arrivals.agg(F.max("LoadedAt").alias("loaded_through"), F.count(F.lit(1)).alias("n")).first()
-    if summary["n"] == 0 and stored is not None:
-        return stored
+    """Bring the stored mart up to date with all deliveries that it does not reflect (loaded by ``up_to``)."""
 
     def visible(df: DataFrame) -> DataFrame:
         return df if up_to is None else df.where(F.col("LoadedAt") <= F.lit(up_to))
 
-    inputs = SimpleNamespace(
-        nav=visible(raw.nav), cashflows=visible(raw.cashflows), funds=raw.funds, date_dim=raw.date_dim
-    )
-    # A re-delivered id may have moved between funds, so every fund any version of it
-    # belongs to is recomputed, not only the fund of the new delivery.
-    earlier_flows = inputs.cashflows.join(new_flows.select("CashflowID").distinct(), "CashflowID", "left_semi")
-    earlier_vals = inputs.nav.join(new_vals.select("NAVID").distinct(), "NAVID", "left_semi")
+    nav, cashflows = visible(raw.nav), visible(raw.cashflows)
+    loads = _loads(cashflows, "cashflows").union(_loads(nav, "nav"))
+    version = store.current(namespace, table)
+    if version is None:
+        rows = mart.mart_fund_quarterly_performance(
+            star.fact_nav(nav), star.fact_cashflows(cashflows), star.dim_fund(raw.funds), star.dim_date(raw.date_dim)
+        )
+        return store.read_part(store.publish_parts(namespace, table, {"rows": rows, "loads": loads}), "rows")
+
+    stored = store.read_part(version, "rows")
+    changed = loads.join(store.read_part(version, "loads"), loads.columns, "left_anti").select("feed", "load_day")
+    if changed.isEmpty():
+        return stored
     touched = (
-        earlier_flows.select("FundID")
-        .unionByName(earlier_vals.select("FundID"))
+        cashflows.join(_arrived(cashflows, "cashflows", changed, "CashflowID"), "CashflowID", "left_semi").select("FundID")
+        .union(nav.join(_arrived(nav, "nav", changed, "NAVID"), "NAVID", "left_semi").select("FundID"))
         .where(F.col("FundID").isNotNull())
         .distinct()
     )
-    recomputed = _full_mart(inputs, touched)
-    if stored is None:
-        rows = recomputed
-    else:
-        kept = stored.join(touched.withColumnRenamed("FundID", "fund_id"), "fund_id", "left_anti")
-        rows = kept.unionByName(recomputed).select(*mart.MART_COLUMNS)
-    through = summary["loaded_through"] if summary["loaded_through"] is not None else watermark
-    marker = spark.createDataFrame([(through,)], _WATERMARK)
-    version = store.publish_parts(namespace, table, {"rows": rows, "watermark": marker})
-    return store.read_part(version, "rows")
+    named = touched.withColumnRenamed("FundID", "fund_id")
+    recomputed = mart.mart_fund_quarterly_performance(
+        star.fact_nav(_history(nav, "NAVID", touched)).join(named, "fund_id", "left_semi"),
+        star.fact_cashflows(_history(cashflows, "CashflowID", touched)).join(named, "fund_id", "left_semi"),
+        star.dim_fund(raw.funds), star.dim_date(raw.date_dim),
+    )
+    rows = stored.join(named, "fund_id", "left_anti").unionByName(recomputed).select(*mart.MART_COLUMNS)
+    return store.read_part(store.publish_parts(namespace, table, {"rows": rows, "loads": loads}), "rows")

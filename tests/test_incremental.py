@@ -140,3 +140,82 @@ def test_stream_restarts_cleanly_when_its_checkpoint_is_gone(spark, scratch):
     # A different checkpoint folder stands for a lost checkpoint: the totals must not be folded twice.
     second = run_fund_quarter_flows(spark, source, store, os.path.join(scratch, "checkpoints-b"))
     assert support.rows_of_spark(second) == expected
+
+
+def _refreshes_like_a_full_build(spark, scratch, cashflows, valuations, later_cashflows=(), later_valuations=()):
+    """Refresh, deliver the later rows, refresh again; the stored mart must equal one built from everything."""
+    import datetime as dt
+
+    import fixtures as fx
+
+    store = _store(spark, scratch)
+    tables = {"funds": [fx.fund(1), fx.fund(2)], "date_dim": fx.calendar_rows(dt.date(2020, 1, 1), dt.date(2020, 12, 31))}
+    for name, flows, values in (("a", cashflows, valuations), ("b", [*cashflows, *later_cashflows], [*valuations, *later_valuations])):
+        folder = fx.write_folder(spark, os.path.join(scratch, name), {**tables, "cashflows": flows, "nav": values})
+        raw = RawTables(spark, folder)
+        got = refresh_mart(spark, store, raw)
+        full = refresh_mart(spark, TableStore(spark, os.path.join(scratch, f"full-{name}")), raw)
+        assert support.rows_of_spark(got) == support.rows_of_spark(full)
+    return {r["nav_id"]: r["cumulative_paid_in"] for r in got.collect()}
+
+
+def test_refresh_drops_a_flow_whose_correction_has_no_fund(spark, scratch):
+    import datetime as dt
+
+    import fixtures as fx
+
+    flow = fx.cashflow(1, 20200115, "-100", "-100", cashflow_id=5, loaded=dt.datetime(2020, 2, 1))
+    # Made-up correction for the test: the fund is missing.
+    lost = fx.cashflow(None, 20200115, "-100", "-100", cashflow_id=5, loaded=dt.datetime(2020, 6, 1))
+    value = fx.valuation(1, 1, 20200331, "50", "50", loaded=dt.datetime(2020, 4, 1))
+    assert _refreshes_like_a_full_build(spark, scratch, [flow, lost], [value]) == {1: Decimal("0.00")}
+
+
+def test_refresh_forgets_flows_that_moved_away_earlier(spark, scratch):
+    import datetime as dt
+
+    import fixtures as fx
+
+    moved = [fx.cashflow(f, 20200115, "-100", "-100", cashflow_id=5, loaded=dt.datetime(2020, m, 1)) for f, m in ((1, 2), (2, 3))]
+    values = [fx.valuation(f, f, 20200331, "50", "50", loaded=dt.datetime(2020, 4, 1)) for f in (1, 2)]
+    new = fx.cashflow(1, 20200120, "-7", "-7", cashflow_id=6, loaded=dt.datetime(2020, 8, 1))
+    assert _refreshes_like_a_full_build(spark, scratch, moved, values, [new]) == {1: Decimal("7.00"), 2: Decimal("100.00")}
+
+
+def test_refresh_sees_deliveries_with_an_old_load_time(spark, scratch):
+    import datetime as dt
+
+    import fixtures as fx
+
+    flow = fx.cashflow(1, 20200115, "-100", "-100", cashflow_id=5, loaded=dt.datetime(2020, 9, 1))
+    values = [fx.valuation(1, 1, 20200331, "50", "50", loaded=dt.datetime(2020, 4, 1)),
+              fx.valuation(2, 1, 20200630, "60", "60", loaded=dt.datetime(2020, 7, 1))]
+    assert len(_refreshes_like_a_full_build(spark, scratch, [flow], values[:1], later_valuations=values[1:])) == 2
+
+
+def test_every_way_to_store_a_fact_gives_the_same_rows(spark, scratch):
+    import datetime as dt
+
+    import fixtures as fx
+
+    from navline import jobs
+    from navline.plans.warehouse import store_star_table
+
+    folder = fx.write_folder(spark, os.path.join(scratch, "in"), {
+        "funds": [fx.fund(1)],
+        "cashflows": [
+            fx.cashflow(1, 20200115, "-100", "-100", cashflow_id=5, loaded=dt.datetime(2020, 2, 1)),
+            # Made-up correction for the test: a required field is missing, which landing quarantines.
+            fx.cashflow(1, 20200115, None, None, cashflow_id=5, loaded=dt.datetime(2020, 6, 1)),
+        ],
+        "nav": [fx.valuation(1, 1, 20200331, "50", "50", loaded=dt.datetime(2020, 4, 1))],
+        "date_dim": fx.calendar_rows(dt.date(2020, 1, 1), dt.date(2020, 12, 31)),
+        **{t: [] for t in ("investors", "commitments", "investor_cashflows", "assets", "asset_snapshots", "fx_rates")},
+    })
+    store = _store(spark, scratch)
+    alone = support.rows_of_spark(store_star_table(store, RawTables(spark, folder), "fact_cashflows"))
+    publish_star(spark, store, RawTables(spark, folder))
+    assert support.rows_of_spark(store.read("mart", "fact_cashflows")) == alone
+    build_warehouse(spark, store, folder)
+    assert support.rows_of_spark(store.read("mart", "fact_cashflows")) == alone
+    assert support.rows_of_spark(jobs.fact_cashflows(spark, folder)) == alone

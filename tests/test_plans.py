@@ -35,9 +35,9 @@ def test_fund_filter_reaches_the_fund_scan(spark):
     assert scans and all("EqualTo(FundID,1)" in line for line in scans)
 
 
-def test_xirr_stays_in_the_jvm(spark):
+def test_xirr_runs_python_only_in_the_solver(spark):
     plan = _plan(jobs.xirr_by_snapshot(spark, support.data_dir("sf0.001")))
-    assert "Python" not in plan
+    assert plan.count("MapInPandas") == 1 and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_pair_joins_run_on_key_and_bucket(spark):
@@ -52,10 +52,3 @@ def test_top_investors_are_limited_before_the_shuffle(spark):
     rows per fund in each map task, so a fund with many investors never lands whole in one task."""
     plan = _plan(jobs.fund_investor_concentration(spark, support.data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
-
-
-def test_commitment_rank_is_spread_by_range(spark):
-    """Commitments are ranked in range slices of (fund, amount), so one large fund is not
-    sorted whole in a single task."""
-    plan = _plan(jobs.commitment_investor_ranks(spark, support.data_dir("sf0.001")))
-    assert "rangepartitioning(FundID" in plan

@@ -4,6 +4,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import fixtures
+import pytest
 import support
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from navline import jobs
 from navline.operators.asof import cumulative_asof
 from navline.operators.rangejoin import bounded_pairs
+from navline.operators.rank import sliced_rank
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -88,18 +90,6 @@ def test_pairs_split_by_any_threshold_equal_the_plain_join(spark, keys, bounds,
     assert got == expected
 
 
-@SETTINGS
-@given(keys=st.lists(st.one_of(st.none(), st.integers(0, 3)), min_size=1, max_size=60), per_task=st.integers(1, 8))
-def test_salted_lookup_equals_the_plain_left_join(spark, keys, per_task):
-    from navline.operators.rangejoin import salted_lookup
-
-    facts = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k int, id int")
-    dim = spark.createDataFrame([(k, f"name{k}") for k in (0, 1, 2)], "k int, name string")
-    got = sorted((r["id"], r["k"], r["name"]) for r in salted_lookup(facts, dim, "k", ["id"], rows_per_task=per_task).collect())
-    expected = sorted((i, k, f"name{k}" if k in (0, 1, 2) else None) for i, k in enumerate(keys))
-    assert got == expected
-
-
 commitments_strategy = st.lists(
     st.tuples(st.one_of(st.none(), st.integers(1, 2)), st.one_of(st.none(), st.integers(0, 6))),
     max_size=40,
@@ -137,3 +127,21 @@ def test_sliced_commitment_rank_equals_brute_force(spark, rows):
         else:
             expected[i] = 1 + sum(b is not None and b > a for b in same_fund)
     assert got == expected
+
+
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_sliced_rank_equals_the_window_rank_on_many_rows(spark, coalesce):
+    """240,000 rows, a third of them in one group, many ties and some NULL values, cut into many slices."""
+    rows = spark.range(240_000).select(
+        "id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.pmod(F.xxhash64("id"), F.lit(50))).cast("int").alias("k"),
+        F.when(F.col("id") % 97 > 0, F.pmod(F.xxhash64("id", F.lit(1)), F.lit(30_000))).cast("decimal(19,2)").alias("v"),
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    try:
+        plain = F.rank().over(Window.partitionBy("k").orderBy(F.col("v").desc_nulls_last()))
+        expected = rows.select("id", plain.alias("r"), F.count("*").over(Window.partitionBy("k")).alias("n"))
+        got = sliced_rank(rows, ["k"], "v", "r", count_col="n", rows_per_slice=1_000).select("id", F.col("r").cast("int"), "n")
+        assert got.count() == 240_000
+        assert got.exceptAll(expected).isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
