@@ -36,3 +36,12 @@ def uncarry(df: DataFrame, row: str, *results: Column) -> DataFrame:
     """Columns packed by ``carry``, followed by ``results``."""
     names = [f.name for f in df.schema[row].dataType.fields if f.name != "_carried"]
     return df.select(*[F.col(row)[n].alias(n) for n in names], *results)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt evenly over the shuffle partitions.
+
+    A join of aggregated rows would keep their partitioning by key, and Spark cannot split a hot key between
+    tasks then.  Dealt anew, both sides are shuffled for the join itself, and it can.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

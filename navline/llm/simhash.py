@@ -30,6 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navline.llm.common import spread
 from navline.llm.components import connected_components
 
 BITS = 64
@@ -256,7 +257,7 @@ def near_duplicate_groups(
     least = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
     moved = linked.join(least, "component").select("fp", "least_id")
     named = distinct.join(moved, "fp", "left").select("fp", F.coalesce("least_id", "first_id").alias("component_id"))
-    return prints.join(named, "fp").select(
+    return prints.join(spread(named), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
