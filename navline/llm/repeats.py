@@ -96,10 +96,9 @@ def repeated_ranges(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).dropna()
     schema = "gram long, id long, at int, span int, before long, after long"
     grams = rows.mapInPandas(_fingerprint_rows, schema).checkpoint()
-    counted = grams.groupBy("gram").count().where("count > 1").select("gram")
-    repeated = spread(grams.join(spread(counted), "gram")).checkpoint()
-    first = repeated.groupBy("gram").agg(F.min(F.struct("id", "at", "before", "after")).alias("first"))
-    later = repeated.join(spread(first), "gram").where("id != first.id OR at != first.at")
+    place = F.struct("id", "at", "before", "after")
+    first = grams.groupBy("gram").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = grams.join(spread(first.select("gram", "first")), "gram").where("id != first.id OR at != first.at")
     return later.select(
         "id", F.expr(f"at - {_alike('before', 'first.before')}").alias("a"), F.expr(f"at + span + {_alike('after', 'first.after')}").alias("b"),
     ).distinct().groupBy("id").agg(F.sort_array(F.collect_list(F.struct("a", "b"))).alias("ranges"))
