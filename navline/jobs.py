@@ -362,7 +362,7 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 # Incremental and streaming ------------------------------------------------
 
 def merge_cashflow_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return deliveries.merge_cashflow_deliveries(spark, _store(spark, folder), _raw(spark, folder).cashflows)
+    return deliveries.merge_cashflow_deliveries(_store(spark, folder), _raw(spark, folder).cashflows)
 
 
 def stream_fund_quarter_flows(spark: SparkSession, folder: str) -> DataFrame:

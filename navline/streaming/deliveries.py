@@ -1,66 +1,58 @@
 """Upsert of cashflow delivery batches into a current cashflow table.
 
-The state is one stored table with two parts, written together in one
-committed version: ``rows`` (one row per CashflowID, the delivery with the
-greatest LoadedAt) and ``batches`` (the BatchIDs already applied).  A run
-applies the pending batches (those not yet recorded) in commits grouped by
-delivery period; each commit folds its batches into the current rows with one
-shuffle on CashflowID and records them, atomically.  Because the latest
-LoadedAt always wins, batches can arrive in any order, re-applying a batch
-changes nothing, and a restart resumes after the last committed batches.
+Applying a batch appends its rows to a log; the current table is the log's newest
+row per CashflowID, chosen when it is read.  So no run rewrites what is stored,
+batches can arrive in any order, and a row that is appended twice changes nothing.
+
+A batch is applied once the log holds it.  All rows of a batch are written by one
+task, into one file that appears as soon as that task commits.  A run that is
+stopped therefore leaves whole batches behind, and the next one goes on with the
+rest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
-from navline.operators.current import latest_version
+from navline.operators.current import current_cashflows
 from navline.sources.schemas import CASHFLOWS
 from navline.sources.store import TableStore
 
 NAMESPACE = "current"
-TABLE = "cashflows"
-_BATCHES = T.StructType([T.StructField("BatchID", T.StringType())])
+TABLE = "cashflow_deliveries"
 
 
-def merge_cashflow_deliveries(
-    spark: SparkSession,
-    store: TableStore,
-    deliveries: DataFrame,
-    period: str = "year",
-    namespace: str = NAMESPACE,
-    table: str = TABLE,
-) -> DataFrame:
-    """Apply every pending delivery batch and return the current cashflow table.
+def delivery_log(store: TableStore, namespace: str = NAMESPACE, table: str = TABLE) -> DataFrame:
+    """Every delivered row of the batches applied so far."""
+    path = store.table_dir(namespace, table)
+    if not store.exists(path):
+        return store.spark.createDataFrame([], CASHFLOWS.schema)
+    return store.spark.read.schema(CASHFLOWS.schema).parquet(path)
+
 
-    ``period`` (a ``date_trunc`` unit) groups pending batches into commits by
-    the time of their first delivered row; the number of commits per run is
-    the number of such periods among the pending batches.
+def pending_batches(deliveries: DataFrame, log: DataFrame) -> DataFrame:
+    """Rows of ``deliveries`` whose batch is not in ``log``, each batch whole in one partition.
+
+    Rows without a BatchID are always pending.
     """
-    schema = CASHFLOWS.schema
-    version = store.current(namespace, table)
-    if version is None:
-        current = spark.createDataFrame([], schema)
-        applied = spark.createDataFrame([], _BATCHES)
-    else:
-        current = store.read_part(version, "rows", schema)
-        applied = store.read_part(version, "batches", _BATCHES)
+    applied = log.select("BatchID").distinct()
+    return deliveries.select(*CASHFLOWS.column_names).join(applied, "BatchID", "left_anti").select(
+        *CASHFLOWS.column_names
+    ).repartition("BatchID")
+
 
-    pending = deliveries.select(*CASHFLOWS.column_names).join(applied, "BatchID", "left_anti")
-    batch_period = pending.groupBy("BatchID").agg(
-        F.date_trunc(period, F.min("LoadedAt").cast("timestamp")).alias("_period")
-    )
-    periods = [r["_period"] for r in batch_period.select("_period").distinct().orderBy("_period").collect()]
-    for p in periods:
-        chunk_batches = batch_period.where(
-            F.col("_period").isNull() if p is None else F.col("_period") == F.lit(p)
-        ).select("BatchID")
-        chunk = pending.join(chunk_batches, "BatchID", "left_semi").select(*CASHFLOWS.column_names)
-        rows = latest_version(current.unionByName(chunk), "CashflowID", "LoadedAt")
-        done = applied.unionByName(chunk_batches).distinct()
-        version = store.publish_parts(namespace, table, {"rows": rows, "batches": done})
-        current = store.read_part(version, "rows", schema)
-        applied = store.read_part(version, "batches", _BATCHES)
-    return current
+def append_batches(pending: DataFrame, store: TableStore, namespace: str = NAMESPACE, table: str = TABLE) -> None:
+    """Add ``pending`` to the log; each task's file stays even if the job is stopped later."""
+    pending.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").option(
+        "maxRecordsPerFile", 0
+    ).parquet(store.table_dir(namespace, table))
+
+
+def merge_cashflow_deliveries(
+    store: TableStore, deliveries: DataFrame, namespace: str = NAMESPACE, table: str = TABLE
+) -> DataFrame:
+    """Apply every pending delivery batch and return the current cashflow table."""
+    pending = pending_batches(deliveries, delivery_log(store, namespace, table))
+    if not pending.isEmpty():
+        append_batches(pending, store, namespace, table)
+    return current_cashflows(delivery_log(store, namespace, table))

@@ -4,6 +4,7 @@ import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 import support
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from navline.plans.warehouse import build_warehouse, publish_star
 from navline.sources.extracts import RawTables
 from navline.sources.schemas import CASHFLOWS
 from navline.sources.store import TableStore
-from navline.streaming.deliveries import merge_cashflow_deliveries
+from navline.streaming.deliveries import append_batches, delivery_log, merge_cashflow_deliveries, pending_batches
 from navline.streaming.incremental import refresh_mart
 from navline.streaming.quarter_flows import run_fund_quarter_flows
 
@@ -26,13 +27,43 @@ def test_merge_in_any_order_and_rerun(spark, scratch):
     cashflows = RawTables(spark, path).cashflows
     store = _store(spark, scratch)
     late_half = cashflows.where(F.col("LoadedAt") >= F.lit("2020-01-01").cast("timestamp_ntz"))
-    merge_cashflow_deliveries(spark, store, late_half)
-    merge_cashflow_deliveries(spark, store, cashflows)
-    result = merge_cashflow_deliveries(spark, store, cashflows)
+    merge_cashflow_deliveries(store, late_half)
+    merge_cashflow_deliveries(store, cashflows)
+    result = merge_cashflow_deliveries(store, cashflows)
     support.assert_same(result, support.duck(path), oracle_sql("merge_cashflow_deliveries"))
-    versions = len(store.versions("current", "cashflows"))
-    merge_cashflow_deliveries(spark, store, late_half)
-    assert len(store.versions("current", "cashflows")) == versions
+    files = sorted(delivery_log(store).inputFiles())
+    merge_cashflow_deliveries(store, late_half)
+    assert sorted(delivery_log(store).inputFiles()) == files
+
+
+def test_merge_goes_on_after_a_stop(spark, scratch):
+    path = support.data_dir("odd")
+    cashflows = RawTables(spark, path).cashflows
+    store = _store(spark, scratch)
+    pending = pending_batches(cashflows, delivery_log(store)).repartition(4, "BatchID")
+
+    def stop_late(batches):
+        import time
+
+        from pyspark import TaskContext
+
+        if TaskContext.get().partitionId() == 3:
+            time.sleep(5)
+            raise RuntimeError("stopped by the test")
+        yield from batches
+
+    with pytest.raises(Exception, match="stopped by the test"):
+        append_batches(pending.mapInPandas(stop_late, pending.schema), store)
+    kept = delivery_log(store)
+    files = set(kept.inputFiles())
+    done = {r[0]: r[1] for r in kept.groupBy("BatchID").count().collect()}
+    sizes = {r[0]: r[1] for r in cashflows.groupBy("BatchID").count().collect()}
+    assert 0 < len(done) < len(sizes)
+    assert all(sizes[b] == n for b, n in done.items())
+    result = merge_cashflow_deliveries(store, cashflows)
+    support.assert_same(result, support.duck(path), oracle_sql("merge_cashflow_deliveries"))
+    assert files < set(delivery_log(store).inputFiles())
+    assert delivery_log(store).count() == cashflows.count()
 
 
 def test_stream_reads_new_deliveries_incrementally(spark, scratch):
@@ -128,6 +159,22 @@ def test_incremental_refresh_follows_a_flow_moved_between_funds(spark, scratch):
     assert final == {1: Decimal("0.00"), 2: Decimal("100.00")}
 
 
+def test_stream_keeps_current_versions_over_many_epochs(spark, scratch, monkeypatch):
+    from navline.streaming import quarter_flows
+
+    monkeypatch.setattr(quarter_flows, "EPOCHS_PER_STATE", 2)
+    path = support.data_dir("odd")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    table = pq.read_table(os.path.join(path, "cashflows.parquet"))
+    for k in range(6):
+        pq.write_table(table.take(list(range(k, len(table), 6))), os.path.join(landing, f"cashflows-{k}.parquet"))
+    result = run_fund_quarter_flows(
+        spark, os.path.join(landing, "cashflows*.parquet"), _store(spark, scratch), os.path.join(scratch, "c"), max_files_per_trigger=1
+    )
+    support.assert_same(result, support.duck(path), oracle_sql("stream_fund_quarter_flows"))
+
+
 def test_stream_restarts_cleanly_when_its_checkpoint_is_gone(spark, scratch):
     path = support.data_dir("odd")
     landing = os.path.join(scratch, "landing")
