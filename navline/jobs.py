@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 import os
 
-from navline.plans import assets, fx, intermediate, investors, mart, performance, quality, reports, staging, star
-from navline.plans import calendar, warehouse
+from navline.plans import assets, fx, intermediate, investors, mart, outlook, performance, quality, reports, staging
+from navline.plans import calendar, star, warehouse
 from navline.sources.extracts import RawTables
 from navline.sources.landing import land_from_folder
 from navline.sources.store import TableStore, session_root, source_scope
@@ -116,6 +116,14 @@ def raw_preview(spark: SparkSession, folder: str) -> DataFrame:
     return reports.raw_preview(_raw(spark, folder).cashflows)
 
 
+def funds_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.first_rows(_raw(spark, folder).funds, "FundID")
+
+
+def investor_cashflows_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.first_rows(_raw(spark, folder).investor_cashflows, "InvestorCashflowID")
+
+
 def j_curve_preview(spark: SparkSession, folder: str) -> DataFrame:
     return reports.j_curve_preview(j_curve(spark, folder))
 
@@ -159,6 +167,30 @@ def portfolio_overview(spark: SparkSession, folder: str) -> DataFrame:
     return performance.portfolio_overview(mart_fund_quarterly_performance(spark, folder))
 
 
+def portfolio_by_attribute(spark: SparkSession, folder: str) -> DataFrame:
+    return performance.portfolio_by_attribute(mart_fund_quarterly_performance(spark, folder))
+
+
+def carried_interest_accrual(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return outlook.carried_interest_accrual(raw.nav, raw.cashflows, raw.funds)
+
+
+def performance_as_published(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return outlook.performance_as_published(raw.nav, raw.cashflows)
+
+
+def liquidity_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return outlook.liquidity_forecast(raw.funds, raw.cashflows)
+
+
+def investor_look_through(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return outlook.investor_look_through(raw.commitments, raw.assets, raw.asset_snapshots)
+
+
 def vintage_cohort_curves(spark: SparkSession, folder: str) -> DataFrame:
     return performance.vintage_cohort_curves(mart_fund_quarterly_performance(spark, folder))
 

@@ -65,33 +65,25 @@ def xirr_by_snapshot(
 
 def j_curve_milestones(curve: DataFrame, mart: DataFrame) -> DataFrame:
     """Trough, its date, the first later recovery to >= 0 and the first break-even valuation per fund."""
-    dated = curve.where(F.col("fund_id").isNotNull() & F.col("cashflow_date").isNotNull())
-    trough = dated.where(F.col("cumulative_net_cashflow").isNotNull()).groupBy("fund_id").agg(
-        F.min("cumulative_net_cashflow").alias("trough"),
-        F.min_by("cashflow_date", F.struct("cumulative_net_cashflow", "cashflow_date")).alias("trough_date"),
-    )
-    recovery = (
-        dated.select("fund_id", "cashflow_date", "cumulative_net_cashflow")
-        .join(trough.select("fund_id", "trough_date"), "fund_id")
-        .where((F.col("cashflow_date") > F.col("trough_date")) & (F.col("cumulative_net_cashflow") >= 0))
+    known = F.col("cashflow_date").isNotNull() & F.col("cumulative_net_cashflow").isNotNull()
+    lowest = F.min(F.when(known, F.struct("cumulative_net_cashflow", "cashflow_date"))).over(Window.partitionBy("fund_id"))
+    milestones = (
+        curve.where(F.col("fund_id").isNotNull())
+        .select("fund_id", "cashflow_date", "cumulative_net_cashflow", lowest.alias("lowest"))
         .groupBy("fund_id")
-        .agg(F.min("cashflow_date").alias("recovery_date"))
+        .agg(
+            F.first("lowest.cumulative_net_cashflow").cast("decimal(38,2)").alias("trough"),
+            F.first("lowest.cashflow_date").alias("trough_date"),
+            F.min(F.expr("CASE WHEN cashflow_date > lowest.cashflow_date AND cumulative_net_cashflow >= 0 THEN cashflow_date END"))
+            .alias("recovery_date"),
+        )
     )
     break_even = (
         mart.where(F.col("break_even_flag") == 1)
         .groupBy("fund_id")
         .agg(F.min("valuation_date").alias("first_break_even_date"))
     )
-    funds = curve.where(F.col("fund_id").isNotNull()).select("fund_id").distinct()
-    return (
-        funds.join(trough, "fund_id", "left")
-        .join(recovery, "fund_id", "left")
-        .join(break_even, "fund_id", "left")
-        .select(
-            "fund_id", F.col("trough").cast("decimal(38,2)").alias("trough"), "trough_date", "recovery_date",
-            "first_break_even_date",
-        )
-    )
+    return milestones.join(break_even, "fund_id", "left")
 
 
 # Bridges and roll-ups --------------------------------------------------------
@@ -157,6 +149,28 @@ def portfolio_overview(mart: DataFrame, as_of: int = REPORTING_DATE_KEY) -> Data
     )
 
 
+FUND_ATTRIBUTES = ("geography", "sub_strategy", "sector_focus", "manager", "domicile", "fund_status", "base_currency")
+
+
+def portfolio_by_attribute(mart: DataFrame, attributes: tuple[str, ...] = FUND_ATTRIBUTES) -> DataFrame:
+    """CHF roll-up at every valuation date by each value of each fund attribute; NULL is a value of its own."""
+    values = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("attribute_value")) for a in attributes])
+    pooled = (
+        mart.select(
+            "valuation_date_key", "fund_id", "cumulative_paid_in_chf", "cumulative_distributions_chf", "nav_amount_chf",
+            F.inline(values),
+        )
+        .groupBy("valuation_date_key", "attribute", "attribute_value")
+        .agg(*_pooled(mart))
+    )
+    return pooled.select(
+        "*",
+        safe_ratio("distributions_chf", "paid_in_chf").alias("dpi"),
+        safe_ratio("nav_chf", "paid_in_chf").alias("rvpi"),
+        safe_ratio("distributions_chf + nav_chf", "paid_in_chf").alias("tvpi"),
+    )
+
+
 def vintage_cohort_curves(mart: DataFrame) -> DataFrame:
     """Pooled DPI and TVPI per vintage year at every valuation quarter."""
     pooled = mart.groupBy("vintage_year", "valuation_date_key").agg(*_pooled(mart))

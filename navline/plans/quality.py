@@ -44,11 +44,6 @@ def _labelled(df: DataFrame, table: str, check: str, rows: str, violations: str)
     )
 
 
-def _dup_id(table: str, df: DataFrame, key: str) -> DataFrame:
-    per_key = df.groupBy(key).agg(F.expr("count(1) AS _n"))
-    return _labelled(per_key, table, "dup_id", "coalesce(sum(_n), 0)", "coalesce(sum(CASE WHEN _n > 1 THEN _n END), 0)")
-
-
 def _dup_grain(table: str, df: DataFrame, grain: list[str], key: str) -> DataFrame:
     per_grain = df.groupBy(*grain).agg(F.expr("count(1) AS _n"), F.expr(f"count(DISTINCT {key}) AS _ids"))
     return _labelled(
@@ -56,33 +51,53 @@ def _dup_grain(table: str, df: DataFrame, grain: list[str], key: str) -> DataFra
     )
 
 
-def _orphans(table: str, check: str, df: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Rows whose non-null ``fk`` has no parent.  Rows are first counted per key (a partial
-    aggregate), so the join sees one row per key and a hot key cannot skew it."""
-    per_key = df.groupBy(F.col(fk).alias("_fk")).agg(F.expr("count(1) AS _n"))
-    keys = parent.selectExpr(f"{pk} AS _pk").where("_pk IS NOT NULL").distinct().selectExpr("_pk", "true AS _hit")
-    joined = per_key.join(keys, F.col("_fk") == F.col("_pk"), "left")
-    return _labelled(
-        joined, table, check, "coalesce(sum(_n), 0)", "coalesce(sum(CASE WHEN _fk IS NOT NULL AND _hit IS NULL THEN _n END), 0)"
+#: (check, column, parent table): the references of each raw table; a parent's key has the same name.
+REFERENCES = {
+    "commitments": [("orphan_fund", "FundID", "funds"), ("orphan_investor", "InvestorID", "investors")],
+    "cashflows": [("orphan_fund", "FundID", "funds"), ("orphan_asset", "AssetID", "assets")],
+    "investor_cashflows": [
+        ("orphan_fund", "FundID", "funds"), ("orphan_investor", "InvestorID", "investors"), ("orphan_cashflow", "CashflowID", "cashflows"),
+    ],
+    "nav": [("orphan_fund", "FundID", "funds")],
+    "assets": [("orphan_fund", "FundID", "funds")],
+    "asset_snapshots": [("orphan_fund", "FundID", "funds"), ("orphan_asset", "AssetID", "assets")],
+}
+
+
+def _keys(tables: dict[str, DataFrame], table: str, key: str) -> DataFrame:
+    """Repeated ids and non-null references without a parent, from one scan of ``table``.
+
+    Rows are first counted per check and key (a partial aggregate), so the join sees one row per key and a hot
+    key cannot skew it.
+    """
+    references = REFERENCES.get(table, [])
+    checks = [("dup_id", key), *[(check, column) for check, column, _ in references]]
+    stacked = ", ".join(f"struct('{check}' AS check, CAST({column} AS BIGINT) AS key)" for check, column in checks)
+    counted = tables[table].selectExpr(f"inline(array({stacked}))").groupBy("check", "key").agg(F.expr("count(1) AS n"))
+    bad = "check = 'dup_id' AND n > 1"
+    if references:
+        parents = reduce(DataFrame.unionByName, [
+            tables[parent].selectExpr(f"'{check}' AS check", f"CAST({column} AS BIGINT) AS key").where("key IS NOT NULL")
+            for check, column, parent in references
+        ])
+        counted = counted.join(parents.distinct().withColumn("hit", F.lit(True)), ["check", "key"], "left")
+        bad = f"{bad} OR check <> 'dup_id' AND key IS NOT NULL AND hit IS NULL"
+    none = ", ".join(f"struct('{check}' AS check, 0L AS n, false AS bad)" for check, _ in checks)
+    every = counted.selectExpr("check", "n", f"{bad} AS bad").union(
+        tables[table].sparkSession.range(1).selectExpr(f"inline(array({none}))")
+    )
+    return every.groupBy("check").agg(F.sum("n").alias("rows_checked"), F.expr("coalesce(sum(CASE WHEN bad THEN n END), 0L) AS violations")).select(
+        F.lit(table).alias("table_name"), "check", "rows_checked", "violations"
     )
 
 
 def key_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     """Repeated ids, repeated grains and orphan references per raw table and check."""
-    t = tables
-    parts = [_dup_id(c.name, t[c.name], c.key) for c in RAW_TABLES]
+    parts = [_keys(tables, c.name, c.key) for c in RAW_TABLES]
     parts += [
-        _dup_grain("nav", t["nav"], ["FundID", "ValuationDateKey"], "NAVID"),
-        _dup_grain("asset_snapshots", t["asset_snapshots"], ["AssetID", "ValuationDateKey"], "AssetSnapshotID"),
+        _dup_grain("nav", tables["nav"], ["FundID", "ValuationDateKey"], "NAVID"),
+        _dup_grain("asset_snapshots", tables["asset_snapshots"], ["AssetID", "ValuationDateKey"], "AssetSnapshotID"),
     ]
-    for name in ("commitments", "cashflows", "investor_cashflows", "nav", "assets", "asset_snapshots"):
-        parts.append(_orphans(name, "orphan_fund", t[name], "FundID", t["funds"], "FundID"))
-    for name in ("commitments", "investor_cashflows"):
-        parts.append(_orphans(name, "orphan_investor", t[name], "InvestorID", t["investors"], "InvestorID"))
-    parts.append(_orphans("investor_cashflows", "orphan_cashflow", t["investor_cashflows"], "CashflowID",
-                          t["cashflows"], "CashflowID"))
-    for name in ("cashflows", "asset_snapshots"):
-        parts.append(_orphans(name, "orphan_asset", t[name], "AssetID", t["assets"], "AssetID"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -35,6 +35,11 @@ def raw_preview(cashflows: DataFrame, n: int = 10) -> DataFrame:
     return cashflows.orderBy(F.col("CashflowID").asc_nulls_first(), F.col("LoadedAt").asc_nulls_first()).limit(n)
 
 
+def first_rows(table: DataFrame, key: str, n: int = 10) -> DataFrame:
+    """The first ``n`` rows of a landed table by ``key``, as delivered, repeats included."""
+    return table.orderBy(F.col(key).asc_nulls_last()).limit(n)
+
+
 def j_curve_preview(curve: DataFrame, n: int = 1000) -> DataFrame:
     return curve.orderBy(F.col("fund_id").asc_nulls_first(), F.col("cashflow_date").asc_nulls_first()).limit(n)
 

@@ -52,3 +52,9 @@ def test_top_investors_are_limited_before_the_shuffle(spark):
     rows per fund in each map task, so a fund with many investors never lands whole in one task."""
     plan = _plan(jobs.fund_investor_concentration(spark, support.data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_key_checks_scan_each_child_once(spark):
+    plan = _plan(jobs.key_integrity(spark, support.data_dir("sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "investor_cashflows.parquet" in line]
+    assert len(scans) == 1
