@@ -59,13 +59,20 @@ def rows_of_sql(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, sorted((tuple(_norm(x) for x in r) for r in rel.fetchall()), key=_key)
 
 
+def _agree(a: tuple, b: tuple) -> bool:
+    """Equal values; doubles may differ in their thirteenth digit, since sums depend on the order of their terms."""
+    return all(
+        x == y or isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-13) for x, y in zip(a, b)
+    )
+
+
 def assert_same(df, con, sql: str) -> None:
     """Same column names, and the same rows as a multiset, after value normalisation."""
     cols, expected = rows_of_sql(con, sql)
     assert list(df.columns) == list(cols), (df.columns, cols)
     actual = rows_of_spark(df)
     assert len(actual) == len(expected), (len(actual), len(expected))
-    if actual != expected:
+    if not all(map(_agree, actual, expected)):
         missing = [r for r in expected if r not in set(actual)][:3]
         extra = [r for r in actual if r not in set(expected)][:3]
         raise AssertionError(f"rows differ; expected not found: {missing}; unexpected: {extra}")

@@ -151,3 +151,24 @@ def test_xirr_laws(spark):
     got = {r["g"]: r["xirr"] for r in xirr(df, ["g"], "d", "a").collect()}
     assert got["a"] == pytest.approx(0.1, abs=1e-6)
     assert got["one_sign"] is None and got["one_day"] is None
+
+
+def test_carried_interest_follows_the_waterfall(spark):
+    """Made-up fund: 1000 paid in a year earlier, 8 % preferred return, 20 % carry."""
+    import datetime as dt
+
+    from navline.plans.outlook import carried_interest_accrual
+
+    at = dt.datetime(2022, 1, 1)
+    funds = spark.createDataFrame([(1, "0.08", "0.2")], "FundID long, PreferredReturnRate string, CarryRate string").selectExpr(
+        "FundID", "CAST(PreferredReturnRate AS decimal(10,6)) AS PreferredReturnRate", "CAST(CarryRate AS decimal(10,6)) AS CarryRate"
+    )
+    flows = spark.createDataFrame([(1, 1, 20210101, -1000, at)], "CashflowID long, FundID long, DateKey int, Amount int, LoadedAt timestamp_ntz")
+    values = spark.createDataFrame(
+        [(k, 1, 20220101, nav, at) for k, nav in enumerate((1080, 1090, 1150))],
+        "NAVID long, FundID long, ValuationDateKey int, NAV int, LoadedAt timestamp_ntz",
+    )
+    rows = carried_interest_accrual(
+        values.withColumn("NAV", values["NAV"].cast("decimal(19,2)")), flows.withColumn("Amount", flows["Amount"].cast("decimal(19,2)")), funds
+    ).collect()
+    assert {r["nav_id"]: round(r["carried_interest"], 6) for r in rows} == {0: 0.0, 1: 10.0, 2: 30.0}
