@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -45,3 +46,14 @@ def spread(df: DataFrame) -> DataFrame:
     tasks then.  Dealt anew, both sides are shuffled for the join itself, and it can.
     """
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to the session's checkpoint folder and read again.
+
+    Like a checkpoint it is computed once and outlives executors; packed columns take far less disk.
+    """
+    spark = df.sparkSession
+    place = f"{spark.conf.get('spark.checkpoint.dir').rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(place)
+    return spark.read.schema(df.schema).parquet(place)

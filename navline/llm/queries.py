@@ -74,5 +74,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the passages of forty words or more that an earlier one already has."""
+    """Every document without the passages of thirty words or more that an earlier one already has."""
     return repeats.remove_repeats(_table(spark, folder, "documents"))

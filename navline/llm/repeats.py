@@ -1,13 +1,14 @@
 """Removal of passages that already stand in an earlier document, or earlier in the same one.
 
-A text is cut into lines, and lines into sentences.  From each sentence on, as many as it takes to reach
-``GRAM_WORDS`` words form a gram.  Winnowing keeps the smallest hash of every ``WINDOW`` grams in a row, and
-every gram that is a single sentence, as fingerprints: two copies of a long enough passage are sure to share
-one, whatever stands around them.  Each fingerprint is joined with its first occurrence only, never with all
-others, so a passage in a third of all documents costs as many rows as it has copies.
-
-Around each joined fingerprint the match is extended both ways, sentence by sentence, by comparing hashes of
-the ``WINDOW`` sentences on either side; that reaches the next fingerprint or the end of the passage.  Matches
+A text is cut into lines, and lines into clauses, so that a passage copied from mid-sentence on is still found.
+From each clause on, as many as it takes to reach ``GRAM_WORDS`` words form a gram.  Winnowing keeps the
+smallest hash of every ``WINDOW`` grams in a row, and every gram that is a single clause, as fingerprints: two
+copies of a long enough passage are sure to share one, whatever stands around them.  Each fingerprint is joined
+with its first occurrence only, never with all others, so a passage in a third of all documents costs as many
+rows as it has copies.
+
+Around each joined fingerprint the match is extended both ways, clause by clause, by comparing hashes of
+the ``WINDOW`` clauses on either side; that reaches the next fingerprint or the end of the passage.  Matches
 that touch form a run; runs of ``least_words`` words or more are deleted from all but the first occurrence.
 """
 
@@ -22,23 +23,23 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navline.llm.common import carry, spread, uncarry
+from navline.llm.common import carry, spread, uncarry, written
 
-SENTENCE = re.compile(r"[^\n.!?]*[\n.!?]+\s*|[^\n.!?]+$")
+CLAUSE = re.compile(r"[^\n.!?,;:]*[\n.!?,;:]+\s*|[^\n.!?,;:]+$")
 GRAM_WORDS, WINDOW = 16, 3
 NONE = np.uint64(0)
 
 
-def sentences(text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The sentences of ``text``, which joined give it back, with their hashes and numbers of words."""
-    parts = SENTENCE.findall(text)
+def clauses(text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The clauses of ``text``, which joined give it back, with their hashes and numbers of words."""
+    parts = CLAUSE.findall(text)
     words = [p.lower().split() for p in parts]
     hashes = np.array([xxhash.xxh64_intdigest(" ".join(w)) for w in words], dtype=np.uint64)
     return parts, hashes, np.array([len(w) for w in words], dtype=np.int64)
 
 
 def fingerprints(hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Winnowed grams: first sentence, number of sentences, hash."""
+    """Winnowed grams: first clause, number of clauses, hash."""
     upto = np.concatenate([[0], np.cumsum(words)])
     ends = np.searchsorted(upto, upto[:-1] + GRAM_WORDS)
     starts = np.flatnonzero((ends <= len(words)) & (words > 0))
@@ -60,7 +61,7 @@ def fingerprints(hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def around(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest ``WINDOW`` sentences before and after each gram, 21 bits of hash for each, nearest lowest."""
+    """The nearest ``WINDOW`` clauses before and after each gram, 21 bits of hash for each, nearest lowest."""
     short = np.concatenate([np.zeros(WINDOW, np.uint64), (hashes >> np.uint64(43)) | np.uint64(1), np.zeros(WINDOW, np.uint64)])
     before, after = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint64)
     for k in range(WINDOW):
@@ -74,7 +75,7 @@ def _fingerprint_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         for i in range(0, len(batch), 500):
             found = []
             for doc, text in zip(batch["id"][i : i + 500], batch["text"][i : i + 500]):
-                _, hashes, words = sentences(text)
+                _, hashes, words = clauses(text)
                 starts, spans, grams = fingerprints(hashes, words)
                 before, after = around(hashes, starts, starts + spans)
                 found.append((np.full(len(starts), doc), starts, spans, grams, before, after))
@@ -86,16 +87,16 @@ def _fingerprint_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 
 def _alike(a: str, b: str) -> str:
-    """SQL for how many sentences in a row, from the nearest on, agree in two packed neighbourhoods."""
+    """SQL for how many clauses in a row, from the nearest on, agree in two packed neighbourhoods."""
     same = [f"(({a} ^ {b}) & {(1 << 21 * (k + 1)) - 1}L) = 0 AND (shiftright({a}, {21 * k}) & 2097151L) != 0" for k in range(WINDOW)]
     return "CASE " + " ".join(f"WHEN {same[k]} THEN {k + 1}" for k in reversed(range(WINDOW))) + " ELSE 0 END"
 
 
 def repeated_ranges(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(id, ranges): the sentences of a document, as [first, end) pairs, that repeat an earlier occurrence."""
+    """(id, ranges): the clauses of a document, as [first, end) pairs, that repeat an earlier occurrence."""
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).dropna()
     schema = "gram long, id long, at int, span int, before long, after long"
-    grams = rows.mapInPandas(_fingerprint_rows, schema).checkpoint()
+    grams = written(rows.mapInPandas(_fingerprint_rows, schema))
     place = F.struct("id", "at", "before", "after")
     first = grams.groupBy("gram").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = grams.join(spread(first.select("gram", "first")), "gram").where("id != first.id OR at != first.at")
@@ -106,7 +107,7 @@ def repeated_ranges(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 def cut_runs(text: str, ranges: list[tuple[int, int]], least_words: int) -> tuple[str, int]:
     """``text`` without the runs that ``ranges`` form if they reach ``least_words``, and how many words went."""
-    parts, _, words = sentences(text)
+    parts, _, words = clauses(text)
     repeated = np.zeros(len(parts), dtype=bool)
     for a, b in ranges:
         repeated[a:b] = True
@@ -121,7 +122,7 @@ def cut_runs(text: str, ranges: list[tuple[int, int]], least_words: int) -> tupl
     return "".join(p for p, r in zip(parts, repeated) if not r), gone
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = 40) -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = 30) -> DataFrame:
     """``docs`` with the text cleaned of repeated runs, and ``words_removed`` (long).
 
     The first occurrence, by doc_id and then by place, stays.  A NULL text stays NULL.  Rows that share a

@@ -80,9 +80,19 @@ def test_repeated_passages_go_and_the_first_stays(documents):
     assert rows[3]["text"].split() == own[4].split() and rows[7]["words_removed"] == 0
 
 
-def test_sentences_join_to_the_text():
-    for text in ["", "a. b", "\n\n a!?  b\n", " x", "...", "a\r\nb. "]:
-        assert "".join(repeats.sentences(text)[0]) == text
+def test_passages_copied_from_mid_sentence_go_too(documents):
+    words = prose(1, 72).replace(".", "").split()
+    # Sentences of eighteen words in two clauses; the copy starts and ends inside one.
+    passage = " ".join(w + {8: ",", 17: "."}.get(i % 18, "") for i, w in enumerate(words))
+    copied = " ".join(passage.split()[5:60])
+    texts = [f"{prose(2, 40)} {passage} {prose(3, 40)}", f"{prose(4, 40)} so {copied} then {prose(5, 40)}", prose(6, 80)]
+    gone = {r["doc_id"]: r["words_removed"] for r in repeats.remove_repeats(documents(texts)).collect()}
+    assert gone[0] == gone[2] == 0 and gone[1] >= 45
+
+
+def test_clauses_join_to_the_text():
+    for text in ["", "a. b", "\n\n a!?  b\n", " x", "...", "a\r\nb. ", "a, b;c: 1,000"]:
+        assert "".join(repeats.clauses(text)[0]) == text
 
 
 def test_toxic_texts_by_held_out_labels(documents, spark):
