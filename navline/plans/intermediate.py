@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from navline.functions.money import distribution_part, paid_in_part
 from navline.operators.asof import cumulative_asof
 from navline.operators.current import current_cashflows, current_valuations, distinct_funds
-from navline.operators.rangejoin import DEFAULT_ROWS_PER_TASK, bounded_pairs
+from navline.operators.rangejoin import DEFAULT_PAIRS_PER_TASK, bounded_pairs
 from navline.plans.staging import stg_cashflows, stg_funds, stg_nav
 
 ACTUAL_CASHFLOW = "ACTUAL_CASHFLOW"
@@ -138,7 +138,7 @@ IRR_INPUT_COLUMNS = (
 
 
 def irr_inputs(
-    nav: DataFrame, cashflows: DataFrame, funds: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK
+    nav: DataFrame, cashflows: DataFrame, funds: DataFrame, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK
 ) -> DataFrame:
     """Every earlier actual CHF flow of each valuation, plus the valuation's NAV as a terminal flow.
 
@@ -158,7 +158,8 @@ def irr_inputs(
     )
     pairs = bounded_pairs(
         snaps.drop("nav_amount_chf"), flows, "fund_id", "valuation_date", "irr_event_date",
-        spread_by=["cashflow_id"], rows_per_task=rows_per_task,
+        spread_by=["cashflow_id"], pairs_per_task=pairs_per_task,
+        counted=(nav.select(F.col("FundID").alias("fund_id")), cashflows.select(F.col("FundID").alias("fund_id"))),
     )
     actual = pairs.select(
         "nav_id", "fund_id", "fund_name", "vintage_year", "valuation_date", "quarter_sequence", "irr_event_date",

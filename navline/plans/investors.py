@@ -24,7 +24,7 @@ from navline.operators.current import (
     distinct_commitments,
     distinct_funds,
 )
-from navline.operators.rangejoin import DEFAULT_ROWS_PER_TASK, bounded_pairs
+from navline.operators.rangejoin import DEFAULT_PAIRS_PER_TASK, bounded_pairs
 from navline.operators.rank import sliced_rank
 from navline.operators.xirr import xirr
 
@@ -32,7 +32,7 @@ REPORTING_DATE_KEY = 20251231
 
 
 def allocate_to_investors(
-    cashflows: DataFrame, commitments: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK
+    cashflows: DataFrame, commitments: DataFrame, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK
 ) -> DataFrame:
     """Split each current fund cashflow over the commitments in force on its date, to the cent."""
     flows = (
@@ -55,7 +55,8 @@ def allocate_to_investors(
     )
     pairs = bounded_pairs(
         comms, flows, "fund_id", "commitment_key", "flow_key", spread_by=["cashflow_id"],
-        rows_per_task=rows_per_task, many_first=False,
+        pairs_per_task=pairs_per_task, many_first=False,
+        counted=(commitments.select(F.col("FundID").alias("fund_id")), cashflows.select(F.col("FundID").alias("fund_id"))),
     )
     allocated = pro_rata_allocate(pairs, ["cashflow_id"], "amount", "commitment_amount", "commitment_id")
     return allocated.select(

@@ -71,6 +71,7 @@ def performance_as_published(nav: DataFrame, cashflows: DataFrame) -> DataFrame:
         bounded_pairs(
             snaps.select("nav_id", "published_at", F.col("first.FundID").alias("fund"), F.col("first.ValuationDateKey").alias("key")),
             known, "fund", "key", "date_key", spread_by=["CashflowID"],
+            counted=(nav.select(F.col("FundID").alias("fund")), cashflows.select(F.col("FundID").alias("fund"))),
         )
         .where("known_from <= published_at AND (known_until IS NULL OR known_until > published_at)")
         .groupBy("nav_id")

@@ -16,7 +16,7 @@ from navline.functions.money import distribution_part, paid_in_part, safe_ratio,
 from navline.functions.text import currency_code
 from navline.operators.asof import cumulative_asof
 from navline.operators.current import current_cashflows, current_valuations, distinct_commitments
-from navline.operators.rangejoin import DEFAULT_ROWS_PER_TASK, bounded_pairs
+from navline.operators.rangejoin import DEFAULT_PAIRS_PER_TASK, bounded_pairs
 from navline.operators.rank import sliced_rank
 from navline.operators.xirr import xirr
 
@@ -26,7 +26,7 @@ REPORTING_DATE_KEY = 20251231
 # Rate of return ------------------------------------------------------------
 
 def xirr_by_snapshot(
-    nav: DataFrame, cashflows: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK
+    nav: DataFrame, cashflows: DataFrame, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK
 ) -> DataFrame:
     """XIRR of each valuation's earlier CHF flows plus its NAV as a terminal flow.
 
@@ -54,7 +54,8 @@ def xirr_by_snapshot(
     )
     earlier = bounded_pairs(
         snaps.select("nav_id", "fund_id", "valuation_date"), daily, "fund_id", "valuation_date", "event_date",
-        spread_by=["event_date"], rows_per_task=rows_per_task,
+        spread_by=["event_date"], pairs_per_task=pairs_per_task,
+        counted=(nav.select(F.col("FundID").alias("fund_id")), cashflows.select(F.col("FundID").alias("fund_id"))),
     ).select("nav_id", "event_date", "amount_chf")
     terminal = snaps.select("nav_id", F.col("valuation_date").alias("event_date"), F.col("nav_amount_chf").alias("amount_chf"))
     rates = xirr(earlier.unionByName(terminal), ["nav_id"], "event_date", "amount_chf")
@@ -331,7 +332,7 @@ def unfunded_reconciliation(mart: DataFrame, commitments: DataFrame) -> DataFram
 
 
 def late_cashflow_impact(
-    nav: DataFrame, cashflows: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK
+    nav: DataFrame, cashflows: DataFrame, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK
 ) -> DataFrame:
     """Valuations that missed flows dated on or before them but delivered after them, sized in CHF.
 
@@ -348,7 +349,8 @@ def late_cashflow_impact(
         F.col("LoadedAt").alias("flow_loaded_at"), "AmountCHF",
     )
     pairs = bounded_pairs(
-        snaps, flows, "fund_id", "valuation_date_key", "flow_key", spread_by=["CashflowID"], rows_per_task=rows_per_task
+        snaps, flows, "fund_id", "valuation_date_key", "flow_key", spread_by=["CashflowID"], pairs_per_task=pairs_per_task,
+        counted=(nav.select(F.col("FundID").alias("fund_id")), cashflows.select(F.col("FundID").alias("fund_id"))),
     ).where(F.col("flow_loaded_at") > F.col("nav_loaded_at"))
     return pairs.groupBy("nav_id", "fund_id", "valuation_date_key").agg(
         F.count(F.lit(1)).alias("late_flow_count"),

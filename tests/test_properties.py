@@ -78,7 +78,7 @@ def test_allocations_sum_exactly_to_each_flow(spark):
 def test_pairs_split_by_any_threshold_equal_the_plain_join(spark, keys, bounds, per_task):
     many = spark.createDataFrame([(k, i, (i * 7) % 31) for i, k in enumerate(keys)], "k int, id int, at int")
     few = spark.createDataFrame([(k, b) for k in range(3) for b in bounds], "k int, bound int")
-    salted = bounded_pairs(few, many, "k", "bound", "at", spread_by=["id"], rows_per_task=per_task)
+    salted = bounded_pairs(few, many, "k", "bound", "at", spread_by=["id"], pairs_per_task=per_task)
     expected = defaultdict(int)
     for k, b in [(k, b) for k in range(3) for b in bounds]:
         for i, mk in enumerate(keys):

@@ -130,7 +130,7 @@ def test_key_integrity_matches_a_direct_count(spark):
 def test_bounded_pairs_split_hot_keys_exactly(spark):
     few = spark.createDataFrame([(k, b) for k in range(3) for b in (5, 50, 500)], "k int, bound int")
     many = spark.createDataFrame([(0 if i % 3 else i % 7, i, i % 600) for i in range(3000)], "k int, id int, at int")
-    salted = bounded_pairs(few, many, "k", "bound", "at", spread_by=["id"], rows_per_task=100)
+    salted = bounded_pairs(few, many, "k", "bound", "at", spread_by=["id"], pairs_per_task=100)
     plain = few.join(many, (few.k == many.k) & (many.at <= few.bound)).select(few.k, "bound", "id", "at")
     assert sorted(salted.collect()) == sorted(plain.collect())
 
