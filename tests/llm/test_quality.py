@@ -47,3 +47,19 @@ def test_without_references_and_rows(documents):
     words = " ".join(f"w{i}" for i in range(200))
     assert quality.assess(documents([(1, words, None, "a")])).first()["kept"]
     assert quality.assess(documents([])).count() == 0
+
+
+def test_clean_texts_stay_in_any_language(documents):
+    """Made-up sentences: each language has its own common words, and one has hardly any documents."""
+    rng = random.Random(3)
+    common = {"en": "the of and to in is that for", "pl": "i w się na nie z do że", "tr": "ve bir bu da için ile çok ne"}
+
+    def sentence(lang):
+        own = common[lang].split()
+        return " ".join(w for i in range(80) for w in (rng.choice(own), f"{rng.choice(['dom', 'kitap', 'river'])}{'abcdefg'[i % 7]}{rng.choice('klmno')}"))
+
+    rows = [(i, sentence(lang), lang, "a") for i, lang in enumerate(["en"] * 20 + ["pl"] * 10 + ["tr"] * 2)]
+    unknown = " ".join(f"{rng.choice(['sana', 'talo', 'joki'])}{'abcdefg'[i % 7]}{rng.choice('klmno')}" for i in range(150))
+    rows += [(40, unknown, None, "a"), (41, unknown, "en", "a"), (42, sentence("pl"), "en", "a")]
+    kept = {r["doc_id"]: r["kept"] for r in quality.assess(documents(rows)).collect()}
+    assert kept == {i: i != 41 for i in kept}
