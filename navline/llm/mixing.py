@@ -123,11 +123,16 @@ def mix_copies(sizes: DataFrame, most: int = 3, **options) -> DataFrame:
 
 
 def _sized(docs: DataFrame, doc_id: str, text: str, source: str) -> DataFrame:
+    """(source, doc_id, size), with a hash of the text beside each id: ids can be NULL or repeat for other texts."""
     return docs.select(
-        F.col(source).alias("source"), F.col(doc_id).alias("doc_id"), F.size(words(F.col(text))).cast("long").alias("size")
+        F.col(source).alias("source"), _identity(doc_id, text).alias("doc_id"), F.size(words(F.col(text))).cast("long").alias("size")
     )
 
 
+def _identity(doc_id: str, text: str) -> Column:
+    return F.struct(F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("print"))
+
+
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """(doc_id, source, size, source_size, target, copies, taken) for every row of ``docs``.
 
@@ -137,16 +142,16 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     """
     copies = mix_copies(_sized(docs, doc_id, text, source), **options)
     return copies.select(
-        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
+        F.col("doc_id.id").alias("doc_id"), "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
     )
 
 
 def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """The rows of the mix, each as often as it was taken, with the columns of ``docs``.
 
-    Where rows agree in id, source and size, one of them stands for all.
+    Where rows agree in id, source and text, one of them stands for all.
     """
-    rows = docs.select(F.struct("*").alias("_row"), F.col(doc_id).alias("_id"), F.col(source).alias("_from"),
+    rows = docs.select(F.struct("*").alias("_row"), _identity(doc_id, text).alias("_id"), F.col(source).alias("_from"),
                        F.size(words(F.col(text))).cast("long").alias("_size"))
     copies = mix_copies(_sized(docs, doc_id, text, source), **options)
     copies = copies.where("copies > 0").groupBy("source", "doc_id", "size").agg(F.sum("copies").cast("int").alias("copies"))

@@ -239,6 +239,12 @@ def fingerprint_links(distinct: DataFrame, distance: int = 3) -> DataFrame:
     )
 
 
+def _linked_fingerprints(prints: DataFrame, distance: int) -> tuple[DataFrame, DataFrame]:
+    """(fp, first_id) for every fingerprint of ``prints``, and (node, component) for those with a near one."""
+    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    return distinct, connected_components(fingerprint_links(distinct, distance))
+
+
 def near_duplicate_groups(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3, seed: int = 42
 ) -> DataFrame:
@@ -251,8 +257,7 @@ def near_duplicate_groups(
     component_id is NULL only where no row of the group has an id.  An empty table gives no rows.
     """
     prints = docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), shingle, seed).alias("fp")).checkpoint()
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    nodes = connected_components(fingerprint_links(distinct, distance))
+    distinct, nodes = _linked_fingerprints(prints, distance)
     linked = distinct.join(nodes, distinct.fp == nodes.node).select("fp", "component", "first_id")
     least = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
     moved = linked.join(least, "component").select("fp", "least_id")
@@ -262,13 +267,19 @@ def near_duplicate_groups(
     )
 
 
-def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def keep_one_per_group(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3, seed: int = 42
+) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group only the row with the smallest doc_id.
 
-    Columns stay as they are.  Where that doc_id repeats, one of its rows stays.  Rows without a doc_id
-    cannot be told apart and all stay.
+    Columns stay as they are.  Where that doc_id repeats within the group, one of its rows stays; rows of other
+    groups stay whether or not they share it.  Rows without a doc_id cannot be told apart and all stay.
     """
-    groups = near_duplicate_groups(docs, doc_id, text, **options)
-    chosen = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(doc_id))
-    kept = docs.join(chosen, doc_id, "left_semi").dropDuplicates([doc_id])
-    return kept.select(docs.columns).union(docs.where(F.col(doc_id).isNull()))
+    rows = docs.where(F.col(doc_id).isNotNull()).select(
+        F.struct("*").alias("_row"), F.col(doc_id).alias("_id"), fingerprints(F.col(text), shingle, seed).alias("_fp")
+    )
+    distinct, nodes = _linked_fingerprints(rows.select(F.col("_id").alias("doc_id"), F.col("_fp").alias("fp")), distance)
+    grouped = distinct.join(nodes, distinct.fp == nodes.node, "left").withColumn("group", F.coalesce("component", "fp"))
+    chosen = grouped.groupBy("group").agg(F.min(F.struct("first_id", "fp")).alias("c")).select("c.*")
+    kept = rows.join(chosen, (F.col("_id") == F.col("first_id")) & (F.col("_fp") == F.col("fp")), "left_semi")
+    return kept.dropDuplicates(["_id", "_fp"]).select("_row.*").union(docs.where(F.col(doc_id).isNull()))

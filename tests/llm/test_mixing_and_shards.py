@@ -67,3 +67,9 @@ def test_shards_are_even_and_gapless(documents):
 def test_empty_tables(documents):
     assert mixing.mix_sources(documents([])).count() == 0
     assert shards.shard_documents(documents([])).count() == 0
+
+
+def test_texts_without_an_id_of_their_own_all_stay(documents):
+    rows = [(None, f"text {i}", "en", "a") for i in range(50)] + [(7, f"other {i}", "en", "a") for i in range(50)]
+    mixed = mixing.mixed_documents(documents(rows)).collect()  # a single source is taken once
+    assert sorted(r["text"] for r in mixed) == sorted(text for _, text, _, _ in rows)

@@ -93,3 +93,9 @@ def test_components_of_chains_and_stars(spark):
     links = spark.createDataFrame(chain + star + [(9, 9), (None, 3), (101, 100)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(links).collect()}
     assert got == {i: 100 for i in range(100, 141)} | {i: 7 for i in [7, *range(200, 260)]}
+
+
+def test_other_texts_under_a_repeated_id_stay(documents):
+    docs = documents([(1, "same text here", "en", "a"), (1, "quite another story", "en", "a"), (2, "same text here", "en", "a")])
+    kept = simhash.keep_one_per_group(docs).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == [(1, "quite another story"), (1, "same text here")]
