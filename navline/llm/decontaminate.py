@@ -3,7 +3,8 @@
 A passage of an item with at most k edits leaves at least one of k + 1 pieces of the item untouched.  All
 pieces of all items go into one multi-pattern automaton; one pass over a text finds every exact piece hit.
 Where pieces hit, Myers' bit-parallel algorithm measures the least edit distance between the item and any
-passage around them.  Lower and upper case and the kind and amount of white space are not edits.
+passage around them.  Lower and upper case and the kind and amount of white space are not edits.  Short items are
+only looked for as they are, between word boundaries: with edits they would turn up by chance.
 
 The automaton is built from at most ``ITEM_CHARS`` characters of items; a larger benchmark is processed in
 several such blocks, each against all documents.
@@ -11,6 +12,7 @@ several such blocks, each against all documents.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -20,6 +22,11 @@ from pyspark.sql import functions as F
 
 ITEM_CHARS = 4_000_000
 LEAKS = "array<struct<item_id: long, edits: int, at: int>>"
+#: Letters of scripts that put no spaces between words: Thai to Tibetan, Burmese, Khmer, kana and Han.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+#: An item's id, its plain text, the edits allowed, and whether it must stand between word boundaries.
+Item = tuple[int | None, str, int, bool]
 
 
 def plain(text: str) -> str:
@@ -56,7 +63,13 @@ def closest_passage(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
-def find_leaks(text: str, automaton, items: list[tuple[int, str, int]]) -> list[tuple[int, int, int]]:
+def splits_word(text: str, at: int) -> bool:
+    """Whether the characters before and after offset ``at`` belong to one word."""
+    pair = text[at - 1 : at + 1] if at else ""
+    return len(pair) == 2 and pair[0].isalnum() and pair[1].isalnum() and not UNSPACED.search(pair)
+
+
+def find_leaks(text: str, automaton, items: list[Item]) -> list[tuple[int | None, int, int]]:
     """(item_id, edits, offset in the plain text) of every item with a passage in ``text`` within its edits."""
     text = plain(text)
     starts: dict[int, set[int]] = {}
@@ -65,7 +78,12 @@ def find_leaks(text: str, automaton, items: list[tuple[int, str, int]]) -> list[
             starts.setdefault(k, set()).add(end + 1 - length - offset)
     out = []
     for k, found in starts.items():
-        item_id, item, edits = items[k]
+        item_id, item, edits, whole = items[k]
+        if whole:
+            at = min((s for s in found if not splits_word(text, s) and not splits_word(text, s + len(item))), default=None)
+            if at is not None:
+                out.append((item_id, 0, at))
+            continue
         best, spans = (edits + 1, 0), []
         for start in sorted(found):  # hits whose surroundings overlap are measured together
             lo, hi = max(0, start - edits), start + len(item) + edits
@@ -78,16 +96,16 @@ def find_leaks(text: str, automaton, items: list[tuple[int, str, int]]) -> list[
             best = min(best, (distance, max(0, lo + end - len(item))))
         if best[0] <= edits:
             out.append((item_id, *best))
-    return sorted(out)
+    return sorted(out, key=lambda leak: (leak[0] is None, leak[0] or 0, *leak[1:]))
 
 
-def leak_finder(items: list[tuple[int, str, int]]):
-    """A column function from a text to its leaks of ``items``: (item_id, plain text, allowed edits)."""
+def leak_finder(items: list[Item]):
+    """A column function from a text to its leaks of ``items``."""
 
     @F.pandas_udf(LEAKS)
     def leaks(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         owners: dict[str, list[tuple[int, int, int]]] = {}
-        for k, (_, item, edits) in enumerate(items):
+        for k, (_, item, edits, _) in enumerate(items):
             for offset, piece in pieces(item, edits):
                 owners.setdefault(piece, []).append((k, offset, len(piece)))
         automaton = ahocorasick.Automaton()
@@ -102,14 +120,15 @@ def leak_finder(items: list[tuple[int, str, int]]):
 
 def benchmark_blocks(
     benchmark: DataFrame, item_id: str, text: str, edit_rate: float, least_chars: int
-) -> Iterator[list[tuple[int, str, int]]]:
-    """Items as (id, plain text, allowed edits), in lists of at most about ``ITEM_CHARS`` characters."""
-    items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(text).alias("t")).where("id IS NOT NULL AND t IS NOT NULL")
+) -> Iterator[list[Item]]:
+    """All items with text, in lists of at most about ``ITEM_CHARS`` characters."""
+    items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(text).alias("t")).where("t IS NOT NULL")
     chars = items.agg(F.sum(F.length("t"))).first()[0] or 0
     blocks = 1 + 2 * chars // ITEM_CHARS if chars > ITEM_CHARS else 1
     for k in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == k).distinct().collect()
-        block = [(i, p, int(len(p) * edit_rate)) for i, p in ((i, plain(t)) for i, t in own) if len(p) >= least_chars]
+        own = items.where(F.pmod(F.xxhash64("id", "t"), F.lit(blocks)) == k).distinct().collect()
+        texts = [(i, p) for i, p in ((i, plain(t)) for i, t in own) if p]
+        block = [(i, p, int(len(p) * edit_rate) if len(p) >= least_chars else 0, len(p) < least_chars) for i, p in texts]
         if block:
             yield block
 
@@ -126,8 +145,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     """(doc_id, item_id, edits, at): one row for each row of ``docs`` and benchmark item it holds a passage of.
 
     A passage counts within ``edit_rate`` edits per character of the item; ``at`` is its offset in the text
-    with white space collapsed.  Items under ``least_chars`` characters are too common to tell and are left
-    out, like NULL items.  NULL and empty texts hold nothing.  Repeated rows are reported each.
+    with white space collapsed.  Items under ``least_chars`` characters count only without edits and as whole
+    words.  Items without an id are reported with a NULL item_id.  NULL and empty texts hold nothing.  Repeated rows are reported each.
     """
     found = docs.select(F.col(doc_id).alias("doc_id"), F.lit(None).cast(LEAKS).alias("l"))
     found = found.limit(0)

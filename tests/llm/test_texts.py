@@ -130,3 +130,12 @@ def test_probabilities_sum_to_one():
     heads = (found[:50] >> np.uint64(16)) << np.uint64(16)
     total = sum(model.probability(heads | c) for c in letters)
     assert np.all(total <= 1 + 1e-9) and np.all(total > 0.9)
+
+
+def test_short_items_and_items_without_id_leak_too(documents, spark):
+    items = [(1, "What is the capital of Australia?"), (2, "art"), (3, "首都是什么"), (4, " "), (None, prose(1, 30))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = ["Quiz: what is  the capital of Australia? Canberra.", "A party starts.", "Modern art.", "澳大利亚的首都是什么呢", f"so {items[4][1]} then", "none"]
+    found = decontaminate.benchmark_leaks(documents(texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["edits"]) for r in found} == {(0, 1, 0), (2, 2, 0), (3, 3, 0), (4, None, 0)}
+    assert sorted(r["doc_id"] for r in decontaminate.remove_leaking(documents(texts), benchmark).collect()) == [1, 5]
