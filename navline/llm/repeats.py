@@ -4,8 +4,9 @@ A text is cut into lines, and lines into clauses, so that a passage copied from
 From each clause on, as many as it takes to reach ``GRAM_WORDS`` words form a gram.  Winnowing keeps the
 smallest hash of every ``WINDOW`` grams in a row, and every gram that is a single clause, as fingerprints: two
 copies of a long enough passage are sure to share one, whatever stands around them.  Each fingerprint is joined
-with its first occurrence only, never with all others, so a passage in a third of all documents costs as many
-rows as it has copies.
+with its first occurrence, and with the first that has the same clause before it or after it: the very first may
+hold a common phrase alone, not the passage around it.  It is never joined with all others, so a passage in a
+third of all documents costs a few rows for each copy.
 
 Around each joined fingerprint the match is extended both ways, clause by clause, by comparing hashes of
 the ``WINDOW`` clauses on either side; that reaches the next fingerprint or the end of the passage.  Matches
@@ -98,11 +99,20 @@ def repeated_ranges(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     schema = "gram long, id long, at int, span int, before long, after long"
     grams = written(rows.mapInPandas(_fingerprint_rows, schema))
     place = F.struct("id", "at", "before", "after")
-    first = grams.groupBy("gram").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = grams.join(spread(first.select("gram", "first")), "gram").where("id != first.id OR at != first.at")
-    return later.select(
-        "id", F.expr(f"at - {_alike('before', 'first.before')}").alias("a"), F.expr(f"at + span + {_alike('after', 'first.after')}").alias("b"),
-    ).distinct().groupBy("id").agg(F.sort_array(F.collect_list(F.struct("a", "b"))).alias("ranges"))
+
+    def matches(side: str | None) -> DataFrame:
+        """What every fingerprint shares with the first one that has the same nearest clause on ``side``."""
+        near = F.expr(f"{side} & 2097151L") if side else F.lit(0)
+        rows = grams.withColumn("near", near)
+        rows = rows.where("near != 0") if side else rows
+        first = rows.groupBy("gram", "near").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        later = rows.join(spread(first.drop("n")), ["gram", "near"]).where("id != first.id OR at != first.at")
+        return later.select(
+            "id", F.expr(f"at - {_alike('before', 'first.before')}").alias("a"),
+            F.expr(f"at + span + {_alike('after', 'first.after')}").alias("b"),
+        )
+
+    return matches(None).union(matches("before")).union(matches("after")).distinct().groupBy("id").agg(F.sort_array(F.collect_list(F.struct("a", "b"))).alias("ranges"))
 
 
 def cut_runs(text: str, ranges: list[tuple[int, int]], least_words: int) -> tuple[str, int]:

@@ -139,3 +139,22 @@ def test_short_items_and_items_without_id_leak_too(documents, spark):
     found = decontaminate.benchmark_leaks(documents(texts), benchmark).collect()
     assert {(r["doc_id"], r["item_id"], r["edits"]) for r in found} == {(0, 1, 0), (2, 2, 0), (3, 3, 0), (4, None, 0)}
     assert sorted(r["doc_id"] for r in decontaminate.remove_leaking(documents(texts), benchmark).collect()) == [1, 5]
+
+
+def test_a_passage_goes_though_its_common_phrase_stands_elsewhere_first(documents):
+    def parts(seed):
+        """Six clauses of ten words, and two texts that hold them."""
+        own = [prose(1000 * seed + i, 10).replace(".", "") + "," for i in range(6)]
+        return own, [f"{prose(seed + a, 81)} {' '.join(own)} {prose(seed + a + 1, 81)}" for a in (300, 600)]
+
+    def shared(texts):
+        one, two = (set(repeats.fingerprints(*repeats.clauses(t)[1:])[2].tolist()) for t in texts)
+        return one & two
+
+    def middle(own):
+        return set(repeats.fingerprints(*repeats.clauses(" ".join(own[2:4]))[1:])[2].tolist())
+
+    own, texts = next(p for p in map(parts, range(1, 500)) if shared(p[1]) == middle(p[0]))
+    first = f"{prose(7, 81)} {' '.join(own[2:4])} {prose(8, 81)}"
+    gone = {r["doc_id"]: r["words_removed"] for r in repeats.remove_repeats(documents([first, *texts])).collect()}
+    assert gone == {0: 0, 1: 0, 2: 60}
