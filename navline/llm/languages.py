@@ -24,17 +24,19 @@ from navline.llm.sampling import sample_by_key
 
 ORDER, BITS = 4, 16
 CHUNK = 1_000_000
+#: Stands for all letters beyond 16 bits; no character has this code.
+OTHER = 0xFFFF
 
 
 def letter_table() -> np.ndarray:
-    """For each 16-bit code its own code if it is a letter, else 0."""
-    return np.array([c if chr(c).isalpha() else 0 for c in range(1 << BITS)], dtype=np.uint64)
+    """For each code point 0 if it is no letter, else its own code, or ``OTHER`` if that has more than 16 bits."""
+    return np.array([min(c, OTHER) if chr(c).isalpha() else 0 for c in range(0x110000)], dtype=np.uint64)
 
 
 def letters(text: str | None, table: np.ndarray) -> np.ndarray:
     """Codes of the letters of ``text``, with a zero for each run between them, before the first and after the last."""
     raw = np.frombuffer(f" {text or ''} ".lower().encode("utf-32-le", "replace"), dtype=np.uint32)
-    codes = table[raw & 0xFFFF]
+    codes = table[raw]
     keep = codes > 0
     keep[1:] |= codes[:-1] > 0
     keep[0] = True

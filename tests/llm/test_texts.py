@@ -141,6 +141,12 @@ def test_short_items_and_items_without_id_leak_too(documents, spark):
     assert sorted(r["doc_id"] for r in decontaminate.remove_leaking(documents(texts), benchmark).collect()) == [1, 5]
 
 
+def test_letters_beyond_the_basic_plane():
+    table = languages.letter_table()
+    assert not languages.letters("\U0001f914 \U0001f923", table).any()
+    assert languages.letters("a\U00020000", table).tolist() == [0, ord("a"), languages.OTHER, 0]
+
+
 def test_a_passage_goes_though_its_common_phrase_stands_elsewhere_first(documents):
     def parts(seed):
         """Six clauses of ten words, and two texts that hold them."""
