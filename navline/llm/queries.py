@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navline.llm import (
-    decontaminate, languages, licences, mixing, quality, repeats, shards, simhash, tokens, toxicity,
+    decontaminate, languages, licences, manifest, mixing, quality, repeats, shards, simhash, tokens, toxicity,
 )
 
 
@@ -76,3 +76,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of thirty words or more that an earlier one already has."""
     return repeats.remove_repeats(_table(spark, folder, "documents"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the Merkle manifest, checked after half of the documents lose their line feeds."""
+    docs = _table(spark, folder, "documents")
+    values = ["doc_id", "source", "lang", "n_chars", "text"]
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    changed = F.when(chosen, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    docs = docs.withColumn("given", manifest.row_digest(*[changed if v == "text" else F.col(v) for v in values]))
+    proven = manifest.dataset_manifest(docs, values, keep=("doc_id", "given"))
+    folded = proven.withColumn("folded_root", manifest.fold(F.col("given"), F.col("proof")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
