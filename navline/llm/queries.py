@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navline.llm import (
-    decontaminate, languages, licences, manifest, mixing, quality, repeats, shards, simhash, tokens, toxicity,
+    decontaminate, languages, licences, manifest, mixing, quality, repeats, shards, simhash, tokens, toxicity, whitening,
 )
 
 
@@ -91,3 +91,9 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the sixteen components of most variance, scaled to variance one."""
+    white = whitening.whiten(_table(spark, folder, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
