@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navline.llm import (
-    decontaminate, languages, licences, manifest, mixing, quality, repeats, shards, simhash, tokens, toxicity, whitening,
+    decontaminate, languages, licences, maintext, manifest, mixing, quality, repeats, shards, simhash, tokens, toxicity, whitening,
 )
 
 
@@ -97,3 +97,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding on the sixteen components of most variance, scaled to variance one."""
     white = whitening.whiten(_table(spark, folder, "embeddings"))
     return white.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and other parts of its host's template."""
+    return maintext.extract_main_text(_table(spark, folder, "pages"))
