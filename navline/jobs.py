@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 import os
 
 from navline.plans import assets, fx, intermediate, investors, mart, outlook, performance, quality, reports, staging
-from navline.plans import calendar, star, warehouse
+from navline.plans import calendar, drawdowns, register, star, versions, warehouse
 from navline.sources.extracts import RawTables
 from navline.sources.landing import land_from_folder
 from navline.sources.store import TableStore, session_root, source_scope
-from navline.streaming import deliveries, incremental, quarter_flows
+from navline.streaming import deliveries, incremental, matching, quarter_flows
 
 
 def _raw(spark: SparkSession, folder: str) -> RawTables:
@@ -311,6 +311,16 @@ def asset_vs_fund_nav(spark: SparkSession, folder: str) -> DataFrame:
     return assets.asset_vs_fund_nav(raw.nav, raw.asset_snapshots)
 
 
+def exit_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return assets.exit_uplift(raw.assets, raw.asset_snapshots)
+
+
+def assets_by_fund_phase(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return assets.assets_by_fund_phase(raw.assets, raw.funds)
+
+
 def convert_to_chf(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     return fx.convert_to_chf(raw.cashflows, raw.fx_rates)
@@ -408,6 +418,36 @@ def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.refresh_mart(spark, _store(spark, folder), _raw(spark, folder))
 
 
+def allocation_matching(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder)
+    sources = [os.path.join(folder, f"{name}*.parquet") for name in ("cashflows", "investor_cashflows")]
+    return matching.run_allocation_matching(spark, *sources, store, store.checkpoint_location("allocation_matching"))
+
+
+def version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.version_changes(_store(spark, folder), _raw(spark, folder).cashflows)
+
+
+# Drawdowns and the investor register ----------------------------------------
+
+def call_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    return drawdowns.call_campaigns(_raw(spark, folder).cashflows)
+
+
+def rolling_call_pace(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return drawdowns.rolling_call_pace(raw.cashflows, raw.funds)
+
+
+def investor_reach(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return register.investor_reach(_store(spark, folder), raw.commitments, raw.funds, raw.investors)
+
+
+def investor_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return register.investor_name_matches(_raw(spark, folder).investors)
+
+
 # Calendar --------------------------------------------------------------------
 
 def date_dim_consistency(spark: SparkSession, folder: str) -> DataFrame:

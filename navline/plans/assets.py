@@ -1,5 +1,5 @@
-"""Portfolio-asset jobs: gross multiples and rates of return, realisations, snapshot
-gaps and the reconciliation of fund NAV with the fair value of its assets."""
+"""Portfolio-asset jobs: gross multiples and rates of return, realisations and how they compare with the books,
+holdings by phase of the fund's life, snapshot gaps and the reconciliation of fund NAV with the fair value of its assets."""
 
 from __future__ import annotations
 
@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from navline.functions.dates import date_from_key
 from navline.functions.money import safe_ratio
-from navline.operators.current import current_cashflows, current_valuations, distinct_asset_snapshots, distinct_by_key
+from navline.operators.current import (
+    current_cashflows, current_valuations, distinct_asset_snapshots, distinct_by_key, distinct_funds,
+)
+from navline.operators.nearest import nearest_earlier
+from navline.operators.overlap import overlapping
 from navline.operators.xirr import xirr
 
 
@@ -126,3 +130,56 @@ def asset_gross_irr(cashflows: DataFrame, asset_snapshots: DataFrame, assets: Da
         .join(rates, "AssetID", "left")
         .select(F.col("AssetID").alias("asset_id"), F.col("FundID").alias("fund_id"), "xirr")
     )
+
+
+def exit_uplift(assets: DataFrame, asset_snapshots: DataFrame, days_before: int = 90) -> DataFrame:
+    """Proceeds of each exited asset against its last fair value at least ``days_before`` days before the exit.
+
+    A valuation close to the exit already knows the price, so the mark is the newest snapshot up to ``days_before`` days
+    earlier.  What came in since then is the difference in cumulative proceeds to the newest snapshot from the exit on.
+    """
+    snaps = asset_snapshots.select("AssetID", "AssetSnapshotID", "FairValue", "CumulativeProceeds", date_from_key("ValuationDateKey").alias("day"))
+    figures, newest = F.struct("day", "FairValue", "CumulativeProceeds"), F.col("AssetSnapshotID")
+    exits = distinct_by_key(assets, "AssetID").select("AssetID", "FundID", date_from_key("ExitDateKey").alias("exit_date"))
+    exits = exits.where("exit_date IS NOT NULL").withColumn("mark_by", F.date_sub("exit_date", days_before))
+    marked = nearest_earlier(exits, snaps, ["AssetID"], "mark_by", "day", figures, newest, "mark")
+    last = snaps.where("day IS NOT NULL").groupBy("AssetID").agg(F.max_by(figures, F.struct("day", "AssetSnapshotID")).alias("last"))
+    joined = marked.join(last, "AssetID", "left")
+    proceeds = "CASE WHEN last.day >= exit_date THEN last.CumulativeProceeds - mark.CumulativeProceeds END"
+    return joined.selectExpr(
+        "AssetID AS asset_id", "FundID AS fund_id", "exit_date", "mark.day AS mark_date", "mark.FairValue AS mark_fair_value",
+        f"CAST({proceeds} AS DECIMAL(38,2)) AS exit_proceeds",
+    ).withColumn("uplift", safe_ratio("exit_proceeds - mark_fair_value", "mark_fair_value"))
+
+
+PHASES = ("before first close", "investment period", "harvest", "past term")
+
+
+def assets_by_fund_phase(assets: DataFrame, funds: DataFrame, until: str = "2025-12-31") -> DataFrame:
+    """The days that each asset was held in every phase of its fund's life, up to and including ``until``.
+
+    A phase ends the day before the next one starts: at the first close, after the investment period and after the
+    fund's life, both counted in years from the first close.
+    """
+    entry, exit_ = date_from_key("EntryDateKey"), date_from_key("ExitDateKey")
+    held = distinct_by_key(assets, "AssetID").where((exit_.isNotNull() | F.col("ExitDateKey").isNull())).select(
+        "AssetID", "FundID", "EntryCostCHF", entry.alias("bought"),
+        F.least(F.date_sub(exit_, 1), F.lit(until).cast("date")).alias("held_to"),
+    )
+    span = held.where("bought <= held_to").groupBy("FundID").agg(F.min("bought").alias("first"), F.max("held_to").alias("last"))
+    closed = date_from_key("FirstCloseDateKey")
+    lives = distinct_funds(funds).select(
+        "FundID", closed.alias("_1"), F.add_months(closed, F.col("InvestmentPeriodYears") * 12).alias("_2"),
+        F.add_months(closed, F.col("FundLifeYears") * 12).alias("_3"),
+    ).where("_1 IS NOT NULL").join(span, "FundID")
+    starts = ["first", "_1", "greatest(_1, _2)", "greatest(_1, _2, _3)"]
+    ends = [f"date_sub({s}, 1)" for s in starts[1:]] + ["last"]
+    each = ", ".join(
+        f"struct('{p}' AS phase, greatest(first, {a}) AS phase_from, least(last, {b}) AS phase_to)" for p, a, b in zip(PHASES, starts, ends)
+    )
+    phases = lives.selectExpr("FundID", f"inline(array({each}))")
+    both = overlapping(held, phases, ["FundID"], ("bought", "held_to"), ("phase_from", "phase_to"))
+    return both.selectExpr(
+        "AssetID AS asset_id", "phase", "FundID AS fund_id", "from_date", "to_date", "datediff(to_date, from_date) + 1 AS days",
+        "from_date = bought AS bought_in_phase", "EntryCostCHF AS entry_cost_chf",
+    )

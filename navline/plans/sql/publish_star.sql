@@ -1,69 +1,6 @@
-SELECT 'dim_fund' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM (
-WITH fd AS (SELECT * FROM funds QUALIFY row_number() OVER (PARTITION BY FundID ORDER BY FundID) = 1)
-SELECT FundID AS fund_id, FundCode AS fund_code, FundName AS fund_name, VintageYear AS vintage_year,
-  Strategy AS strategy, SubStrategy AS sub_strategy, Geography AS geography, SectorFocus AS sector_focus,
-  BaseCurrency AS base_currency, ReportingCurrency AS reporting_currency, FundSize AS fund_size,
-  CASE WHEN FundSizeFXDateKey BETWEEN 10000101 AND 99991231 THEN CAST(try_strptime(CAST(FundSizeFXDateKey AS VARCHAR), '%Y%m%d') AS DATE) END AS fund_size_fx_date, FundSizeFXRateToCHF AS fund_size_fx_rate_to_chf,
-  FundSizeCHFAtFinalClose AS fund_size_chf_final_close, CASE WHEN FirstCloseDateKey BETWEEN 10000101 AND 99991231 THEN CAST(try_strptime(CAST(FirstCloseDateKey AS VARCHAR), '%Y%m%d') AS DATE) END AS first_close_date,
-  CASE WHEN FinalCloseDateKey BETWEEN 10000101 AND 99991231 THEN CAST(try_strptime(CAST(FinalCloseDateKey AS VARCHAR), '%Y%m%d') AS DATE) END AS final_close_date, InvestmentPeriodYears AS investment_period_years,
-  FundLifeYears AS fund_life_years, MgmtFeeRateIP AS mgmt_fee_rate_ip, MgmtFeeRatePostIP AS mgmt_fee_rate_post_ip,
-  CarryRate AS carry_rate, PreferredReturnRate AS preferred_return_rate, CommitmentStyle AS commitment_style,
-  Manager AS manager, Domicile AS domicile, Status AS fund_status, ESGArticle AS esg_article
-FROM fd
-)
-UNION ALL
-SELECT 'dim_date' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM (
-SELECT DateKey AS date_id, CASE WHEN DateKey BETWEEN 10000101 AND 99991231 THEN CAST(try_strptime(CAST(DateKey AS VARCHAR), '%Y%m%d') AS DATE) END AS full_date, DayNumber AS day_number, DayName AS day_name,
-  DayOfWeekISO AS day_of_week_iso, WeekOfYear AS week_of_year, Month AS month_number, MonthName AS month_name,
-  MonthShort AS month_short, Quarter AS quarter_label, QuarterNum AS quarter_number, Year AS calendar_year,
-  YearQuarter AS year_quarter, YearMonth AS year_month, MonthStartFlag AS month_start_flag,
-  MonthEndFlag AS month_end_flag, QuarterStartFlag AS quarter_start_flag, QuarterEndFlag AS quarter_end_flag,
-  YearStartFlag AS year_start_flag, YearEndFlag AS year_end_flag, IsWeekendFlag AS is_weekend_flag
-FROM date_dim
-)
-UNION ALL
-SELECT 'dim_investor' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM (
-WITH iv AS (SELECT * FROM investors QUALIFY row_number() OVER (PARTITION BY InvestorID ORDER BY InvestorID) = 1)
-SELECT InvestorID AS investor_id, InvestorCode AS investor_code, InvestorName AS investor_name,
-  InvestorType AS investor_type, InvestorChannel AS investor_channel, Region AS region, Country AS country,
-  BaseCurrency AS base_currency, CommitmentBucket AS commitment_bucket,
-  RelationshipStartYear AS relationship_start_year, OnboardingOffice AS onboarding_office,
-  ESGPreference AS esg_preference, TaxStatus AS tax_status, InvestorStatus AS investor_status
-FROM iv
-)
-UNION ALL
-SELECT 'fact_cashflows' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM (
-WITH cf AS (SELECT * FROM cashflows QUALIFY row_number() OVER (PARTITION BY CashflowID ORDER BY LoadedAt DESC) = 1)
-SELECT CashflowID AS cashflow_id, CashflowRef AS cashflow_ref, FundID AS fund_id, DateKey AS date_id,
-  NoticeDateKey AS notice_date_id, DueDateKey AS due_date_id, AssetID AS asset_id, AssetCode AS asset_code,
-  CASE WHEN DateKey BETWEEN 10000101 AND 99991231 THEN CAST(try_strptime(CAST(DateKey AS VARCHAR), '%Y%m%d') AS DATE) END AS cashflow_date, CASE WHEN NoticeDateKey BETWEEN 10000101 AND 99991231 THEN CAST(try_strptime(CAST(NoticeDateKey AS VARCHAR), '%Y%m%d') AS DATE) END AS notice_date, CASE WHEN DueDateKey BETWEEN 10000101 AND 99991231 THEN CAST(try_strptime(CAST(DueDateKey AS VARCHAR), '%Y%m%d') AS DATE) END AS due_date,
-  Type AS cashflow_type, CashflowCategory AS cashflow_category, Amount AS amount, Currency AS currency,
-  FXRateToCHF AS fx_rate_to_chf, AmountCHF AS amount_chf,
-  CAST(CASE WHEN Amount < 0 THEN -Amount ELSE 0 END AS DECIMAL(19,2)) AS paid_in_amount, CAST(CASE WHEN Amount > 0 THEN Amount ELSE 0 END AS DECIMAL(19,2)) AS distribution_amount,
-  CAST(CASE WHEN AmountCHF < 0 THEN -AmountCHF ELSE 0 END AS DECIMAL(19,2)) AS paid_in_amount_chf, CAST(CASE WHEN AmountCHF > 0 THEN AmountCHF ELSE 0 END AS DECIMAL(19,2)) AS distribution_amount_chf,
-  Amount AS signed_amount, AmountCHF AS signed_amount_chf, Quarter AS quarter, Status AS status,
-  BatchID AS batch_id, LoadedAt AS loaded_at
-FROM cf
-)
-UNION ALL
-SELECT 'fact_nav' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM (
-WITH nv AS (SELECT * FROM nav QUALIFY row_number() OVER (PARTITION BY NAVID ORDER BY LoadedAt DESC) = 1)
-SELECT NAVID AS nav_id, FundID AS fund_id, ValuationDateKey AS date_id, CASE WHEN ValuationDateKey BETWEEN 10000101 AND 99991231 THEN CAST(try_strptime(CAST(ValuationDateKey AS VARCHAR), '%Y%m%d') AS DATE) END AS valuation_date,
-  QuarterEnd AS quarter_end, QuarterSequence AS quarter_sequence, NAV AS nav_amount,
-  UnfundedCommitment AS unfunded_commitment, Currency AS currency, FXRateToCHF AS fx_rate_to_chf,
-  NAVCHF AS nav_amount_chf, UnfundedCommitmentCHF AS unfunded_commitment_chf,
-  ValuationStatus AS valuation_status, LoadedAt AS loaded_at
-FROM nv
-)
-UNION ALL
-SELECT 'fact_commitments' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM (
-WITH cm AS (SELECT * FROM commitments QUALIFY row_number() OVER (PARTITION BY CommitmentID ORDER BY CommitmentID) = 1)
-SELECT CommitmentID AS commitment_id, CommitmentRef AS commitment_ref, FundID AS fund_id, InvestorID AS investor_id,
-  CommitmentDateKey AS date_id, CASE WHEN CommitmentDateKey BETWEEN 10000101 AND 99991231 THEN CAST(try_strptime(CAST(CommitmentDateKey AS VARCHAR), '%Y%m%d') AS DATE) END AS commitment_date, CommitmentAmount AS commitment_amount,
-  CommitmentCurrency AS commitment_currency, FXRateToCHF AS fx_rate_to_chf,
-  CommitmentAmountCHF AS commitment_amount_chf, CommitmentPctOfFund AS commitment_pct_of_fund,
-  ClosingRound AS closing_round, CommitmentStatus AS commitment_status, SideLetterFlag AS side_letter_flag,
-  MostFavoredNationFlag AS most_favored_nation_flag, CoInvestmentRightsFlag AS co_investment_rights_flag,
-  FeeTermsBucket AS fee_terms_bucket, RecordSource AS record_source
-FROM cm
-)
+SELECT 'dim_fund' AS table_name, count(DISTINCT FundID) AS row_count FROM funds
+UNION ALL SELECT 'dim_date', count(*) FROM date_dim
+UNION ALL SELECT 'dim_investor', count(DISTINCT InvestorID) FROM investors
+UNION ALL SELECT 'fact_cashflows', count(DISTINCT CashflowID) FROM cashflows
+UNION ALL SELECT 'fact_nav', count(DISTINCT NAVID) FROM nav
+UNION ALL SELECT 'fact_commitments', count(DISTINCT CommitmentID) FROM commitments

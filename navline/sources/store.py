@@ -53,6 +53,14 @@ def checkpoint_root(spark: SparkSession, fallback_root: str) -> str:
     return configured.rstrip("/") if configured else fallback_root.rstrip("/") + "/_checkpoints"
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the checkpoint folder, so that all later uses see the same rows."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_root(df.sparkSession, session_root(df.sparkSession)))
+    return df.checkpoint()
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -146,12 +154,22 @@ class TableStore:
         return None if version is None else self.read_part(version, part, schema)
 
     def register(self, namespace: str, table: str, part: str = "data") -> None:
-        """Point the catalog table ``namespace.table`` at the current version (namespace created if absent)."""
+        """Point the catalog table ``namespace.table`` at the current version (namespace created if absent).
+
+        An existing table is moved to the new version in one step, so readers always find it.  Only a table whose
+        columns have changed is dropped and created again.
+        """
         version = self.current(namespace, table)
         if version is None:
             return
+        name, location = f"`{namespace}`.`{table}`", f"{version}/{part}"
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-        self.spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")
-        self.spark.sql(
-            f"CREATE TABLE `{namespace}`.`{table}` USING parquet LOCATION '{version}/{part}'"
-        )
+        if self.spark.catalog.tableExists(f"{namespace}.{table}"):
+            columns = lambda df: [(f.name, f.dataType) for f in df.schema]
+            empty = self.spark.sql(f"SELECT * FROM {name} LIMIT 0")
+            if columns(empty) == columns(self.read_part(version, part)):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+                self.spark.catalog.refreshTable(name)
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")

@@ -4,15 +4,16 @@ Applying a batch appends its rows to a log; the current table is the log's newes
 row per CashflowID, chosen when it is read.  So no run rewrites what is stored,
 batches can arrive in any order, and a row that is appended twice changes nothing.
 
-A batch is applied once the log holds it.  All rows of a batch are written by one
-task, into one file that appears as soon as that task commits.  A run that is
-stopped therefore leaves whole batches behind, and the next one goes on with the
-rest.
+A delivered row is pending until the log holds it, so a batch may come in several
+parts.  A small batch is written whole by one task, a large one by several, and
+each file appears as soon as its task commits.  A run that is stopped leaves
+what it has finished, and the next one goes on with the rest.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from navline.operators.current import current_cashflows
 from navline.sources.schemas import CASHFLOWS
@@ -20,6 +21,7 @@ from navline.sources.store import TableStore
 
 NAMESPACE = "current"
 TABLE = "cashflow_deliveries"
+ROWS_PER_TASK = 1_000_000
 
 
 def delivery_log(store: TableStore, namespace: str = NAMESPACE, table: str = TABLE) -> DataFrame:
@@ -30,15 +32,19 @@ def delivery_log(store: TableStore, namespace: str = NAMESPACE, table: str = TAB
     return store.spark.read.schema(CASHFLOWS.schema).parquet(path)
 
 
-def pending_batches(deliveries: DataFrame, log: DataFrame) -> DataFrame:
-    """Rows of ``deliveries`` whose batch is not in ``log``, each batch whole in one partition.
+def pending_batches(deliveries: DataFrame, log: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Rows of ``deliveries`` that are not in ``log``, each batch whole in one partition up to ``rows_per_task`` rows.
 
-    Rows without a BatchID are always pending.
+    A row is known by its CashflowID, LoadedAt and BatchID, any of which may be NULL.
     """
-    applied = log.select("BatchID").distinct()
-    return deliveries.select(*CASHFLOWS.column_names).join(applied, "BatchID", "left_anti").select(
-        *CASHFLOWS.column_names
-    ).repartition("BatchID")
+    names = ["CashflowID", "LoadedAt", "BatchID"]
+    applied = log.select(*[F.col(c).alias(f"_{c}") for c in names])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names]
+    pending = deliveries.select(*CASHFLOWS.column_names).join(applied, same, "left_anti")
+    large = pending.groupBy(F.col("BatchID").alias("_of")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_task)
+    parts = F.coalesce(F.ceil(F.col("_n") / rows_per_task), F.lit(1))
+    split = pending.join(F.broadcast(large), F.col("BatchID").eqNullSafe(F.col("_of")), "left")  # at most one in rows_per_task rows
+    return split.repartition("BatchID", F.pmod(F.xxhash64("CashflowID"), parts)).select(*CASHFLOWS.column_names)
 
 
 def append_batches(pending: DataFrame, store: TableStore, namespace: str = NAMESPACE, table: str = TABLE) -> None:

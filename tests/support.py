@@ -33,7 +33,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, Decimal):
         return format(v.normalize(), "f") if v == v else None
     if isinstance(v, (dt.datetime, dt.date)):
@@ -46,7 +46,8 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    """Rows in order of their exact values, then of their doubles, so that rounding does not change the order."""
+    return tuple((x is None, str(x)) for x in row if not isinstance(x, float)), tuple(x for x in row if isinstance(x, float))
 
 
 def rows_of_spark(df) -> list[tuple]:
@@ -60,9 +61,10 @@ def rows_of_sql(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _agree(a: tuple, b: tuple) -> bool:
-    """Equal values; doubles may differ in their thirteenth digit, since sums depend on the order of their terms."""
+    """Equal values; doubles may differ in their tenth digit, since sums depend on the order of their terms."""
     return all(
-        x == y or isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-13) for x, y in zip(a, b)
+        x == y or isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+        for x, y in zip(a, b)
     )
 
 

@@ -66,6 +66,31 @@ def test_merge_goes_on_after_a_stop(spark, scratch):
     assert delivery_log(store).count() == cashflows.count()
 
 
+def test_merge_takes_a_batch_in_parts_and_rows_without_a_batch(spark, scratch):
+    cashflows = RawTables(spark, support.data_dir("odd")).cashflows
+    one = cashflows.withColumn("BatchID", F.lit("B"))
+    none = cashflows.withColumn("BatchID", F.lit(None).cast("string"))
+    for name, rows in (("one", one), ("none", none)):
+        store = _store(spark, os.path.join(scratch, name))
+        merge_cashflow_deliveries(store, rows.where("CashflowID % 2 = 0"))
+        merge_cashflow_deliveries(store, rows)
+        result = merge_cashflow_deliveries(store, rows)
+        assert delivery_log(store).count() == rows.count()
+        assert result.count() == rows.select("CashflowID").distinct().count()
+
+
+def test_large_batch_is_written_by_several_tasks(spark, scratch):
+    cashflows = RawTables(spark, support.data_dir("odd")).cashflows.withColumn("BatchID", F.lit("B"))
+    pending = pending_batches(cashflows, delivery_log(_store(spark, scratch)), rows_per_task=500)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        held = pending.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["count"] for r in held) == cashflows.count()
+    assert len(held) > 1 and max(r["count"] for r in held) < 0.7 * cashflows.count()
+
+
 def test_stream_reads_new_deliveries_incrementally(spark, scratch):
     path = support.data_dir("odd")
     landing = os.path.join(scratch, "landing")
