@@ -1,154 +1,170 @@
 """Removal of passages that already stand in an earlier document, or earlier in the same one.
 
-A text is cut into lines, and lines into clauses, so that a passage copied from mid-sentence on is still found.
-From each clause on, as many as it takes to reach ``GRAM_WORDS`` words form a gram.  Winnowing keeps the
-smallest hash of every ``WINDOW`` grams in a row, and every gram that is a single clause, as fingerprints: two
-copies of a long enough passage are sure to share one, whatever stands around them.  Each fingerprint is joined
-with its first occurrence, and with the first that has the same clause before it or after it: the very first may
-hold a common phrase alone, not the passage around it.  It is never joined with all others, so a passage in a
-third of all documents costs a few rows for each copy.
-
-Around each joined fingerprint the match is extended both ways, clause by clause, by comparing hashes of
-the ``WINDOW`` clauses on either side; that reaches the next fingerprint or the end of the passage.  Matches
-that touch form a run; runs of ``least_words`` words or more are deleted from all but the first occurrence.
+A passage may be copied from the middle of a line on, so a text is taken as the lines of ``GRAM`` words that begin
+at each of its words.  Winnowing keeps the smallest hash of every ``WINDOW`` lines in a row as fingerprints.  Neighbouring
+fingerprints are no further apart than a line is long, so those that two copies share cover their passage without
+gaps, but for up to ``WINDOW - 1`` words at either end.
+
+Each fingerprint is joined with its first occurrence, never with all others, so a passage in a third of all documents
+costs one row for each copy.  Fingerprints in a row that have an earlier occurrence form a run.  A run is extended both
+ways, word by word, as far as the text around it agrees with the text around the first occurrence; runs of
+``least_words`` words or more are deleted.  The first occurrence of a common phrase may stand in other surroundings, so
+only passages of ``least_words + 2 * (WINDOW - 1)`` words are sure to go: fifty by default.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navline.llm.common import carry, spread, uncarry, written
 
-CLAUSE = re.compile(r"[^\n.!?,;:]*[\n.!?,;:]+\s*|[^\n.!?,;:]+$")
-GRAM_WORDS, WINDOW = 16, 3
-NONE = np.uint64(0)
-
-
-def clauses(text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The clauses of ``text``, which joined give it back, with their hashes and numbers of words."""
-    parts = CLAUSE.findall(text)
-    words = [p.lower().split() for p in parts]
-    hashes = np.array([xxhash.xxh64_intdigest(" ".join(w)) for w in words], dtype=np.uint64)
-    return parts, hashes, np.array([len(w) for w in words], dtype=np.int64)
-
-
-def fingerprints(hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Winnowed grams: first clause, number of clauses, hash."""
-    upto = np.concatenate([[0], np.cumsum(words)])
-    ends = np.searchsorted(upto, upto[:-1] + GRAM_WORDS)
-    starts = np.flatnonzero((ends <= len(words)) & (words > 0))
-    spans = ends[starts] - starts
-    grams = np.zeros(len(starts), dtype=np.uint64)
-    for k in range(int(spans.max(initial=0))):
-        own = spans > k
-        mixed = (grams[own] ^ hashes[starts[own] + k]) * np.uint64(0x9E3779B97F4A7C15)
-        grams[own] = mixed ^ (mixed >> np.uint64(29))
-    if len(grams) > WINDOW:
-        rows = np.lib.stride_tricks.sliding_window_view(grams, WINDOW)
-        last_least = WINDOW - 1 - rows[:, ::-1].argmin(axis=1)
-        chosen = np.zeros(len(grams), dtype=bool)
-        chosen[last_least + np.arange(len(rows))] = True
-        chosen |= spans == 1
+GRAM, WINDOW = 16, 11
+FINGERPRINTS = "ats array<int>, grams array<long>"
+RUNS = "array<struct<a:int,b:int,left:long,left_at:int,right:long,right_at:int>>"
+SURROUNDINGS = "array<struct<at:int,before:array<long>,after:array<long>>>"
+AROUND = 32  # words on either side of an occurrence that a run can be extended by
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+
+
+def word_hashes(text: str) -> np.ndarray:
+    words = text.lower().split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, dtype=np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps)
+
+
+def fingerprints(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of the winnowed lines of a text; a text shorter than a line has none."""
+    n = len(words) - GRAM + 1
+    if n < 1:
+        return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
+    upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(BASE, len(words)))])
+    lines = (upto[GRAM:] - upto[:-GRAM]) * _powers(INVERSE, n)
+    lines = (lines ^ (lines >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    lines ^= lines >> np.uint64(32)
+    if n <= WINDOW:
+        at = np.array([lines.argmin()])
     else:
-        chosen = np.ones(len(grams), dtype=bool)
-    return starts[chosen], spans[chosen], grams[chosen]
-
-
-def around(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest ``WINDOW`` clauses before and after each gram, 21 bits of hash for each, nearest lowest."""
-    short = np.concatenate([np.zeros(WINDOW, np.uint64), (hashes >> np.uint64(43)) | np.uint64(1), np.zeros(WINDOW, np.uint64)])
-    before, after = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint64)
-    for k in range(WINDOW):
-        before |= short[starts + WINDOW - 1 - k] << np.uint64(21 * k)
-        after |= short[ends + WINDOW + k] << np.uint64(21 * k)
-    return before, after
-
-
-def _fingerprint_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for i in range(0, len(batch), 500):
-            found = []
-            for doc, text in zip(batch["id"][i : i + 500], batch["text"][i : i + 500]):
-                _, hashes, words = clauses(text)
-                starts, spans, grams = fingerprints(hashes, words)
-                before, after = around(hashes, starts, starts + spans)
-                found.append((np.full(len(starts), doc), starts, spans, grams, before, after))
-            doc, starts, spans, grams, before, after = (np.concatenate(c) for c in zip(*found))
-            yield pd.DataFrame({
-                "gram": grams.view(np.int64), "id": doc, "at": starts.astype(np.int32), "span": spans.astype(np.int32),
-                "before": before.view(np.int64), "after": after.view(np.int64),
-            })
-
-
-def _alike(a: str, b: str) -> str:
-    """SQL for how many clauses in a row, from the nearest on, agree in two packed neighbourhoods."""
-    same = [f"(({a} ^ {b}) & {(1 << 21 * (k + 1)) - 1}L) = 0 AND (shiftright({a}, {21 * k}) & 2097151L) != 0" for k in range(WINDOW)]
-    return "CASE " + " ".join(f"WHEN {same[k]} THEN {k + 1}" for k in reversed(range(WINDOW))) + " ELSE 0 END"
-
-
-def repeated_ranges(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(id, ranges): the clauses of a document, as [first, end) pairs, that repeat an earlier occurrence."""
-    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).dropna()
-    schema = "gram long, id long, at int, span int, before long, after long"
-    grams = written(rows.mapInPandas(_fingerprint_rows, schema))
-    place = F.struct("id", "at", "before", "after")
-
-    def matches(side: str | None) -> DataFrame:
-        """What every fingerprint shares with the first one that has the same nearest clause on ``side``."""
-        near = F.expr(f"{side} & 2097151L") if side else F.lit(0)
-        rows = grams.withColumn("near", near)
-        rows = rows.where("near != 0") if side else rows
-        first = rows.groupBy("gram", "near").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        later = rows.join(spread(first.drop("n")), ["gram", "near"]).where("id != first.id OR at != first.at")
-        return later.select(
-            "id", F.expr(f"at - {_alike('before', 'first.before')}").alias("a"),
-            F.expr(f"at + span + {_alike('after', 'first.after')}").alias("b"),
-        )
-
-    return matches(None).union(matches("before")).union(matches("after")).distinct().groupBy("id").agg(F.sort_array(F.collect_list(F.struct("a", "b"))).alias("ranges"))
-
-
-def cut_runs(text: str, ranges: list[tuple[int, int]], least_words: int) -> tuple[str, int]:
-    """``text`` without the runs that ``ranges`` form if they reach ``least_words``, and how many words went."""
-    parts, _, words = clauses(text)
-    repeated = np.zeros(len(parts), dtype=bool)
-    for a, b in ranges:
+        windows = np.lib.stride_tricks.sliding_window_view(lines, WINDOW)
+        at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    return at.astype(np.int32), lines[at].view(np.int64)
+
+
+def _fingerprints(texts: pd.Series) -> pd.DataFrame:
+    found = [fingerprints(word_hashes(t)) for t in texts]
+    return pd.DataFrame({"ats": [a for a, _ in found], "grams": [g for _, g in found]})
+
+
+def merged(places: list[dict]) -> list[dict]:
+    """Runs of a document's repeated lines: first word, word after the last, first occurrences of its outer lines."""
+    runs: list[dict] = []
+    for p in sorted(places, key=lambda p: p["at"]):
+        if runs and p["at"] <= runs[-1]["b"]:
+            runs[-1].update(b=p["at"] + GRAM, right=p["other"], right_at=p["other_at"])
+        else:
+            runs.append({"a": p["at"], "b": p["at"] + GRAM, "left": p["other"], "left_at": p["other_at"], "right": p["other"], "right_at": p["other_at"]})
+    return runs
+
+
+def _runs(places: pd.Series) -> pd.Series:
+    return places.map(merged)
+
+
+def _surroundings(texts: pd.Series, places: pd.Series) -> pd.Series:
+    """The words before and after the line at each place, nearest first."""
+    out = []
+    for text, ats in zip(texts, places):
+        words = word_hashes(text).view(np.int64)
+        out.append([
+            {"at": int(at), "before": words[max(0, at - AROUND) : at][::-1], "after": words[at + GRAM : at + GRAM + AROUND]} for at in ats
+        ])
+    return pd.Series(out)
+
+
+def _same(a: np.ndarray, b: np.ndarray) -> int:
+    """How many leading entries agree."""
+    n = min(len(a), len(b))
+    apart = np.flatnonzero(a[:n] != b[:n])
+    return int(apart[0]) if len(apart) else n
+
+
+def cut_runs(text: str, runs: list[dict], least_words: int) -> tuple[str, int]:
+    """``text`` without its ``runs``, extended as far as their surroundings agree, and how many words went."""
+    words = word_hashes(text).view(np.int64)
+    repeated = np.zeros(len(words), dtype=bool)
+    for run in runs:
+        a, b = run["a"], run["b"]
+        a, b = a - _same(words[:a][::-1], np.asarray(run["before"])), b + _same(words[b:], np.asarray(run["after"]))
         repeated[a:b] = True
     edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
-    gone = 0
-    for a, b in zip(edges[::2], edges[1::2]):
-        n = int(words[a:b].sum())
-        if n < least_words:
-            repeated[a:b] = False
-        else:
-            gone += n
-    return "".join(p for p, r in zip(parts, repeated) if not r), gone
+    gone = [(a, b) for a, b in zip(edges[::2], edges[1::2]) if b - a >= least_words]
+    if not gone:
+        return text, 0
+    starts = [m.start() for m in re.finditer(r"\S+", text)] + [len(text)]
+    kept, at = [], 0
+    for a, b in gone:
+        kept.append(text[at : starts[a]])
+        at = starts[b]
+    return "".join([*kept, text[at:]]), int(sum(b - a for a, b in gone))
+
+
+def repeated_runs(rows: DataFrame) -> DataFrame:
+    """(key, runs) for each document with repeated lines, from ``rows`` (id, key, text): runs with what surrounds their first occurrence."""
+    lines = rows.select("id", "key", F.pandas_udf(_fingerprints, FINGERPRINTS)("text").alias("f")).selectExpr("id", "key", "inline(arrays_zip(f.ats, f.grams)) AS (at, gram)")
+    lines = written(lines)
+    first = lines.groupBy("gram").agg(F.min(F.struct("id", "key", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = lines.join(spread(first.drop("n")), "gram").where("key != first.key OR at != first.at")
+    place = F.struct("at", F.col("first.key").alias("other"), F.col("first.at").alias("other_at"))
+    runs = later.groupBy("key").agg(F.collect_set(place).alias("places")).select("key", F.inline(F.pandas_udf(_runs, RUNS)("places")))
+    runs = written(runs)
+
+    ends = runs.select(F.col("left").alias("other"), F.col("left_at").alias("at")).union(runs.select("right", "right_at"))
+    wanted = written(ends.groupBy("other").agg(F.collect_set("at").alias("ats")))
+    around = rows.join(wanted, F.col("key") == F.col("other")).select("other", F.inline(F.pandas_udf(_surroundings, SURROUNDINGS)("text", "ats")))
+    around = written(around.dropDuplicates(["other", "at"]))
+    before = around.select(F.col("other").alias("left"), F.col("at").alias("left_at"), "before")
+    after = around.select(F.col("other").alias("right"), F.col("at").alias("right_at"), "after")
+    known = runs.join(before, ["left", "left_at"]).join(after, ["right", "right_at"])
+    return written(known.groupBy("key").agg(F.collect_list(F.struct("a", "b", "before", "after")).alias("runs")))
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = 30) -> DataFrame:
     """``docs`` with the text cleaned of repeated runs, and ``words_removed`` (long).
 
-    The first occurrence, by doc_id and then by place, stays.  A NULL text stays NULL.  Rows that share a
-    doc_id are taken for one document given twice: each loses what repeats elsewhere, and rows without an id
-    lose nothing.  A copy of a whole document ends up empty.  Other columns stay as they are.
+    The first occurrence, by doc_id, then by a hash of the row, then by place, stays; NULL ids come first.  A NULL text
+    stays NULL.  Different texts that share an id, or have none, are different documents.  Of rows equal in id and text one
+    stays and the others lose all their words.  A copy of a whole document ends up empty.  Other columns stay as they are.
     """
-    ranges = repeated_ranges(docs, doc_id, text)
+    key = F.xxhash64(F.col(doc_id), F.col(text))
+    rows = docs.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("id"), key.alias("key"), F.col(text).alias("text"))
+    runs = repeated_runs(rows)
+    equal = written(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("key").alias("_equal")))
 
     @F.pandas_udf("text string, gone long")
-    def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, found: pd.Series, nth: pd.Series) -> pd.DataFrame:
         pairs = [
-            (t, 0) if t is None or r is None or not len(r) else cut_runs(t, [(x["a"], x["b"]) for x in r], least_words)
-            for t, r in zip(texts, found)
+            ("", len(t.split())) if k > 1 and len(t.split()) >= least_words else (t, 0) if r is None else cut_runs(t, r, least_words)
+            for t, r, k in zip(texts, found, nth)
         ]
         return pd.DataFrame(pairs, columns=["text", "gone"])
 
-    rows = docs.select(carry(docs, "_row", (text, "words_removed")), F.col(doc_id).cast("long").alias("_id"), F.col(text).alias("_text"))
-    joined = rows.join(ranges, rows["_id"] == ranges["id"], "left").withColumn("_cut", cut("_text", "ranges"))
-    return uncarry(joined, "_row", F.col("_cut.text").alias(text), F.col("_cut.gone").alias("words_removed"))
+    given = docs.select(carry(docs, "_row", (text, "words_removed")), key.alias("_key"), F.col(text).alias("_text"))
+    joined = given.join(runs, F.col("_key") == F.col("key"), "left").join(equal, F.col("_key") == F.col("_equal"), "left")
+    alone = joined.where("_equal IS NULL OR _text IS NULL").withColumn("_nth", F.lit(1))
+    copies = joined.where("_equal IS NOT NULL AND _text IS NOT NULL")
+    copies = copies.withColumn("_nth", F.row_number().over(Window.partitionBy("_equal").orderBy(F.lit(0))))
+    touched = alone.where("runs IS NOT NULL AND _text IS NOT NULL").union(copies).withColumn("_cut", cut("_text", "runs", "_nth"))
+    same = alone.where("runs IS NULL OR _text IS NULL")
+    out = lambda df, cleaned, gone: uncarry(df, "_row", cleaned.alias(text), gone.cast("long").alias("words_removed"))
+    return out(same, F.col("_text"), F.lit(0)).union(out(touched, F.col("_cut.text"), F.col("_cut.gone")))

@@ -1,6 +1,7 @@
 """Decontamination, licences, token counts, repeats, toxicity and languages on made-up texts."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -90,9 +91,38 @@ def test_passages_copied_from_mid_sentence_go_too(documents):
     assert gone[0] == gone[2] == 0 and gone[1] >= 45
 
 
-def test_clauses_join_to_the_text():
-    for text in ["", "a. b", "\n\n a!?  b\n", " x", "...", "a\r\nb. ", "a, b;c: 1,000"]:
-        assert "".join(repeats.clauses(text)[0]) == text
+def test_repeated_runs_equal_a_plain_search(documents):
+    """Texts spliced from shared passages; a run of 50 words that an earlier text has must go, and no other word."""
+    rng = random.Random(8)
+    shared = [[f"p{p}w{i}" for i in range(rng.randint(60, 140))] for p in range(8)]
+    texts = []
+    for d in range(60):
+        words = []
+        for part in range(rng.randint(1, 4)):
+            passage = rng.choice(shared)
+            cut = rng.randint(0, len(passage) - 51)
+            words += [f"d{d}q{part}w{i}" for i in range(rng.randint(0, 40))] + passage[cut : cut + rng.randint(31, 120)]
+        texts.append(words)
+    seen, seen_before = set(), []
+    for words in texts:
+        seen_before.append(set(seen))
+        seen |= {tuple(words[i : i + 50]) for i in range(len(words) - 49)}
+    found = {r.doc_id: r.text.split() for r in repeats.remove_repeats(documents([" ".join(w) for w in texts])).collect()}
+    earlier = set()
+    for d, words in enumerate(texts):
+        left = found[d]
+        lost = Counter(words) - Counter(left)
+        assert all(w[0] == "p" for w in lost) and all(w in earlier or words.count(w) > 1 for w in lost)
+        assert all(tuple(left[i : i + 50]) not in seen_before[d] for i in range(len(left) - 49))
+        earlier |= set(words)
+
+
+def test_rows_that_share_an_id_or_have_none(documents):
+    passage = prose(1, 60)
+    rows = [(1, f"{passage} {prose(2, 40)}"), (1, f"{prose(3, 144)}"), (2, f"{prose(4, 50)} {passage}"), (None, prose(5, 60)), (None, prose(5, 60)), (None, None)]
+    found = repeats.remove_repeats(documents([(*r, "en", "a") for r in rows])).collect()
+    gone = sorted((r.doc_id or 0, r.words_removed) for r in found)
+    assert gone == [(0, 0), (0, 0), (0, 60), (1, 0), (1, 0), (2, 60)]
 
 
 def test_toxic_texts_by_held_out_labels(documents, spark):
@@ -148,19 +178,9 @@ def test_letters_beyond_the_basic_plane():
 
 
 def test_a_passage_goes_though_its_common_phrase_stands_elsewhere_first(documents):
-    def parts(seed):
-        """Six clauses of ten words, and two texts that hold them."""
+    for seed in range(5):
         own = [prose(1000 * seed + i, 10).replace(".", "") + "," for i in range(6)]
-        return own, [f"{prose(seed + a, 81)} {' '.join(own)} {prose(seed + a + 1, 81)}" for a in (300, 600)]
-
-    def shared(texts):
-        one, two = (set(repeats.fingerprints(*repeats.clauses(t)[1:])[2].tolist()) for t in texts)
-        return one & two
-
-    def middle(own):
-        return set(repeats.fingerprints(*repeats.clauses(" ".join(own[2:4]))[1:])[2].tolist())
-
-    own, texts = next(p for p in map(parts, range(1, 500)) if shared(p[1]) == middle(p[0]))
-    first = f"{prose(7, 81)} {' '.join(own[2:4])} {prose(8, 81)}"
-    gone = {r["doc_id"]: r["words_removed"] for r in repeats.remove_repeats(documents([first, *texts])).collect()}
-    assert gone == {0: 0, 1: 0, 2: 60}
+        texts = [f"{prose(seed + a, 81)} {' '.join(own)} {prose(seed + a + 1, 81)}" for a in (300, 600)]
+        first = f"{prose(seed + 7, 81)} {' '.join(own[2:4])} {prose(seed + 8, 81)}"
+        gone = {r["doc_id"]: r["words_removed"] for r in repeats.remove_repeats(documents([first, *texts])).collect()}
+        assert gone == {0: 0, 1: 0, 2: 60}
