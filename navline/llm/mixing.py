@@ -6,9 +6,10 @@ between them at random until one is taken in full or left out, such that the wor
 same and every document keeps its chance.  The other document meets the next one.
 
 Documents are settled in blocks of about ``BLOCK`` rows, each of which leaves one undecided document; these
-form the next level's blocks, down to one document per source, which goes to the nearer side.  A source of any
-size is thus spread over all tasks, and its words end within half a document of the target.  All chances
-derive from hashes of the rows, so reruns agree.
+form the next level's blocks, down to one document per source, which goes to the nearer side.  That one may be
+large, so the gap it leaves to the target is closed with smaller documents, drawn by chance and largest first: more of them
+are taken, or some left out.  A source of any size is thus spread over all tasks, and its words end within a small
+document of the target.  All chances derive from hashes of the rows, so reruns agree.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from navline.llm.common import words
 
 BLOCK = 100
+FILLERS = 256  # documents of each power of two in size that may close a source's gap
 KEY = ("source", "doc_id", "size", "nth")
 
 # ``r`` is the undecided document and ``x`` the next one; ``w`` are a document's words and ``m`` those it holds.
@@ -85,6 +87,25 @@ def _settle(open_: DataFrame, blocks: Column) -> DataFrame:
     return gathered.select("source", F.expr(fold).alias("s")).select("source", "s.r", "s.done")
 
 
+def _close_gaps(settled: DataFrame, rates: DataFrame, most: int) -> DataFrame:
+    """``settled`` with some documents more or fewer taken, such that each source comes as near to its target as small ones allow."""
+    known = settled.join(rates, F.col("source").eqNullSafe(F.col("_source")))
+    gaps = known.groupBy(F.col("source").alias("_of")).agg(
+        (F.max("target") - F.sum(F.coalesce("size", F.lit(0)) * (F.col("whole") + F.col("taken")))).alias("gap")
+    )
+    fits = f"size > 0 AND size <= abs(gap) AND CASE WHEN gap > 0 THEN taken = 0 AND whole < {most} ELSE taken = 1 END"
+    order = F.struct((-F.floor(F.log2("size"))).alias("class"), F.xxhash64("source", "doc_id", "size", "nth").alias("u"), "doc_id", "nth", "size")
+    fillers = known.join(gaps, F.col("source").eqNullSafe(F.col("_of"))).where(fits).select("source", "gap", order.alias("x"))
+    drawn = F.row_number().over(Window.partitionBy("source", "x.class").orderBy("x.u", "x.doc_id", "x.nth"))
+    drawn = fillers.withColumn("_rank", drawn).where(F.col("_rank") <= FILLERS)
+    fill = """aggregate(xs, named_struct('left', abs(gap), 'used', slice(xs, 1, 0)), (s, x) -> CASE WHEN x.size <= s.left
+        THEN named_struct('left', s.left - x.size, 'used', array_append(s.used, x)) ELSE s END).used"""
+    used = drawn.groupBy("source", "gap").agg(F.sort_array(F.collect_list("x")).alias("xs")).selectExpr("source", "gap", f"explode({fill}) AS x")
+    more = used.selectExpr("source", "x.doc_id", "x.nth", "x.size", "CAST(sign(gap) AS INT) AS taken")
+    changed = settled.select("source", "doc_id", "nth", "size", "taken").union(more)
+    return changed.groupBy("source", "doc_id", "nth", "size").agg(F.sum("taken").cast("int").alias("taken"))
+
+
 def mix_copies(sizes: DataFrame, most: int = 3, **options) -> DataFrame:
     """(source, doc_id, size, nth, source_size, target, copies) for every row of (source, doc_id, size).
 
@@ -117,7 +138,7 @@ def mix_copies(sizes: DataFrame, most: int = 3, **options) -> DataFrame:
         counts = targets.select(F.col("source").alias("_source"), "documents")
         open_ = rest.drop("u").join(counts, same).drop("_source")
         per_block *= BLOCK
-    return settled.join(rates, same).select(
+    return _close_gaps(settled, rates, most).join(rates, same).select(
         "source", "doc_id", "size", "nth", "source_size", "target", (F.col("whole") + F.col("taken")).alias("copies")
     )
 
