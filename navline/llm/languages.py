@@ -2,12 +2,12 @@
 
 A text becomes a row of letters, lower-cased, with one space for every run of anything else.  Every task
 counts the four-letter sequences of its own documents and Spark adds them up per language; all shorter
-statistics follow from those.  A language's model keeps sequences that make up at least ``least_share`` of its
-text, which bounds it by 1 / ``least_share`` entries however large the corpus is.
+statistics follow from those.  Every language and every sequence is kept.  Their number follows from the
+alphabets: it levels off as the corpus grows, so the models stay small beside the documents.
 
 All models share one sorted array of packed sequences with a column of log probabilities per language, so
 one binary search serves every language.  The language with the lowest mean cross-entropy wins.  A text whose
-entropy is above what all but a few training documents of that language have is marked as rejected.
+entropy is above what all but a few of all training documents of that language have is marked as rejected.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navline.llm.sampling import sample_by_key
-
 ORDER, BITS = 4, 16
 CHUNK = 1_000_000
 #: Stands for all letters beyond 16 bits; no character has this code.
@@ -154,19 +152,15 @@ class LanguageModels:
 
 def fit_languages(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-    least_share: float = 1e-7, calibration: int = 2_000, accepted: float = 0.999,
+    accepted: float = 0.999,
 ) -> LanguageModels | None:
     """Models of every language in ``docs``, None without any text in a known language.
 
-    All rows with a NULL language are left out.  Languages with under a ten-thousandth of all letters are too,
-    so there are at most ten thousand.  The limits of rejection come from at most ``calibration`` documents.
+    All rows with a NULL language are left out.  A share of ``accepted`` of a language's training documents lies within
+    its limit of rejection.
     """
     known = docs.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")).dropna(subset=["lang", "text"])
-    counted = count_sequences(known.select("lang", "text")).checkpoint()
-    totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
-    shares = totals.join(totals.agg(F.sum("total").alias("all")), F.col("total") * 10_000 >= F.col("all"))
-    kept = counted.join(F.broadcast(shares.select("lang", "total")), "lang").where(F.col("n") >= F.col("total") * least_share)
-    found = kept.select("lang", "sequence", "n").toPandas()
+    found = count_sequences(known.select("lang", "text")).toPandas()
     if found.empty:
         return None
     languages = sorted(found["lang"].unique())
@@ -177,8 +171,8 @@ def fit_languages(
         models.append(KneserNey(own["sequence"].to_numpy(dtype=np.int64).view(np.uint64), own["n"].to_numpy(dtype=np.int64)))
     table = np.log(np.stack([m.probability(keys) for m in models], axis=1))
     fitted = LanguageModels(languages, keys, table, models, np.full(len(languages), np.inf))
-    sample = score_languages(sample_by_key(known, "id", calibration), fitted, "id", keep=("lang",))
-    right = sample.where(F.col("lang") == F.col("lang_pred")).groupBy("lang").agg(F.percentile_approx("entropy", accepted))
+    scored = score_languages(known, fitted, "id", keep=("lang",))
+    right = scored.where(F.col("lang") == F.col("lang_pred")).groupBy("lang").agg(F.percentile_approx("entropy", accepted))
     for name, limit in right.collect():
         fitted.limits[languages.index(name)] = limit
     return fitted
@@ -196,7 +190,7 @@ def score_languages(
     if models is None:
         models = LanguageModels([], np.zeros(0, np.uint64), np.zeros((0, 0)), [], np.zeros(0))
     parts = models.languages, models.keys, models.table, [m.levels for m in models.models], [m.letters for m in models.models], models.limits
-    shared = docs.sparkSession.sparkContext.broadcast(parts)  # bounded by the least share of a kept sequence
+    shared = docs.sparkSession.sparkContext.broadcast(parts)  # bounded by the alphabets
 
     @F.pandas_udf("lang_pred string, score double, entropy double, rejected boolean")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -72,8 +72,13 @@ def common_words(docs: DataFrame, text: str = "text", lang: str = "lang", most:
     return counted.where(F.col("word").rlike(r"\p{L}")).withColumn("place", place).where(F.col("place") <= most).select("lang", "word", "n")
 
 
-def language_references(docs: DataFrame, text: str = "text", lang: str = "lang", most: int = 8) -> dict[str, Reference]:
-    """The reference of every language in ``docs`` that has a text with words."""
+def language_references(
+    docs: DataFrame, text: str = "text", lang: str = "lang", most: int = 8, least_texts: int = 10
+) -> dict[str, Reference]:
+    """The reference of every language in ``docs`` that has at least ``least_texts`` texts with words.
+
+    With fewer, a text would be compared with little more than itself, and junk could vouch for junk.
+    """
     common: dict[str, dict[str, int]] = {}
     for name, word, n in common_words(docs, text, lang, most).collect():
         common.setdefault(name, {})[word] = n
@@ -81,7 +86,9 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang",
     known = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL")
     measured = known.select("lang", n(WORD).alias("n"), _classes(plain, n(SPACE), n(SYMBOLS)).alias("classes"))
     sums = [F.sum(F.col("classes")[i]) for i in range(len(CLASSES) + 3)]
-    found = measured.groupBy("lang").agg(F.sum("n"), *sums).collect()
+    found = measured.where("n > 0").groupBy("lang").agg(F.sum("n"), *sums, F.count(F.lit(1)).alias("texts")).where(
+        F.col("texts") >= least_texts
+    ).drop("texts").collect()
     return {
         name: Reference([x / sum(classes) for x in classes], {w: n / total for w, n in common[name].items()})
         for name, total, *classes in found if name in common

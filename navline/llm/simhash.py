@@ -273,13 +273,14 @@ def keep_one_per_group(
     """The rows of ``docs`` without near-duplicates: of each group only the row with the smallest doc_id.
 
     Columns stay as they are.  Where that doc_id repeats within the group, one of its rows stays; rows of other
-    groups stay whether or not they share it.  Rows without a doc_id cannot be told apart and all stay.
+    groups stay whether or not they share it.  A row without a doc_id stays only if no row of its group has one.
     """
-    rows = docs.where(F.col(doc_id).isNotNull()).select(
+    rows = docs.select(
         F.struct("*").alias("_row"), F.col(doc_id).alias("_id"), fingerprints(F.col(text), shingle, seed).alias("_fp")
     )
     distinct, nodes = _linked_fingerprints(rows.select(F.col("_id").alias("doc_id"), F.col("_fp").alias("fp")), distance)
     grouped = distinct.join(nodes, distinct.fp == nodes.node, "left").withColumn("group", F.coalesce("component", "fp"))
-    chosen = grouped.groupBy("group").agg(F.min(F.struct("first_id", "fp")).alias("c")).select("c.*")
-    kept = rows.join(chosen, (F.col("_id") == F.col("first_id")) & (F.col("_fp") == F.col("fp")), "left_semi")
-    return kept.dropDuplicates(["_id", "_fp"]).select("_row.*").union(docs.where(F.col(doc_id).isNull()))
+    first = F.min(F.struct(F.col("first_id").isNull().alias("unknown"), "first_id", "fp"))
+    chosen = grouped.groupBy("group").agg(first.alias("c")).select("c.*")
+    kept = rows.join(chosen, F.col("_id").eqNullSafe(F.col("first_id")) & (F.col("_fp") == F.col("fp")), "left_semi")
+    return kept.dropDuplicates(["_id", "_fp"]).select("_row.*")

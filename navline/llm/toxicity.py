@@ -54,7 +54,12 @@ def predict(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 15) -> np.ndarray:
-    """Ridge-regularised logistic regression by Newton steps; the last weight is the intercept."""
+    """Ridge-regularised logistic regression by Newton steps; the last weight is the intercept.
+
+    Without any positive label, or without labels, the chance is near zero for every text.
+    """
+    if not y.any():
+        return np.append(np.zeros(x.shape[1]), -30.0)
     x = np.hstack([x, np.ones((len(x), 1))])
     penalty = np.full(x.shape[1], ridge)
     penalty[-1] = 1e-3

@@ -80,7 +80,7 @@ def test_one_row_per_group_stays(documents):
                       (5, "quite another story", None, "b"), (None, "same text here", "en", "b")])
     kept = simhash.keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert sorted((r["doc_id"] or -1) for r in kept.collect()) == [-1, 1, 5]
+    assert sorted((r["doc_id"] or -1) for r in kept.collect()) == [1, 5]
 
 
 def test_empty_table(documents):

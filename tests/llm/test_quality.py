@@ -63,3 +63,11 @@ def test_clean_texts_stay_in_any_language(documents):
     rows += [(40, unknown, None, "a"), (41, unknown, "en", "a"), (42, sentence("pl"), "en", "a")]
     kept = {r["doc_id"]: r["kept"] for r in quality.assess(documents(rows)).collect()}
     assert kept == {i: i != 41 for i in kept}
+
+
+def test_junk_with_a_language_of_its_own_goes(documents):
+    rng = random.Random(4)
+    clean = [(i, " ".join(f"{rng.choice(['the', 'of', 'and'])} house{i % 37}{rng.choice('abc')}" for i in range(150)), "en", "a") for i in range(20)]
+    junk = " ".join(f"%%{i}$$#" for i in range(150))
+    docs = documents([*clean, (50, junk, "qq", "a"), (51, junk.replace("$", "&"), None, "a")])
+    assert {r["doc_id"] for r in quality.assess(docs).where("kept").collect()} == set(range(20))

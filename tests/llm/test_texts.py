@@ -184,3 +184,19 @@ def test_a_passage_goes_though_its_common_phrase_stands_elsewhere_first(document
         first = f"{prose(seed + 7, 81)} {' '.join(own[2:4])} {prose(seed + 8, 81)}"
         gone = {r["doc_id"]: r["words_removed"] for r in repeats.remove_repeats(documents([first, *texts])).collect()}
         assert gone == {0: 0, 1: 0, 2: 60}
+
+
+def test_rare_language_survives_a_growing_corpus(documents):
+    """Five documents of one language are learned beside 20 of another, and beside 600 long ones."""
+    rare = [(i, prose(i, 40, "sch ung ein ber kei ach"), "bb", "a") for i in range(5)]
+    new = documents([(1000 + i, prose(900 + i, 30, "sch ung ein ber kei ach"), None, "a") for i in range(5)])
+    for others in (20, 600):
+        models = languages.fit_languages(documents([*rare, *[(10 + i, prose(i, 400, "ka lo mi ren tu va"), "aa", "a") for i in range(others)]]))
+        assert {r.lang_pred for r in languages.score_languages(new, models).collect()} == {"bb"}
+
+
+def test_nothing_is_toxic_without_labels(documents, spark):
+    docs = documents([prose(i, 40) for i in range(20)])
+    for labels in ([], [(i, 0, 0) for i in range(20)]):
+        chain = toxicity.fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, rude int, toxic int"), ["rude", "toxic"])
+        assert all(r["toxic"] < 0.01 for r in toxicity.score_toxicity(docs, chain).collect())
