@@ -33,8 +33,7 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
-def word_hashes(text: str) -> np.ndarray:
-    words = text.lower().split()
+def word_hashes(words: list[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
@@ -62,7 +61,7 @@ def fingerprints(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fingerprints(texts: pd.Series) -> pd.DataFrame:
-    found = [fingerprints(word_hashes(t)) for t in texts]
+    found = [fingerprints(word_hashes(t.lower().split())) for t in texts]
     return pd.DataFrame({"ats": [a for a, _ in found], "grams": [g for _, g in found]})
 
 
@@ -81,14 +80,20 @@ def _runs(places: pd.Series) -> pd.Series:
     return places.map(merged)
 
 
+def _before(words: list[str], at: int) -> np.ndarray:
+    return word_hashes(words[max(0, at - AROUND) : at][::-1]).view(np.int64)
+
+
+def _after(words: list[str], at: int) -> np.ndarray:
+    return word_hashes(words[at : at + AROUND]).view(np.int64)
+
+
 def _surroundings(texts: pd.Series, places: pd.Series) -> pd.Series:
     """The words before and after the line at each place, nearest first."""
     out = []
     for text, ats in zip(texts, places):
-        words = word_hashes(text).view(np.int64)
-        out.append([
-            {"at": int(at), "before": words[max(0, at - AROUND) : at][::-1], "after": words[at + GRAM : at + GRAM + AROUND]} for at in ats
-        ])
+        words = text.lower().split()
+        out.append([{"at": int(at), "before": _before(words, at), "after": _after(words, at + GRAM)} for at in ats])
     return pd.Series(out)
 
 
@@ -101,11 +106,11 @@ def _same(a: np.ndarray, b: np.ndarray) -> int:
 
 def cut_runs(text: str, runs: list[dict], least_words: int) -> tuple[str, int]:
     """``text`` without its ``runs``, extended as far as their surroundings agree, and how many words went."""
-    words = word_hashes(text).view(np.int64)
+    words = text.lower().split()
     repeated = np.zeros(len(words), dtype=bool)
     for run in runs:
         a, b = run["a"], run["b"]
-        a, b = a - _same(words[:a][::-1], np.asarray(run["before"])), b + _same(words[b:], np.asarray(run["after"]))
+        a, b = a - _same(_before(words, a), np.asarray(run["before"])), b + _same(_after(words, b), np.asarray(run["after"]))
         repeated[a:b] = True
     edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
     gone = [(a, b) for a, b in zip(edges[::2], edges[1::2]) if b - a >= least_words]
@@ -154,17 +159,18 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     @F.pandas_udf("text string, gone long")
     def cut(texts: pd.Series, found: pd.Series, nth: pd.Series) -> pd.DataFrame:
         pairs = [
-            ("", len(t.split())) if k > 1 and len(t.split()) >= least_words else (t, 0) if r is None else cut_runs(t, r, least_words)
+            (t, 0) if t is None else ("", len(t.split())) if k > 1 and len(t.split()) >= least_words else (t, 0) if r is None else cut_runs(t, r, least_words)
             for t, r, k in zip(texts, found, nth)
         ]
         return pd.DataFrame(pairs, columns=["text", "gone"])
 
     given = docs.select(carry(docs, "_row", (text, "words_removed")), key.alias("_key"), F.col(text).alias("_text"))
-    joined = given.join(runs, F.col("_key") == F.col("key"), "left").join(equal, F.col("_key") == F.col("_equal"), "left")
-    alone = joined.where("_equal IS NULL OR _text IS NULL").withColumn("_nth", F.lit(1))
-    copies = joined.where("_equal IS NOT NULL AND _text IS NOT NULL")
-    copies = copies.withColumn("_nth", F.row_number().over(Window.partitionBy("_equal").orderBy(F.lit(0))))
-    touched = alone.where("runs IS NOT NULL AND _text IS NOT NULL").union(copies).withColumn("_cut", cut("_text", "runs", "_nth"))
-    same = alone.where("runs IS NULL OR _text IS NULL")
-    out = lambda df, cleaned, gone: uncarry(df, "_row", cleaned.alias(text), gone.cast("long").alias("words_removed"))
-    return out(same, F.col("_text"), F.lit(0)).union(out(touched, F.col("_cut.text"), F.col("_cut.gone")))
+    # Equal rows are few, so they are taken out before the texts are shuffled to their runs.
+    one_of_many = F.row_number().over(Window.partitionBy("_key").orderBy(F.lit(0)))
+    copies = given.join(equal, F.col("_key") == F.col("_equal")).drop("_equal").withColumn("_nth", one_of_many)
+    single = given.join(equal, (F.col("_key") == F.col("_equal")) & F.col("_text").isNotNull(), "left_anti").withColumn("_nth", F.lit(1))
+    joined = single.union(copies.where("_text IS NOT NULL")).join(runs, F.col("_key") == F.col("key"), "left")
+    touched = F.col("runs").isNotNull() | (F.col("_nth") > 1)  # only these texts go to Python
+    joined = joined.withColumn("_cut", cut(F.when(touched, F.col("_text")), "runs", "_nth"))
+    cleaned = F.when(touched, F.col("_cut.text")).otherwise(F.col("_text"))
+    return uncarry(joined, "_row", cleaned.alias(text), F.col("_cut.gone").alias("words_removed"))
