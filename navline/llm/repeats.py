@@ -136,7 +136,8 @@ def repeated_runs(rows: DataFrame) -> DataFrame:
 
     ends = runs.select(F.col("left").alias("other"), F.col("left_at").alias("at")).union(runs.select("right", "right_at"))
     wanted = written(ends.groupBy("other").agg(F.collect_set("at").alias("ats")))
-    around = rows.join(wanted, F.col("key") == F.col("other")).select("other", F.inline(F.pandas_udf(_surroundings, SURROUNDINGS)("text", "ats")))
+    # Both sides grow with the corpus, so neither is broadcast, however few the documents.
+    around = rows.select("key", "text").join(wanted.hint("merge"), F.col("key") == F.col("other")).select("other", F.inline(F.pandas_udf(_surroundings, SURROUNDINGS)("text", "ats")))
     around = written(around.dropDuplicates(["other", "at"]))
     before = around.select(F.col("other").alias("left"), F.col("at").alias("left_at"), "before")
     after = around.select(F.col("other").alias("right"), F.col("at").alias("right_at"), "after")
@@ -169,7 +170,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     one_of_many = F.row_number().over(Window.partitionBy("_key").orderBy(F.lit(0)))
     copies = given.join(equal, F.col("_key") == F.col("_equal")).drop("_equal").withColumn("_nth", one_of_many)
     single = given.join(equal, (F.col("_key") == F.col("_equal")) & F.col("_text").isNotNull(), "left_anti").withColumn("_nth", F.lit(1))
-    joined = single.union(copies.where("_text IS NOT NULL")).join(runs, F.col("_key") == F.col("key"), "left")
+    joined = single.union(copies.where("_text IS NOT NULL")).join(runs.hint("merge"), F.col("_key") == F.col("key"), "left")
     touched = F.col("runs").isNotNull() | (F.col("_nth") > 1)  # only these texts go to Python
     joined = joined.withColumn("_cut", cut(F.when(touched, F.col("_text")), "runs", "_nth"))
     cleaned = F.when(touched, F.col("_cut.text")).otherwise(F.col("_text"))
