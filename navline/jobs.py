@@ -316,6 +316,11 @@ def exit_uplift(spark: SparkSession, folder: str) -> DataFrame:
     return assets.exit_uplift(raw.assets, raw.asset_snapshots)
 
 
+def manager_track_record(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return assets.manager_track_record(raw.funds, raw.assets, raw.asset_snapshots)
+
+
 def assets_by_fund_phase(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     return assets.assets_by_fund_phase(raw.assets, raw.funds)
@@ -434,6 +439,11 @@ def call_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     return drawdowns.call_campaigns(_raw(spark, folder).cashflows)
 
 
+def closing_equalisation(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return drawdowns.closing_equalisation(raw.commitments, raw.cashflows)
+
+
 def rolling_call_pace(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     return drawdowns.rolling_call_pace(raw.cashflows, raw.funds)

@@ -183,3 +183,24 @@ def assets_by_fund_phase(assets: DataFrame, funds: DataFrame, until: str = "2025
         "AssetID AS asset_id", "phase", "FundID AS fund_id", "from_date", "to_date", "datediff(to_date, from_date) + 1 AS days",
         "from_date = bought AS bought_in_phase", "EntryCostCHF AS entry_cost_chf",
     )
+
+
+def manager_track_record(funds: DataFrame, assets: DataFrame, asset_snapshots: DataFrame) -> DataFrame:
+    """Each manager's deals by their newest snapshots: capital in and out, losses, and how much hangs on the best deal."""
+    figures = F.struct("CumulativeInvestedCHF", "CumulativeProceedsCHF", "FairValueCHF")
+    newest = asset_snapshots.groupBy("AssetID").agg(F.max_by(figures, F.struct("ValuationDateKey", "AssetSnapshotID")).alias("s"))
+    deals = distinct_by_key(assets, "AssetID").select("AssetID", "FundID", "ExitDateKey").join(newest, "AssetID").selectExpr(
+        "FundID", "ExitDateKey", "s.CumulativeInvestedCHF AS invested", "s.CumulativeProceedsCHF + s.FairValueCHF AS value",
+        "s.CumulativeProceedsCHF + s.FairValueCHF - s.CumulativeInvestedCHF AS gain",
+    )
+    per_manager = deals.join(distinct_funds(funds).select("FundID", "Manager"), "FundID").groupBy("Manager").agg(
+        F.countDistinct("FundID").alias("fund_count"), F.count(F.lit(1)).alias("deal_count"), F.count("ExitDateKey").alias("exited_count"),
+        F.expr("CAST(sum(invested) AS DECIMAL(38,2))").alias("invested_chf"), F.expr("CAST(sum(value) AS DECIMAL(38,2))").alias("value_chf"),
+        F.expr("CAST(sum(greatest(-gain, 0)) AS DECIMAL(38,2))").alias("losses"),
+        F.expr("CAST(sum(greatest(gain, 0)) AS DECIMAL(38,2))").alias("gains"), F.max("gain").alias("best"),
+    )
+    return per_manager.select(
+        F.col("Manager").alias("manager"), "fund_count", "deal_count", "exited_count", "invested_chf", "value_chf",
+        safe_ratio("value_chf", "invested_chf").alias("gross_moic"), safe_ratio("losses", "invested_chf").alias("loss_ratio"),
+        safe_ratio("best", "gains").alias("best_deal_share"),
+    )

@@ -1,4 +1,4 @@
-"""How funds draw capital: campaigns of calls and the pace over the last year.
+"""How funds draw capital: campaigns of calls, the pace over the last year, and what later investors owe for earlier calls.
 
 Calls are netted per fund and day first, with aggregates that combine before the shuffle, so the windows of a fund
 with any number of calls run over its days alone.
@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navline.functions.dates import date_from_key
-from navline.functions.money import CUMULATIVE, safe_ratio
-from navline.operators.current import current_cashflows, distinct_funds
+from navline.functions.money import CUMULATIVE, distribution_part, money_times_share, paid_in_part, safe_ratio
+from navline.operators.asof import cumulative_asof
+from navline.operators.current import current_cashflows, distinct_commitments, distinct_funds
 
 
 def _daily_calls(cashflows: DataFrame, amount: str) -> DataFrame:
@@ -50,3 +51,19 @@ def rolling_call_pace(cashflows: DataFrame, funds: DataFrame, days: int = 365) -
         F.col("recent").alias("called_365d_chf"), F.col("peak").alias("peak_365d_chf"),
         safe_ratio("recent", "FundSizeCHFAtFinalClose").alias("share_of_fund_size"),
     )
+
+
+def closing_equalisation(commitments: DataFrame, cashflows: DataFrame) -> DataFrame:
+    """For each commitment made after money had moved: its share of the earlier calls, less that of earlier distributions."""
+    flows = current_cashflows(cashflows).where(F.col("Amount").isNotNull() & date_from_key("DateKey").isNotNull())
+    joined = distinct_commitments(commitments).select(
+        "CommitmentID", "FundID", "InvestorID", "CommitmentPctOfFund", (F.col("CommitmentDateKey") - 1).alias("before")
+    )
+    missed = cumulative_asof(joined, flows, "FundID", "before", "DateKey", {
+        "flows": F.lit(1), "paid": paid_in_part("Amount"), "distributed": distribution_part("Amount"),
+    }).where("flows > 0")
+    return missed.select(
+        F.col("CommitmentID").alias("commitment_id"), F.col("FundID").alias("fund_id"), F.col("InvestorID").alias("investor_id"),
+        F.col("flows").cast("long").alias("missed_flows"), money_times_share("paid", "CommitmentPctOfFund").alias("missed_paid_in"),
+        money_times_share("distributed", "CommitmentPctOfFund").alias("missed_distributions"),
+    ).withColumn("amount_due", (F.col("missed_paid_in") - F.col("missed_distributions")).cast(CUMULATIVE))
