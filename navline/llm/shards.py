@@ -3,11 +3,13 @@
 Every document is a point: its source, its language and the logarithm of its size.  A node that has to
 hold k shards is split along its widest dimension at the weighted quantile that leaves k // 2 shards' worth
 of bytes on the left.  Documents of one value, one huge source say, are ordered by the checksum of their
-text and then by id, so any node can be split and equal texts stay together unless the cut falls among them.
+text and then by a number drawn for each row, so any node can be split, even one of equal rows, and equal texts
+stay together unless the cut falls among them.  Rows are written with their numbers first, so a task that runs again
+finds the same ones.
 
 A quantile is found by radix search: sums of bytes by the next sixteen bits of the sort key, for all
 nodes at once.  Each pass moves at most 65,536 sums a node and brings one row a node to the driver.
-The tree itself is a few dozen numbers, so ``shard_of`` places rows without any shuffle.
+The tree itself is a few dozen numbers, so it places rows without any shuffle.
 """
 
 from __future__ import annotations
@@ -17,10 +19,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navline.llm.common import carry, let, uncarry
+from navline.llm.common import carry, let, uncarry, written
 
-DIGITS = (47, 31, 15, 0)  # shifts of the parts of a 63-bit sort key: coordinate, checksum (2), id
+DIGITS = (47, 31, 15, 0)  # shifts of the parts of a 63-bit sort key: coordinate, checksum (2), drawn number
 ROWS_PER_SLOT_GROUP = 50_000
+SEED = 17  # of the numbers that order equal texts
 
 
 @dataclass(frozen=True)
@@ -42,11 +45,11 @@ def text_checksum(text: Column) -> Column:
     return F.crc32(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def _keys(doc_id: Column, text: Column, source: Column, lang: Column) -> list[Column]:
-    """A 63-bit sort key for each dimension: its coordinate, then the order within equal coordinates."""
+def _keys(source: Column, lang: Column) -> list[Column]:
+    """A 63-bit sort key for each dimension: its coordinate, then ``text_crc32`` and ``drawn``."""
     code = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << 16))
-    size = F.least(F.lit(65_535), F.floor(F.log2(text_size(text).cast("double")) * 2048)).cast("long")
-    rest = F.shiftleft(text_checksum(text), 15).bitwiseOR(F.pmod(F.xxhash64(doc_id), F.lit(1 << 15)))
+    size = F.least(F.lit(65_535), F.floor(F.log2(F.col("size").cast("double")) * 2048)).cast("long")
+    rest = F.shiftleft("text_crc32", 15).bitwiseOR(F.col("drawn"))
     return [F.shiftleft(c.cast("long"), 47).bitwiseOR(rest) for c in (code(source), code(lang), size)]
 
 
@@ -72,12 +75,6 @@ def _node(splits: list[Split], keys: Column) -> Column:
     return node
 
 
-def shard_of(splits: list[Split], doc_id: Column, text: Column, source: Column, lang: Column) -> Column:
-    """The shard (int, from 0) of a row with these values."""
-    keys = F.array(*_keys(doc_id, text, source, lang))
-    return let(keys, lambda k: _node(splits, k)).cast("int")
-
-
 def fit_tree(points: DataFrame, shards: int) -> list[Split]:
     """Splits that cut ``points`` (size long, keys array of long) into ``shards`` parts of near-equal size."""
     leaves, splits, dims = {0: shards}, [], 3
@@ -139,27 +136,27 @@ def shard_documents(
     values like others.  Repeated rows count each time.  Shards stay empty only where there are fewer rows
     than shards.  Columns of ``docs`` named like a result are replaced.
     """
-    cols = [F.col(c) for c in (doc_id, text, source, lang)]
-    points = docs.select(text_size(F.col(text)).alias("size"), F.array(*_keys(*cols)).alias("keys")).checkpoint()
-    splits = fit_tree(points, shards)
-    rows = points.count()
-    placed = docs.select(
+    rows = docs.select(
         carry(docs, "_row", ("size", "text_crc32", "shard", "slot")),
-        F.col(doc_id).alias("_id"), text_size(F.col(text)).alias("size"), text_checksum(F.col(text)).alias("text_crc32"),
-        shard_of(splits, *cols).alias("shard"),
+        F.col(doc_id).alias("_id"), F.col(source).alias("_source"), F.col(lang).alias("_lang"),
+        text_size(F.col(text)).alias("size"), text_checksum(F.col(text)).alias("text_crc32"),
+        F.floor(F.rand(SEED) * (1 << 15)).alias("drawn"),
     )
-    return uncarry(number_rows(placed, rows), "_row", "size", "text_crc32", "shard", "slot")
+    rows = written(rows.withColumn("keys", F.array(*_keys(F.col("_source"), F.col("_lang")))).drop("_source", "_lang"))
+    splits = fit_tree(rows.select("size", "keys"), shards)
+    placed = rows.withColumn("shard", let(F.col("keys"), lambda k: _node(splits, k)).cast("int"))
+    return uncarry(number_rows(placed, rows.count()), "_row", "size", "text_crc32", "shard", "slot")
 
 
 def number_rows(placed: DataFrame, rows: int) -> DataFrame:
     """``placed`` with ``slot``, gapless within ``shard``: counted per group of rows, then within each group."""
     groups = max(1, rows // ROWS_PER_SLOT_GROUP)
-    grouped = placed.withColumn("_group", F.pmod(F.xxhash64("_id", "text_crc32"), F.lit(groups)))
+    grouped = placed.withColumn("_group", F.pmod(F.xxhash64("_id", "text_crc32", "drawn"), F.lit(groups)))
     earlier = Window.partitionBy("shard").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     starts = grouped.groupBy("shard", "_group").agg(F.count(F.lit(1)).alias("_n")).select(
         "shard", "_group", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")
     )
-    within = F.row_number().over(Window.partitionBy("shard", "_group").orderBy("_id", "text_crc32")) - 1
+    within = F.row_number().over(Window.partitionBy("shard", "_group").orderBy("_id", "text_crc32", "drawn")) - 1
     return grouped.withColumn("_within", within).join(starts, ["shard", "_group"]).withColumn(
         "slot", (F.col("_start") + F.col("_within")).cast("long")
     )

@@ -64,6 +64,18 @@ def test_shards_are_even_and_gapless(documents):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_equal_rows_are_shared_by_shards(documents):
+    same = [(None, "the same text here", "en", "a")] * 3000
+    rows = shards.shard_documents(documents(same + [(i, f"text {i}", "en", "b") for i in range(3000)]), shards=8).collect()
+    total, slots = defaultdict(int), defaultdict(list)
+    for r in rows:
+        total[r["shard"]] += r["size"]
+        slots[r["shard"]].append(r["slot"])
+    assert len(rows) == 6000 and sorted(total) == list(range(8))
+    assert max(total.values()) - min(total.values()) <= 4 * 26  # a few rows
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_empty_tables(documents):
     assert mixing.mix_sources(documents([])).count() == 0
     assert shards.shard_documents(documents([])).count() == 0
