@@ -1,6 +1,7 @@
 """Decontamination, licences, token counts, repeats, toxicity and languages on made-up texts."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -47,13 +48,94 @@ def test_leaks_are_found_with_edits_and_only_then(documents, spark):
 
 
 def test_licences(documents):
-    mit = licences.TEMPLATES["MIT"][2]
+    mit = " ".join(licences.TEMPLATES["MIT"][3].split())
     wrapped = "\n".join(mit[i : i + 80] for i in range(0, len(mit), 80))
     texts = ["Some words.\nreleased under the MIT licence", f"Intro\n\n{wrapped}\n\nrest", None, "", "MIT is a school.", "word " * 5000]
     found = licences.find_licences(documents(texts, extra=["grams"])).collect()
     assert {(r["doc_id"], r["licence"]) for r in found} == {(0, "MIT"), (1, "MIT")}
 
 
+#: The head of licence files in their usual layout, with line breaks inside sentences and made-up owners.
+LAYOUTS = {
+    "MIT": """MIT License
+
+Copyright (c) 2020 Some Owner
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+""",
+    "Apache-2.0": """/*
+ * Copyright 2020 Some Owner
+ *
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ *
+ * Unless required by applicable law or agreed to in writing, software
+ * distributed under the License is distributed on an "AS IS" BASIS,
+ * WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+ */""",
+    "BSD": """Copyright (c) 2020, Some Owner
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+""",
+    "GPL-3.0": """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+
+                            Preamble
+
+  The GNU General Public License is a free, copyleft license for
+software and other kinds of works.
+""",
+}
+
+
+def test_licence_files_and_notices_inside_lines(documents):
+    inline = "A small tool. This project is released under the MIT License; see LICENSE for details. Have fun."
+    names = [*LAYOUTS, "MIT"]
+    found = licences.find_licences(documents([*LAYOUTS.values(), inline])).collect()
+    assert {(r["doc_id"], r["licence"]) for r in found} == set(enumerate(names))
+
+
+def slow_bigrams(text):
+    words = re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
+    return set(zip(words, words[1:]))
+
+
+def test_licences_equal_a_comparison_with_every_template(documents):
+    rng = random.Random(8)
+    templates = {"x": ("a b c d e f.", "b a"), "y": ("c d e. f a b\n\nd d e f a",)}
+    pieces = ["a b c d e f ", "c d e ", "f a b ", "d d e f a ", "b ", "e ", ". ", "\n", "\n\n"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 20))) for _ in range(300)]
+    known = [(n, slow_bigrams(p)) for n, ts in templates.items() for t in ts for p in {t, *t.split("\n\n")}]
+    expected = set()
+    for i, text in enumerate(texts):
+        blocks = re.split(licences.BLANK_LINES, text)
+        for passage in {*text.split("\n"), *blocks, *(s for b in blocks for s in re.split(licences.SENTENCE_END, b))}:
+            own = slow_bigrams(passage)
+            best = max((2 * len(own & grams) / max(1, len(own) + len(grams)), name) for name, grams in known)
+            if best[0] >= 0.8:
+                expected.add((i, best[1], round(best[0], 9), passage))
+    found = licences.find_licences(documents(texts), templates=templates).collect()
+    assert len(found) == len(expected) > 20
+    assert {(r["doc_id"], r["licence"], round(r["similarity"], 9), r["passage"]) for r in found} == expected
+
+
 def test_piece_counts_equal_longest_match(documents):
     rng = random.Random(4)
     vocabulary = {"".join(rng.choices("ab ", k=rng.randint(1, 6))).encode() for _ in range(60)}
