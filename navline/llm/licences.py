@@ -141,7 +141,7 @@ def find_licences(
     or sentence by itself is one passage; a notice inside a longer one is reported beside it.  NULL, empty and licence-free texts give no rows; repeated rows are reported each.
     """
     known = template_bigrams(docs.sparkSession, templates)
-    share = least / (2 - least)
+    share = least / (2 - least) - 1e-9  # so that rounding loses no passage at the limit itself
     sizes = [len(grams) for _, grams in known]
     every = sorted({g for _, grams in known for g in grams})
     table = ", ".join(f"named_struct('name', '{n}', 'grams', array({', '.join(f'{g}L' for g in grams)}))" for n, grams in known)
