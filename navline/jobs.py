@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import os
 
 from navline.plans import assets, fx, intermediate, investors, mart, outlook, performance, quality, reports, staging
-from navline.plans import calendar, drawdowns, register, star, versions, warehouse
+from navline.plans import calendar, drawdowns, horizons, register, star, versions, warehouse
 from navline.sources.extracts import RawTables
 from navline.sources.landing import land_from_folder
 from navline.sources.store import TableStore, session_root, source_scope
@@ -186,6 +186,21 @@ def liquidity_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return outlook.liquidity_forecast(raw.funds, raw.cashflows)
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return horizons.forecast_backtest(raw.funds, raw.cashflows)
+
+
+def pooled_horizon_returns(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return horizons.pooled_horizon_returns(raw.nav, raw.cashflows, raw.funds)
+
+
+def monthly_nav_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return horizons.monthly_nav_estimate(raw.nav, raw.cashflows, raw.fx_rates)
+
+
 def investor_look_through(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     return outlook.investor_look_through(raw.commitments, raw.assets, raw.asset_snapshots)

@@ -1,5 +1,6 @@
 """Jobs whose result SQL cannot state exactly, checked against brute-force versions."""
 
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -151,3 +152,28 @@ def test_asset_gross_irr_brackets_a_root(spark):
     assert len(got) == support.scalar(con, "SELECT COUNT(DISTINCT AssetID) FROM assets")
     for asset, rate in got.items():
         _check_rate(series.get(asset, []), rate)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_pooled_returns_over_each_horizon(spark, folder):
+    path = support.data_dir(folder)
+    con = support.duck(path)
+    day = "CASE WHEN {0} BETWEEN 10000101 AND 99991231 THEN try_strptime(CAST({0} AS VARCHAR), '%Y%m%d')::DATE END"
+    newest = "SELECT * FROM {0} QUALIFY row_number() OVER (PARTITION BY {1} ORDER BY LoadedAt DESC) = 1"
+    flows = con.sql(f"SELECT FundID, {day.format('DateKey')}, AmountCHF FROM ({newest.format('cashflows', 'CashflowID')})").fetchall()
+    values = con.sql(f"SELECT FundID, ValuationDateKey, NAVCHF FROM ({newest.format('nav', 'NAVID')})").fetchall()
+    pools = defaultdict(set)
+    for fund, strategy, vintage in con.sql("SELECT DISTINCT FundID, Strategy, VintageYear FROM funds").fetchall():
+        for pool in (("total", "all"), ("strategy", strategy), ("vintage", None if vintage is None else str(vintage))):
+            pools[pool].add(fund)
+    got = {(r["level"], r["group_value"], r["horizon"]): r for r in jobs.pooled_horizon_returns(spark, path).collect()}
+    assert len(got) == 5 * len(pools)
+    end = dt.date(2025, 12, 31)
+    for (level, group, horizon), row in got.items():
+        held = pools[level, group]
+        start = None if horizon == "inception" else dt.date(2025 - int(horizon[:-1]), 12, 31)
+        worth = lambda d: sum(v for f, k, v in values if f in held and d and k == int(d.strftime("%Y%m%d")) and v is not None)
+        moved = [(0, d, a) for f, d, a in flows if f in held and d and a is not None and d <= end and (start is None or d > start)]
+        assert (row["opening_nav_chf"], row["net_flow_chf"], row["closing_nav_chf"]) == (worth(start), sum(a for *_, a in moved), worth(end))
+        series = _series([*moved, (0, start, -worth(start)), (0, end, worth(end))])
+        _check_rate([(t, a) for t, a in series[0] if a], row["xirr"])
