@@ -22,7 +22,9 @@ def test_every_stage_takes_effect(spark, documents, scratch):
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
     docs, kept = spark.read.parquet(os.path.join(scratch, "documents.parquet")), {}
     for name, stage in corpus_pipeline.STAGES:
-        docs = stage(spark, docs, scratch)
+        place = os.path.join(scratch, name.replace(" ", "_"))
+        stage(spark, docs, scratch).write.parquet(place)
+        docs = spark.read.parquet(place)
         kept[name] = sorted((r.doc_id is None, r.doc_id or 0) for r in docs.select("doc_id").distinct().collect())
         if name == "near duplicates":
             assert docs.where("doc_id IS NULL").count() == 1  # one of two copies; the third row without id copies document 1
