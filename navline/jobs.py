@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import os
 
 from navline.plans import assets, fx, intermediate, investors, mart, outlook, performance, quality, reports, staging
-from navline.plans import calendar, drawdowns, horizons, register, star, versions, warehouse
+from navline.plans import calendar, closing, drawdowns, horizons, register, star, versions, warehouse
 from navline.sources.extracts import RawTables
 from navline.sources.landing import land_from_folder
 from navline.sources.store import TableStore, session_root, source_scope
@@ -444,6 +444,12 @@ def allocation_matching(spark: SparkSession, folder: str) -> DataFrame:
     return matching.run_allocation_matching(spark, *sources, store, store.checkpoint_location("allocation_matching"))
 
 
+def quarter_close(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    facts = star.fact_nav(raw.nav), star.fact_cashflows(raw.cashflows)
+    return closing.close_quarter(_store(spark, folder), 20251231, raw.funds, *facts, raw.assets, raw.asset_snapshots)
+
+
 def version_changes(spark: SparkSession, folder: str) -> DataFrame:
     return versions.version_changes(_store(spark, folder), _raw(spark, folder).cashflows)
 
