@@ -212,7 +212,7 @@ def fingerprint_links(distinct: DataFrame, distance: int = 3) -> DataFrame:
     chains of pairs within ``distance`` differing bits connect."""
     spark = distinct.sparkSession
     count = distinct.count()
-    keys = plan_search(*bit_statistics(distinct, count), count, distance)
+    keys = plan_search(*bit_statistics(distinct, count), max(count, 1), distance)  # for no rows all plans cost nothing
     signed = lambda x: x - (1 << BITS) if x >> (BITS - 1) else x
     filed = F.array(*[F.struct(F.lit(signed(m)).alias("mask"), F.lit(signed(f)).alias("flip")) for m, f in keys])
     rows = distinct.select("fp", F.explode(filed).alias("k")).select(

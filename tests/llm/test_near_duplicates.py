@@ -45,6 +45,11 @@ def test_groups_equal_brute_force(documents):
     assert {r["doc_id"]: r["component_id"] for r in got} == expected
 
 
+def test_no_documents(documents):
+    assert simhash.near_duplicate_groups(documents([])).count() == 0
+    assert simhash.keep_one_per_group(documents([])).count() == 0
+
+
 @pytest.mark.parametrize("count", [300, 10**7, 10**11])
 def test_no_pair_is_lost_at_any_planned_size(spark, count, monkeypatch):
     """Fingerprints planted 0 to 4 bits apart, searched with the plan made for ``count`` of them."""
