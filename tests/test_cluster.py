@@ -12,7 +12,7 @@ from navline import jobs
 from navline.sources.schemas import CONTRACTS
 
 STORING = [
-    "allocation_matching", "dim_date", "build_warehouse", "fact_cashflows", "dim_investor",
+    "allocation_matching", "dim_date", "build_warehouse", "fact_cashflows", "dim_investor", "dim_fund",
 ]
 
 #: By type; numbers are 1, so that all tables refer to each other, and date keys one day.
