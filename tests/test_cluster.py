@@ -13,7 +13,7 @@ from navline.sources.schemas import CONTRACTS
 
 STORING = [
     "allocation_matching", "dim_date", "build_warehouse", "fact_cashflows", "dim_investor", "dim_fund",
-    "fact_commitments", "fact_nav", "incremental_mart_refresh",
+    "fact_commitments", "fact_nav", "incremental_mart_refresh", "investor_reach",
 ]
 
 #: By type; numbers are 1, so that all tables refer to each other, and date keys one day.
