@@ -15,7 +15,7 @@ STORING = [
     "allocation_matching", "dim_date", "build_warehouse", "fact_cashflows", "dim_investor", "dim_fund",
     "fact_commitments", "fact_nav", "incremental_mart_refresh", "investor_reach", "land_asset_snapshots",
     "land_assets", "land_cashflows", "land_commitments", "land_date_dim", "land_funds", "land_fx_rates",
-    "land_investor_cashflows", "land_investors", "land_nav", "merge_cashflow_deliveries",
+    "land_investor_cashflows", "land_investors", "land_nav", "merge_cashflow_deliveries", "publish_star",
 ]
 
 #: By type; numbers are 1, so that all tables refer to each other, and date keys one day.
