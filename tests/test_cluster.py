@@ -16,7 +16,7 @@ STORING = [
     "fact_commitments", "fact_nav", "incremental_mart_refresh", "investor_reach", "land_asset_snapshots",
     "land_assets", "land_cashflows", "land_commitments", "land_date_dim", "land_funds", "land_fx_rates",
     "land_investor_cashflows", "land_investors", "land_nav", "merge_cashflow_deliveries", "publish_star",
-    "quarter_close",
+    "quarter_close", "stream_fund_quarter_flows",
 ]
 
 #: By type; numbers are 1, so that all tables refer to each other, and date keys one day.
