@@ -6,8 +6,8 @@ import pytest
 import support
 
 from navline.sources.extracts import read_extract
-from navline.sources.landing import land, landed, quarantine
-from navline.sources.schemas import FUNDS, INVESTORS
+from navline.sources.landing import land, landed, quarantine, tag_rows
+from navline.sources.schemas import FUNDS, INVESTORS, RAW_TABLES
 from navline.sources.store import TableStore
 
 HEADER = ",".join(c.name for c in INVESTORS.columns)
@@ -77,3 +77,23 @@ def test_ensure_creates_once_and_leaves_an_existing_table(spark, scratch):
     assert store.ensure("raw", "funds", FUNDS.schema) == created
     landed_version = land(store, spark, os.path.join(support.data_dir("odd"), "funds.parquet"), FUNDS)
     assert store.ensure("raw", "funds", FUNDS.schema) == landed_version
+
+
+def test_all_failed_checks_are_named_in_order(spark):
+    # Fund rows made up for the test: nothing filled in but a code that is too long, and characters that take several bytes.
+    rows = [(1, "x" * 51), (2, "\u00e9" * 50)]
+    short = spark.createDataFrame(rows, "FundID long, FundCode string")
+    funds = short.selectExpr(*[c if c in short.columns else f"CAST(NULL AS STRING) AS `{c}`" for c in FUNDS.column_names])
+    missing = [f"{c.name}:not_null" for c in FUNDS.columns if c.required and c.name not in short.columns]
+    found = {r["FundID"]: r["failed_checks"] for r in tag_rows(funds, FUNDS).collect()}
+    assert found == {1: [*missing, "FundCode:max_length"], 2: missing}
+
+
+@pytest.mark.parametrize("contract", RAW_TABLES, ids=lambda c: c.name)
+def test_landing_checks_are_compiled(spark, scratch, contract):
+    """Rows are checked in compiled code: an interpreted check costs more than reading and writing the row."""
+    path = os.path.join(scratch, f"{contract.name}.parquet")
+    spark.createDataFrame([], contract.schema).write.parquet(path)
+    plan = tag_rows(read_extract(spark, path, contract), contract)._jdf.queryExecution().executedPlan().toString()
+    steps = [line for line in plan.splitlines() if "Project [" in line]
+    assert steps and all("*(" in line for line in steps)
