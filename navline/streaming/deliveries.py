@@ -28,19 +28,21 @@ def delivery_log(store: TableStore, namespace: str = NAMESPACE, table: str = TAB
     """Every delivered row of the batches applied so far."""
     path = store.table_dir(namespace, table)
     if not store.exists(path):
-        return store.spark.createDataFrame([], CASHFLOWS.schema)
+        return store.spark.createDataFrame([], CASHFLOWS.schema).limit(0)  # Spark plans no join with what is surely empty
     return store.spark.read.schema(CASHFLOWS.schema).parquet(path)
 
 
-def pending_batches(deliveries: DataFrame, log: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Rows of ``deliveries`` that are not in ``log``, each batch whole in one partition up to ``rows_per_task`` rows.
-
-    A row is known by its CashflowID, LoadedAt and BatchID, any of which may be NULL.
-    """
+def pending_rows(deliveries: DataFrame, log: DataFrame) -> DataFrame:
+    """Rows of ``deliveries`` that are not in ``log``, known by CashflowID, LoadedAt and BatchID, any of which may be NULL."""
     names = ["CashflowID", "LoadedAt", "BatchID"]
     applied = log.select(*[F.col(c).alias(f"_{c}") for c in names])
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names]
-    pending = deliveries.select(*CASHFLOWS.column_names).join(applied, same, "left_anti")
+    return deliveries.select(*CASHFLOWS.column_names).join(applied, same, "left_anti")
+
+
+def pending_batches(deliveries: DataFrame, log: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The pending rows, each batch whole in one partition up to ``rows_per_task`` rows."""
+    pending = pending_rows(deliveries, log)
     large = pending.groupBy(F.col("BatchID").alias("_of")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_task)
     parts = F.coalesce(F.ceil(F.col("_n") / rows_per_task), F.lit(1))
     split = pending.join(F.broadcast(large), F.col("BatchID").eqNullSafe(F.col("_of")), "left")  # at most one in rows_per_task rows
@@ -48,17 +50,20 @@ def pending_batches(deliveries: DataFrame, log: DataFrame, rows_per_task: int =
 
 
 def append_batches(pending: DataFrame, store: TableStore, namespace: str = NAMESPACE, table: str = TABLE) -> None:
-    """Add ``pending`` to the log; each task's file stays even if the job is stopped later."""
+    """Add ``pending`` to the log; each task's file stays even if the job is stopped later.
+
+    The log is kept for good, so it is packed with zstd.
+    """
     pending.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").option(
         "maxRecordsPerFile", 0
-    ).parquet(store.table_dir(namespace, table))
+    ).parquet(store.table_dir(namespace, table), compression="zstd")
 
 
 def merge_cashflow_deliveries(
     store: TableStore, deliveries: DataFrame, namespace: str = NAMESPACE, table: str = TABLE
 ) -> DataFrame:
     """Apply every pending delivery batch and return the current cashflow table."""
-    pending = pending_batches(deliveries, delivery_log(store, namespace, table))
-    if not pending.isEmpty():
-        append_batches(pending, store, namespace, table)
+    log = delivery_log(store, namespace, table)
+    if not pending_rows(deliveries, log).isEmpty():
+        append_batches(pending_batches(deliveries, log), store, namespace, table)
     return current_cashflows(delivery_log(store, namespace, table))

@@ -79,6 +79,13 @@ def test_merge_takes_a_batch_in_parts_and_rows_without_a_batch(spark, scratch):
         assert result.count() == rows.select("CashflowID").distinct().count()
 
 
+def test_first_deliveries_are_not_shuffled_to_an_empty_log(spark, scratch):
+    cashflows = RawTables(spark, support.data_dir("odd")).cashflows
+    pending = pending_batches(cashflows, delivery_log(_store(spark, scratch)))
+    plan = pending._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" not in plan and "SortMergeJoin" not in plan
+
+
 def test_large_batch_is_written_by_several_tasks(spark, scratch):
     cashflows = RawTables(spark, support.data_dir("odd")).cashflows.withColumn("BatchID", F.lit("B"))
     pending = pending_batches(cashflows, delivery_log(_store(spark, scratch)), rows_per_task=500)
